@@ -11,7 +11,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanstar.operators import marts, staging
+from loanstar.operators import marts, servicing, staging
 from loanstar.sources import tables
 
 
@@ -67,3 +67,23 @@ class Star:
 
     def publish_staging_views(self) -> None:
         staging.publish_staging_views(self.stg_originations, self.stg_performance)
+
+    @cached_property
+    def merged_payments(self) -> DataFrame:
+        """One payment-fact row per (loan, month), the latest loaded version winning."""
+        return servicing.merge_servicing(self.tagged_payments)
+
+    @cached_property
+    def latest_staged_performance(self) -> DataFrame:
+        """Staged servicing rows, one per (loan, month) by the same winner rule."""
+        return servicing.latest_versions(staging.stage_performance(self.raw_servicing, keep_tags=True))
+
+    def marts(self) -> dict:
+        """The five marts by name."""
+        return {
+            "dim_date": self.dim_date,
+            "dim_borrower": self.dim_borrower,
+            "dim_loan_terms": self.dim_loan_terms,
+            "fct_loan_originations": self.fct_loan_originations,
+            "fct_loan_payments": self.fct_loan_payments,
+        }
