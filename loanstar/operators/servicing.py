@@ -46,16 +46,16 @@ def merge_servicing(tagged_payments: DataFrame) -> DataFrame:
     return latest_versions(tagged_payments).select(*MERGED_COLUMNS)
 
 
-def merge_into(current: DataFrame, updates: DataFrame) -> DataFrame:
-    """Upsert tagged payment rows into a stored merged table.
+def merge_versions(rows: DataFrame) -> DataFrame:
+    """Merge payment rows that carry file_name, keeping file_name in the result.
 
-    Both inputs carry the merged columns plus file_name, so the winner rule
-    sees the same (loaded_at, file_name) keys whether a row is already stored
-    or arrives again. Applying the same updates twice, or batches in any
-    order, gives the same table.
+    A stored merged table keeps each winner's file_name, so when the same
+    loan-month arrives again the rule compares the same (loaded_at,
+    file_name) keys as a merge over all rows at once. Merging the same rows
+    twice, or batches in any order, gives the same table.
     """
     columns = [*MERGED_COLUMNS, "file_name"]
-    return latest_versions(current.select(*columns).unionByName(updates.select(*columns))).select(*columns)
+    return latest_versions(rows.select(*columns)).select(*columns)
 
 
 def payments_as_of(tagged_payments: DataFrame, as_of) -> DataFrame:
