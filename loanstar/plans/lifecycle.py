@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanstar.operators import lifecycle, portfolio
+from loanstar.operators import lifecycle, portfolio, risk_model
 from loanstar.plans.star import Star
 
 
@@ -64,3 +64,12 @@ def seasoning_adjusted_default_rates(spark: SparkSession, folder: str) -> DataFr
     """Vintage default rates at equal seasoning horizons."""
     star = Star.from_folder(spark, folder)
     return lifecycle.seasoning_adjusted_default_rates(star.fct_loan_payments, star.fct_loan_originations)
+
+
+def default_probability_model(
+    spark: SparkSession, folder: str, train_vintages=(2018, 2019), score_vintages=(2020,)
+) -> DataFrame:
+    """Probability of ever defaulting for loans of the newest vintage, learned on older ones."""
+    star = Star.from_folder(spark, folder)
+    outcomes = portfolio.loan_outcomes(star.fct_loan_payments)
+    return risk_model.default_probability(star.stg_originations, outcomes, train_vintages, score_vintages)

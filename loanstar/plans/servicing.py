@@ -7,8 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from loanstar.functions.parsing import year_month
-from loanstar.operators import servicing
+from loanstar.operators import forecast, servicing
 from loanstar.plans.star import Star
+from loanstar.session import shared_dir
 
 
 def merge_servicing_corrections(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,3 +88,9 @@ def modified_loans_by_vintage(spark: SparkSession, folder: str) -> DataFrame:
     return servicing.modified_loans_by_vintage(star.merged_payments, star.fct_loan_originations)
 
 
+
+
+def delinquency_state_forecast(spark: SparkSession, folder: str, steps: int = 12) -> DataFrame:
+    """Delinquency mix projected `steps` months ahead from observed roll rates."""
+    shared_dir(spark)
+    return forecast.delinquency_state_forecast(Star.from_folder(spark, folder).merged_payments, steps)
