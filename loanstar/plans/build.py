@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from loanstar.operators import quality
 from loanstar.plans.star import Star
+from loanstar.plans.star_sql import STAR_SCHEMA_SQL
 from loanstar.plans.storage import publish_table
 from loanstar.session import shared_dir
 
@@ -112,3 +113,33 @@ def export_payments_by_vintage(
         .orderBy(F.col("vintage_year").asc_nulls_last())
     )
 
+
+
+# Plain-SQL statements of the staged tables and marts (DuckDB dialect), used
+# to cross-check the DataFrame jobs.
+
+STAGE_ORIGINATIONS_SQL = STAR_SCHEMA_SQL + "SELECT * FROM stg_originations"
+STAGE_PERFORMANCE_SQL = STAR_SCHEMA_SQL + "SELECT * EXCLUDE (file_name, loaded_at) FROM stg_performance"
+DIM_BORROWER_SQL = STAR_SCHEMA_SQL + "SELECT * FROM dim_borrower"
+DIM_LOAN_TERMS_SQL = STAR_SCHEMA_SQL + "SELECT * FROM dim_loan_terms"
+FCT_LOAN_ORIGINATIONS_SQL = STAR_SCHEMA_SQL + "SELECT * FROM fct_loan_originations"
+FCT_LOAN_PAYMENTS_SQL = STAR_SCHEMA_SQL + "SELECT * FROM fct_loan_payments"
+
+BUILD_MARTS_SQL = STAR_SCHEMA_SQL + """
+SELECT 'dim_date' AS table_name,
+       CAST(date_diff('day', DATE '1999-01-01', DATE '2026-12-31') AS BIGINT) AS row_count
+UNION ALL SELECT 'dim_borrower', count(*) FROM dim_borrower
+UNION ALL SELECT 'dim_loan_terms', count(*) FROM dim_loan_terms
+UNION ALL SELECT 'fct_loan_originations', count(*) FROM fct_loan_originations
+UNION ALL SELECT 'fct_loan_payments', count(*) FROM fct_loan_payments
+"""
+
+EXPORT_PAYMENTS_BY_VINTAGE_SQL = STAR_SCHEMA_SQL + """,
+vintages AS (
+    SELECT loan_sequence_number, min(source_vintage_year) AS vintage_year
+    FROM fct_loan_originations GROUP BY 1
+)
+SELECT v.vintage_year, count(*) AS rows_written, count(DISTINCT p.loan_sequence_number) AS loans
+FROM fct_loan_payments p LEFT JOIN vintages v ON p.loan_sequence_number = v.loan_sequence_number
+GROUP BY 1 ORDER BY 1 NULLS LAST
+"""

@@ -24,3 +24,21 @@ def land_delivered_files(spark: SparkSession, paths, target: str, manifest: Data
     """Land delivered files into the raw tables under `target`; return the landed rows."""
     landing = delivered.land_files(spark, paths, target, manifest)
     return landing.rows.select(*delivered.LANDED_COLUMNS)
+
+
+# Plain-SQL statement (DuckDB dialect) of the inbound file check.
+VALIDATE_INBOUND_FILES_SQL = r"""
+WITH lines AS (
+    SELECT file_name, regexp_replace(line_text, '\r$', '') AS line FROM inbound_lines
+),
+per_file AS (
+    SELECT file_name, count(*) AS lines,
+           count(*) FILTER (WHERE line = '') AS blank_lines,
+           count(*) FILTER (WHERE line <> '' AND len(string_split(line, '|')) <> 32) AS bad_lines
+    FROM lines GROUP BY 1
+)
+SELECT p.file_name, p.lines, p.blank_lines, p.bad_lines, m.expected_rows,
+       p.bad_lines = 0 AS accepted, m.expected_rows = p.lines AS count_matches
+FROM per_file p LEFT JOIN file_manifest m ON p.file_name = m.file_name
+ORDER BY 1
+"""

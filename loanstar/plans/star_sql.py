@@ -139,15 +139,32 @@ fct_loan_payments AS (
 )
 """
 
+# Columns of the payment fact after the key and the load tags, in the order the
+# DataFrame merge compares them to break remaining ties.
+_PAYMENT_TIE_ORDER = ", ".join(
+    f"{c} DESC NULLS LAST"
+    for c in (
+        "current_actual_upb", "current_loan_delinquency_status", "loan_age", "remaining_months_to_maturity",
+        "current_interest_rate", "modification_flag", "zero_balance_code", "zero_balance_effective_date",
+        "delinquency_months", "is_severely_delinquent", "zero_balance_description", "is_loss_event",
+        "is_default_event",
+    )
+)
+
 # Merged payments: one row per (loan, non-NULL month), the latest load winning,
 # then the greatest file name. Appended to STAR_SCHEMA_SQL as a further CTE.
-MERGED_PAYMENTS_CTE = """,
+MERGED_PAYMENTS_CTE = f""",
 merged_payments AS (
     SELECT * FROM (
         SELECT *, row_number() OVER (
             PARTITION BY loan_sequence_number, monthly_reporting_period
-            ORDER BY loaded_at DESC, file_name DESC) AS version_rank
+            ORDER BY loaded_at DESC, file_name DESC, {_PAYMENT_TIE_ORDER}) AS version_rank
         FROM tagged_payments WHERE monthly_reporting_period IS NOT NULL
     ) WHERE version_rank = 1
 )
 """
+
+# Order of staged servicing columns after the key and the load tags.
+STAGED_TIE_ORDER = ", ".join(
+    f"{c} DESC NULLS LAST" for c in SERVICING_FIELDS if c not in ("loan_sequence_number", "monthly_reporting_period")
+)
