@@ -29,6 +29,17 @@ DTI_CEILING_BAND = "High DTI (>43%)"
 
 UNKNOWN = "Unknown"
 
+# Original loan-to-value bands: (upper bound, label), checked from the bottom.
+LTV_BANDS = (
+    (80, "LTV <=80%"),
+    (90, "LTV 81-90%"),
+    (95, "LTV 91-95%"),
+)
+LTV_CEILING_BAND = "LTV >95%"
+
+# Loan-to-value code meaning 'not available'.
+LTV_NOT_AVAILABLE = 999
+
 # Loan purpose codes and their descriptions.
 LOAN_PURPOSES = {
     "P": "Purchase",
@@ -104,6 +115,15 @@ def dti_band(dti) -> Column:
     return expr.otherwise(F.lit(DTI_CEILING_BAND))
 
 
+def ltv_band(ltv) -> Column:
+    """Band of a staged original LTV; NULL and the 'not available' code are 'Unknown'."""
+    v = _col(ltv)
+    expr = F.when(v.isNull() | (v == LTV_NOT_AVAILABLE), F.lit(UNKNOWN))
+    for ceiling, label in LTV_BANDS:
+        expr = expr.when(v <= ceiling, F.lit(label))
+    return expr.otherwise(F.lit(LTV_CEILING_BAND))
+
+
 def decode(code, mapping: dict, default=UNKNOWN) -> Column:
     """Map a code to its description by exact match; anything else gets `default`."""
     c = _col(code)

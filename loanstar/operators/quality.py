@@ -248,15 +248,15 @@ def conflicting_originations(raw_originations: DataFrame) -> DataFrame:
     """Loans whose landed origination records disagree.
 
     Records are first collapsed to distinct versions (the 32 raw fields), so
-    exact repeats cost nothing further. A field differs when its values are
-    not all equal across the loan's rows, NULL differing from any text.
+    exact repeats cost nothing further; a field differs when its values are
+    not all equal across the loan's rows, NULL differing from any text. File
+    names are gathered only for the conflicting loans, from distinct
+    (loan, file) pairs, so a record copied into very many files never
+    becomes one large per-task collection unless its loan really conflicts.
     """
     fields = list(ORIGINATION_FIELDS)
     others = [f for f in fields if f != LOAN]
-    versions = raw_originations.groupBy(*fields).agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.collect_set("file_name").alias("files"),
-    )
+    versions = raw_originations.groupBy(*fields).agg(F.count(F.lit(1)).alias("copies"))
     per_field = []
     for f in others:
         per_field += [
@@ -266,12 +266,7 @@ def conflicting_originations(raw_originations: DataFrame) -> DataFrame:
         ]
     loans = (
         versions.groupBy(LOAN)
-        .agg(
-            F.sum("copies").alias("records"),
-            F.count(F.lit(1)).alias("versions"),
-            F.array_sort(F.array_distinct(F.flatten(F.collect_list("files")))).alias("file_names"),
-            *per_field,
-        )
+        .agg(F.sum("copies").alias("records"), F.count(F.lit(1)).alias("versions"), *per_field)
         .where(F.col("versions") > 1)
     )
     differs = [
@@ -282,11 +277,17 @@ def conflicting_originations(raw_originations: DataFrame) -> DataFrame:
         )
         for f in others
     ]
-    return loans.select(
+    conflicts = loans.select(
         LOAN,
         F.col("records").cast("bigint").alias("records"),
         F.col("versions").cast("bigint").alias("versions"),
         F.array_sort(F.filter(F.array(*differs), lambda x: x.isNotNull())).alias("differing_fields"),
-        "file_names",
     )
-
+    files = (
+        raw_originations.select(LOAN, "file_name")
+        .distinct()
+        .join(conflicts.select(LOAN), LOAN, "left_semi")
+        .groupBy(LOAN)
+        .agg(F.array_sort(F.collect_list("file_name")).alias("file_names"))
+    )
+    return conflicts.join(files, LOAN).select(LOAN, "records", "versions", "differing_fields", "file_names")

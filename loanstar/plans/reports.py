@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanstar.functions import rules
 from loanstar.operators import portfolio
 from loanstar.plans.star import Star
 from loanstar.plans.star_sql import STAR_SCHEMA_SQL
@@ -93,6 +94,20 @@ def default_rate_by_seller(spark: SparkSession, folder: str) -> DataFrame:
     return portfolio.ranked_by_rate(_rate(star, members, "seller_name"), "seller_name")
 
 
+def default_rate_by_ltv_band(spark: SparkSession, folder: str) -> DataFrame:
+    """Default rate per original loan-to-value band, highest rate first.
+
+    LTV is the other standard origination risk axis beside credit score and
+    DTI; the 'not available' code 999 counts as Unknown rather than as the
+    highest band.
+    """
+    star = Star.from_folder(spark, folder)
+    members = star.fct_loan_originations.select(
+        "loan_sequence_number", rules.ltv_band("original_ltv").alias("ltv_band")
+    )
+    return portfolio.ranked_by_rate(_rate(star, members, "ltv_band"), "ltv_band")
+
+
 def default_rate_by_band_and_vintage(spark: SparkSession, folder: str) -> DataFrame:
     """Default rate per credit band within each vintage."""
     star = Star.from_folder(spark, folder)
@@ -183,6 +198,15 @@ DEFAULT_RATE_BY_SELLER_SQL = _rate_sql(
     members="(SELECT DISTINCT loan_sequence_number, seller_name FROM stg_originations)",
 )
 
+DEFAULT_RATE_BY_LTV_BAND_SQL = _rate_sql(
+    "fct_loan_originations", "m.ltv_band", "default_rate DESC, ltv_band",
+    members="""(SELECT loan_sequence_number,
+        CASE WHEN original_ltv IS NULL OR original_ltv = 999 THEN 'Unknown'
+             WHEN original_ltv <= 80 THEN 'LTV <=80%' WHEN original_ltv <= 90 THEN 'LTV 81-90%'
+             WHEN original_ltv <= 95 THEN 'LTV 91-95%' ELSE 'LTV >95%' END AS ltv_band
+        FROM fct_loan_originations)""",
+)
+
 DEFAULT_RATE_BY_BAND_AND_VINTAGE_SQL = STAR_SCHEMA_SQL + """
 SELECT b.credit_score_band, o.source_vintage_year AS vintage_year,
        count(DISTINCT p.loan_sequence_number) AS total_loans,

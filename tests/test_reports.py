@@ -15,6 +15,7 @@ CASES = [
     ("default_rate_by_property_type", reports.DEFAULT_RATE_BY_PROPERTY_TYPE_SQL, True),
     ("default_rate_by_state", reports.DEFAULT_RATE_BY_STATE_SQL, False),
     ("default_rate_by_seller", reports.DEFAULT_RATE_BY_SELLER_SQL, False),
+    ("default_rate_by_ltv_band", reports.DEFAULT_RATE_BY_LTV_BAND_SQL, True),
     ("default_rate_by_band_and_vintage", reports.DEFAULT_RATE_BY_BAND_AND_VINTAGE_SQL, True),
     ("default_rate_rollup", reports.DEFAULT_RATE_ROLLUP_SQL, False),
     ("portfolio_summary", reports.PORTFOLIO_SUMMARY_SQL, True),

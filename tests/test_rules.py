@@ -116,3 +116,9 @@ def test_delinquency_bucket(spark):
 def test_rate_pct_handles_zero(spark):
     df = spark.createDataFrame([(1, 4), (0, 0)], "a long, b long")
     assert [r[0] for r in df.select(rules.rate_pct("a", "b")).collect()] == [25.0, None]
+
+
+def test_ltv_band(spark):
+    assert evaluate(spark, [80, 81, 90, 91, 95, 96, 999, None], rules.ltv_band, "decimal(38,0)") == [
+        "LTV <=80%", "LTV 81-90%", "LTV 81-90%", "LTV 91-95%", "LTV 91-95%", "LTV >95%", "Unknown", "Unknown",
+    ]
