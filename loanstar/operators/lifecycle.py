@@ -126,11 +126,15 @@ def vintage_default_curve(payments: DataFrame, originations: DataFrame) -> DataF
 
 
 def top_defaulted_loans_by_upb(outcomes: DataFrame, originations: DataFrame, first_defaults: DataFrame, top: int = 20) -> DataFrame:
-    """The `top` largest defaulted loans by original balance, ranked from 1."""
+    """The `top` largest defaulted loans by original balance, ranked from 1.
+
+    A loan qualifies when it ever defaulted and has an original balance;
+    its vintage is the smallest among all its origination records.
+    """
     per_loan = (
-        originations.where(F.col("original_upb").isNotNull())
-        .groupBy(LOAN)
+        originations.groupBy(LOAN)
         .agg(F.max("original_upb").alias("original_upb"), F.min("source_vintage_year").alias("vintage_year"))
+        .where(F.col("original_upb").isNotNull())
     )
     defaulted = outcomes.where(F.col("ever_defaulted")).select(LOAN)
     ranked = (

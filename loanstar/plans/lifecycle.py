@@ -146,7 +146,7 @@ firsts AS (
 candidates AS (
     SELECT o.loan_sequence_number, max(o.original_upb) AS original_upb, min(o.source_vintage_year) AS vintage_year
     FROM fct_loan_originations o JOIN defaulted d USING (loan_sequence_number)
-    WHERE o.original_upb IS NOT NULL GROUP BY 1
+    GROUP BY 1 HAVING max(o.original_upb) IS NOT NULL
 )
 SELECT CAST(row_number() OVER (ORDER BY c.original_upb DESC, c.loan_sequence_number) AS INTEGER) AS upb_rank,
        c.loan_sequence_number, c.original_upb, c.vintage_year, f.first_default_month

@@ -13,6 +13,7 @@ file's lines into one task.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +23,9 @@ from loanstar.sources.layouts import DELIMITER, FIELD_COUNT, KINDS, LOAN_ID_POSI
 
 LANDED_COLUMNS = ("file_name", "file_kind", "loan_sequence_number", "fields")
 
+# Partition column naming the landing run that wrote a row.
+RUN_COLUMN = "landing_run"
+
 
 def strip_carriage_return(line: Column) -> Column:
     """The line without one trailing carriage return."""
@@ -126,25 +130,34 @@ class Landing:
     outcomes: DataFrame
 
 
+def landing_run_id(files) -> str:
+    """A run id determined by the set of files landed, so a retried run gets the same id."""
+    digest = hashlib.sha256("\n".join(sorted(files)).encode("utf-8")).hexdigest()
+    return digest[:16]
+
+
 def land_files(spark: SparkSession, paths, target: str, manifest: DataFrame = None) -> Landing:
     """Validate delivered files and append the accepted ones to the raw tables under `target`.
 
     Appends to `<target>/orig_records` and `<target>/svcg_records` (the raw
     layouts with file_name, file_vintage and loaded_at) and records each
     file's verdict in `<target>/landing_outcomes`. A rejected file adds no
-    row to either table. The lines are persisted for the run so the source
+    row to either table. Each run writes its own partition,
+    `landing_run=<id>`, where the id is fixed by the set of files landed: a
+    run retried after a failure overwrites what it wrote before instead of
+    appending it twice. The lines are persisted for the run so the source
     files are parsed once for both the verdicts and the rows.
     """
     lines = read_delivered_lines(spark, paths).persist()
     try:
+        run = landing_run_id(lines.inputFiles())
         verdicts = validate_lines(lines, manifest).persist()
         rows = landed_rows(lines, verdicts).persist()
         for kind in KINDS:
-            as_raw_table(rows, kind).write.mode("append").parquet(f"{target}/{kind}_records")
-        verdicts.withColumn("landed_at", F.current_timestamp()).write.mode("append").parquet(
-            f"{target}/landing_outcomes"
+            as_raw_table(rows, kind).write.mode("overwrite").parquet(f"{target}/{kind}_records/{RUN_COLUMN}={run}")
+        verdicts.withColumn("landed_at", F.current_timestamp()).write.mode("overwrite").parquet(
+            f"{target}/landing_outcomes/{RUN_COLUMN}={run}"
         )
         return Landing(rows=rows, outcomes=verdicts)
     finally:
         lines.unpersist()
-

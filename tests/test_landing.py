@@ -65,6 +65,14 @@ def test_verdicts_and_landed_rows(spark, delivery):
     assert {r.file_vintage for r in orig.collect()} == {2021}
 
 
+def test_retried_landing_does_not_repeat_rows(spark, delivery):
+    target = tempfile.mkdtemp(prefix="raw-")
+    delivered.land_files(spark, delivery, target)
+    delivered.land_files(spark, delivery, target)
+    assert spark.read.parquet(f"{target}/svcg_records").count() == 2
+    assert spark.read.parquet(f"{target}/orig_records").count() == 2
+
+
 def test_stream_lands_each_file_once_across_restarts(spark, delivery):
     watched = tempfile.mkdtemp(prefix="watched-")
     target, checkpoint = tempfile.mkdtemp(prefix="raw-"), tempfile.mkdtemp(prefix="ckpt-")
