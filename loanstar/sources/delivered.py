@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanstar.sources.layouts import DELIMITER, FIELD_COUNT, KINDS, LOAN_ID_POSITION
+from loanstar.sources.layouts import DELIMITER, FIELD_COUNT, KINDS, LOAN_ID_POSITION, text_schema
 
 LANDED_COLUMNS = ("file_name", "file_kind", "loan_sequence_number", "fields")
 
@@ -56,6 +56,27 @@ def read_delivered_lines(spark: SparkSession, paths) -> DataFrame:
     )
 
 
+def read_delimited(spark: SparkSession, paths, kind: str) -> DataFrame:
+    """Read delivered files of one kind with its fixed 32-field all-text schema.
+
+    Pipe-separated, no header, no quote character, an empty field is NULL
+    and values keep their spaces. Plain and gzip files are read alike.
+    `paths` may name folders holding both kinds; only files whose names
+    start with the kind's prefix are read. Adds file_name.
+    """
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    return (
+        spark.read.schema(text_schema(KINDS[kind]))
+        .option("sep", DELIMITER)
+        .option("header", "false")
+        .option("quote", "")
+        .option("nullValue", "")
+        .option("pathGlobFilter", f"{kind}_*")
+        .csv(paths)
+        .withColumn("file_name", F.col("_metadata.file_name"))
+    )
+
+
 def line_checks(lines: DataFrame) -> DataFrame:
     """Add `blank` and `bad` (non-blank with a field count other than 32) to (file_name, line)."""
     blank = F.col("line") == F.lit("")
@@ -111,11 +132,20 @@ def landed_rows(lines: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 
 def as_raw_table(landed: DataFrame, kind: str, loaded_at: Column = None) -> DataFrame:
-    """Landed rows of one kind in its raw table layout: 32 named text fields plus file tags."""
+    """Rows of one kind in its raw table layout: 32 named text fields plus file tags.
+
+    Accepts landed rows (with file_kind and a `fields` array) or rows read
+    with the kind's fixed schema (32 named columns).
+    """
     names = KINDS[kind]
     loaded_at = F.current_timestamp() if loaded_at is None else loaded_at
-    return landed.where(F.col("file_kind") == F.lit(kind)).select(
-        *[F.col("fields")[i].alias(name) for i, name in enumerate(names)],
+    if "fields" in landed.columns:
+        landed = landed.where(F.col("file_kind") == F.lit(kind))
+        values = [F.col("fields")[i].alias(name) for i, name in enumerate(names)]
+    else:
+        values = [F.col(name) for name in names]
+    return landed.select(
+        *values,
         F.col("file_name"),
         file_vintage(F.col("file_name")).alias("file_vintage"),
         loaded_at.alias("loaded_at"),
@@ -145,19 +175,26 @@ def land_files(spark: SparkSession, paths, target: str, manifest: DataFrame = No
     row to either table. Each run writes its own partition,
     `landing_run=<id>`, where the id is fixed by the set of files landed: a
     run retried after a failure overwrites what it wrote before instead of
-    appending it twice. The lines are persisted for the run so the source
-    files are parsed once for both the verdicts and the rows.
+    appending it twice. Field counts are checked on the raw lines; the
+    accepted files are then read with their fixed 32-field schemas.
     """
-    lines = read_delivered_lines(spark, paths).persist()
-    try:
-        run = landing_run_id(lines.inputFiles())
-        verdicts = validate_lines(lines, manifest).persist()
-        rows = landed_rows(lines, verdicts).persist()
-        for kind in KINDS:
-            as_raw_table(rows, kind).write.mode("overwrite").parquet(f"{target}/{kind}_records/{RUN_COLUMN}={run}")
-        verdicts.withColumn("landed_at", F.current_timestamp()).write.mode("overwrite").parquet(
-            f"{target}/landing_outcomes/{RUN_COLUMN}={run}"
+    lines = read_delivered_lines(spark, paths)
+    run = landing_run_id(lines.inputFiles())
+    verdicts = validate_lines(lines, manifest).persist()
+    accepted = verdicts.where(F.col("accepted")).select("file_name")
+    parts = []
+    for kind, fields in KINDS.items():
+        records = read_delimited(spark, paths, kind).join(accepted, "file_name", "left_semi")
+        as_raw_table(records, kind).write.mode("overwrite").parquet(f"{target}/{kind}_records/{RUN_COLUMN}={run}")
+        parts.append(
+            records.select(
+                "file_name",
+                F.lit(kind).alias("file_kind"),
+                F.col("loan_sequence_number"),
+                F.array(*[F.col(f) for f in fields]).alias("fields"),
+            )
         )
-        return Landing(rows=rows, outcomes=verdicts)
-    finally:
-        lines.unpersist()
+    verdicts.withColumn("landed_at", F.current_timestamp()).write.mode("overwrite").parquet(
+        f"{target}/landing_outcomes/{RUN_COLUMN}={run}"
+    )
+    return Landing(rows=parts[0].unionByName(parts[1]), outcomes=verdicts)

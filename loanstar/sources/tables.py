@@ -44,6 +44,20 @@ def servicing_records(spark: SparkSession, folder: str, vintages=None) -> DataFr
     return df
 
 
+def union_vintages(frames: dict) -> DataFrame:
+    """Bag union of raw tables kept one per vintage, each tagged with its vintage.
+
+    `frames` maps a vintage year to that vintage's raw table. The tag comes
+    from which table a row is in, not from its dates or its loan id. Any
+    number of vintages may be given; repeated rows are kept.
+    """
+    tagged = [df.withColumn("file_vintage", F.lit(int(year))) for year, df in sorted(frames.items())]
+    result = tagged[0]
+    for df in tagged[1:]:
+        result = result.unionByName(df)
+    return result
+
+
 def inbound_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Raw lines of delivered files that are not landed yet."""
     return read_table(spark, folder, INBOUND_LINES)

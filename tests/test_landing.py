@@ -85,3 +85,12 @@ def test_stream_lands_each_file_once_across_restarts(spark, delivery):
     batch = delivered.land_files(spark, delivery, tempfile.mkdtemp(prefix="raw-")).rows
     expected = sorted((r.file_name, r.loan_sequence_number, tuple(r.fields)) for r in batch.collect())
     assert streamed == expected
+
+
+def test_union_vintages_tags_rows_by_table(spark):
+    from loanstar.sources.tables import union_vintages
+
+    a = spark.createDataFrame([("X",), ("X",)], "loan_sequence_number string")
+    b = spark.createDataFrame([("Y",)], "loan_sequence_number string")
+    rows = sorted(map(tuple, union_vintages({2019: b, 2018: a}).collect()))
+    assert rows == [("X", 2018), ("X", 2018), ("Y", 2019)]
