@@ -10,7 +10,11 @@ CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "loanstar", **conf) -> SparkSession:
-    """A session with adaptive execution, UTC time and no web UI."""
+    """A session with adaptive execution, UTC time and no web UI.
+
+    Streaming state (deduplication keys that grow with the number of loans)
+    is kept in RocksDB rather than on the JVM heap.
+    """
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
@@ -19,6 +23,10 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
         .config("spark.ui.enabled", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
