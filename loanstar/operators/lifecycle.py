@@ -94,9 +94,9 @@ def vintage_default_curve(payments: DataFrame, originations: DataFrame) -> DataF
     loans = vintages.join(per_loan, LOAN).select(
         "vintage_year",
         F.when(F.col("default_age").isNotNull(), F.greatest(F.col("default_age"), F.lit(0)))
-        .cast("int")
+        .try_cast("int")
         .alias("default_age"),
-        F.col("max_age").cast("int").alias("max_age"),
+        F.col("max_age").try_cast("int").alias("max_age"),
     )
     sizes = loans.groupBy("vintage_year").agg(
         F.count(F.lit(1)).alias("loans"),
