@@ -18,6 +18,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanstar.functions import rules
 from loanstar.functions.rules import rate_pct
 
 LOAN = "loan_sequence_number"
@@ -144,34 +145,39 @@ def defaults_over_time(payments: DataFrame, months: DataFrame = None) -> DataFra
     )
 
 
-OVERVIEW_DIMENSIONS = (
-    ("credit_score_band", "credit_score_band"),
-    ("vintage_year", "source_vintage_year"),
-    ("loan_purpose", "loan_purpose_description"),
-    ("occupancy_status", "occupancy_status_description"),
-)
+OVERVIEW_DIMENSIONS = ("credit_score_band", "vintage_year", "loan_purpose", "occupancy_status")
 
 
-def segment_members(borrower: DataFrame, originations: DataFrame, terms: DataFrame) -> DataFrame:
-    """Distinct (loan, dimension, segment) rows for the four overview segmentations."""
-    sources = {
-        "credit_score_band": borrower,
-        "vintage_year": originations,
-        "loan_purpose": terms,
-        "occupancy_status": terms,
+def segment_members(stg_originations: DataFrame) -> DataFrame:
+    """Distinct (loan, dimension, segment) rows for the four overview segmentations.
+
+    Every segmentation is a function of one staged origination record, so
+    the loan-segment pairs of the borrower and loan-terms dimensions and of
+    the origination fact all come from a single scan: each record explodes
+    into one row per dimension, then duplicates are removed.
+    """
+    segments = {
+        "credit_score_band": rules.credit_score_band("credit_score"),
+        "vintage_year": F.col("source_vintage_year").cast("string"),
+        "loan_purpose": rules.loan_purpose_description("loan_purpose"),
+        "occupancy_status": rules.occupancy_status_description("occupancy_status"),
     }
-    parts = [
-        sources[dimension].select(
-            LOAN,
-            F.lit(dimension).alias("dimension"),
-            F.col(column).cast("string").alias("segment"),
-        )
-        for dimension, column in OVERVIEW_DIMENSIONS
-    ]
-    members = parts[0]
-    for part in parts[1:]:
-        members = members.unionByName(part)
-    return members.distinct()
+    pairs = F.array(
+        *[F.struct(F.lit(name).alias("dimension"), segments[name].alias("segment")) for name in OVERVIEW_DIMENSIONS]
+    )
+    return (
+        stg_originations.select(LOAN, F.explode(pairs).alias("pair"))
+        .select(LOAN, "pair.dimension", "pair.segment")
+        .distinct()
+    )
+
+
+def overview_rates(payments: DataFrame, stg_originations: DataFrame, outcomes: DataFrame = None) -> DataFrame:
+    """The four segment rate tables in one result, keyed by (dimension, segment)."""
+    outcomes = loan_outcomes(payments) if outcomes is None else outcomes
+    return _rates(segment_members(stg_originations), outcomes, ["dimension", "segment"]).orderBy(
+        "dimension", F.col("default_rate").desc_nulls_last(), "segment"
+    )
 
 
 @dataclass
@@ -187,7 +193,7 @@ class OverviewPage:
         self.shared.unpersist()
 
 
-def overview_page(payments: DataFrame, borrower: DataFrame, originations: DataFrame, terms: DataFrame) -> OverviewPage:
+def overview_page(payments: DataFrame, stg_originations: DataFrame, originations: DataFrame) -> OverviewPage:
     """Segment rates, headline figures and defaults over time in one run.
 
     Payments are read once and reduced to (loan, month) rows, which are kept
@@ -199,9 +205,7 @@ def overview_page(payments: DataFrame, borrower: DataFrame, originations: DataFr
         F.bool_or("in_default").alias("ever_defaulted"),
         F.sum("rows").alias("months_observed"),
     )
-    overview = _rates(segment_members(borrower, originations, terms), outcomes, ["dimension", "segment"]).orderBy(
-        "dimension", F.col("default_rate").desc_nulls_last(), "segment"
-    )
+    overview = overview_rates(payments, stg_originations, outcomes=outcomes)
     return OverviewPage(
         overview=overview,
         summary=portfolio_summary(payments, originations, outcomes=outcomes),

@@ -13,6 +13,7 @@ from loanstar.functions import rules
 from loanstar.operators import portfolio
 from loanstar.plans.star import Star
 from loanstar.plans.star_sql import STAR_SCHEMA_SQL
+from loanstar.session import new_work_dir
 
 
 def portfolio_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -142,14 +143,29 @@ def defaults_over_time(spark: SparkSession, folder: str) -> DataFrame:
 def overview_page(spark: SparkSession, folder: str) -> portfolio.OverviewPage:
     """The overview page: segment rates, headline figures and the monthly series."""
     star = Star.from_folder(spark, folder)
-    return portfolio.overview_page(
-        star.fct_loan_payments, star.dim_borrower, star.fct_loan_originations, star.dim_loan_terms
-    )
+    return portfolio.overview_page(star.fct_loan_payments, star.stg_originations, star.fct_loan_originations)
+
 
+def portfolio_overview(spark: SparkSession, folder: str, target: str = None) -> DataFrame:
+    """The four segment rate tables in one result, keyed by dimension and segment.
 
-def portfolio_overview(spark: SparkSession, folder: str) -> DataFrame:
-    """The four segment rate tables in one result, keyed by dimension and segment."""
-    return overview_page(spark, folder).overview
+    One run of the overview page: payments are scanned once, and the
+    segment rates, the headline figures and the defaults-over-time series
+    are all stored under `target` (default: a fresh folder below the shared
+    working folder) as portfolio_overview, portfolio_summary and
+    defaults_over_time. Returns the stored segment rates.
+    """
+    target = target or new_work_dir(spark, "overview")
+    page = overview_page(spark, folder)
+    try:
+        page.overview.write.parquet(f"{target}/portfolio_overview")
+        page.summary.write.parquet(f"{target}/portfolio_summary")
+        page.defaults_over_time.write.parquet(f"{target}/defaults_over_time")
+    finally:
+        page.release()
+    return spark.read.parquet(f"{target}/portfolio_overview").orderBy(
+        "dimension", F.col("default_rate").desc_nulls_last(), "segment"
+    )
 
 
 # Plain-SQL statements of the same reports (DuckDB dialect, over orig_records

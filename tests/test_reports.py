@@ -46,6 +46,19 @@ def test_overview_page_delivers_summary_and_series(spark, odd_dir):
         page.release()
 
 
+def test_overview_run_stores_all_three_results(spark, odd_dir, tmp_path):
+    target = str(tmp_path / "overview")
+    overview = reports.portfolio_overview(spark, odd_dir, target=target)
+    con = duck_over(odd_dir)
+    assert_same_rows(rows_of_spark(overview), rows_of_duck(con, reports.PORTFOLIO_OVERVIEW_SQL))
+    assert_same_rows(
+        rows_of_spark(spark.read.parquet(f"{target}/portfolio_summary")), rows_of_duck(con, reports.PORTFOLIO_SUMMARY_SQL)
+    )
+    assert_same_rows(
+        rows_of_spark(spark.read.parquet(f"{target}/defaults_over_time")), rows_of_duck(con, reports.DEFAULTS_OVER_TIME_SQL)
+    )
+
+
 def test_rates_survive_repartitioning(spark, odd_dir):
     from loanstar.operators import portfolio
     from loanstar.plans.star import Star
