@@ -31,18 +31,22 @@ def stage_performance(spark: SparkSession, folder: str, vintages=None) -> DataFr
 
 
 def dim_borrower(spark: SparkSession, folder: str) -> DataFrame:
+    """Borrower dimension: distinct score, DTI and their bands per loan."""
     return Star.from_folder(spark, folder).dim_borrower
 
 
 def dim_loan_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """Loan-terms dimension: distinct product codes with descriptions per loan."""
     return Star.from_folder(spark, folder).dim_loan_terms
 
 
 def fct_loan_originations(spark: SparkSession, folder: str) -> DataFrame:
+    """Origination fact: origination-time measures of every staged record."""
     return Star.from_folder(spark, folder).fct_loan_originations
 
 
 def fct_loan_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly payment fact with delinquency, loss and default flags."""
     return Star.from_folder(spark, folder).fct_loan_payments
 
 

@@ -13,13 +13,18 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
     """A session with adaptive execution, UTC time and no web UI.
 
     Streaming state (deduplication keys that grow with the number of loans)
-    is kept in RocksDB rather than on the JVM heap.
+    is kept in RocksDB rather than on the JVM heap. Pass `master=None` and
+    `shuffle_partitions=None` to keep what spark-submit or the cluster sets.
+    Other settings are keyword arguments with dots written as double
+    underscores (`spark__sql__x="1"` sets `spark.sql.x`).
     """
+    builder = SparkSession.builder.appName(app_name)
+    if master is not None:
+        builder = builder.master(master)
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     builder = (
-        SparkSession.builder.master(master)
-        .appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-        .config("spark.sql.adaptive.enabled", "true")
+        builder.config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
