@@ -25,15 +25,18 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def whole_number(c) -> Column:
+def whole_number(c, scale: int = 0) -> Column:
     """Text to decimal(38,0), rounding halves away from zero.
 
     Leading and trailing spaces are ignored. Anything that is not a plain
     numeral ('N/A', '1,000', 'NaN', empty text) becomes NULL, as does a value
-    too large for 38 digits.
+    too large for 38 digits. `scale` keeps that many fractional digits
+    instead (decimal(38,scale)), for rates and money where whole numbers
+    lose information.
     """
+    kind = WHOLE_NUMBER if scale == 0 else f"decimal(38,{scale})"
     trimmed = F.trim(_col(c))
-    return F.when(trimmed.rlike(NUMERAL_PATTERN), trimmed.try_cast(WHOLE_NUMBER)).cast(WHOLE_NUMBER)
+    return F.when(trimmed.rlike(NUMERAL_PATTERN), trimmed.try_cast(kind)).cast(kind)
 
 
 def is_malformed_number(c) -> Column:

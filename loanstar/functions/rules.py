@@ -40,6 +40,10 @@ LTV_CEILING_BAND = "LTV >95%"
 # Loan-to-value code meaning 'not available'.
 LTV_NOT_AVAILABLE = 999
 
+# Credit-score and debt-to-income codes meaning 'not available'.
+CREDIT_SCORE_NOT_AVAILABLE = 9999
+DTI_NOT_AVAILABLE = 999
+
 # Loan purpose codes and their descriptions.
 LOAN_PURPOSES = {
     "P": "Purchase",
@@ -97,19 +101,29 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def credit_score_band(score) -> Column:
-    """Band of a staged credit score; NULL is 'Unknown'. No range check."""
+def credit_score_band(score, null_sentinels: bool = False) -> Column:
+    """Band of a staged credit score; NULL is 'Unknown'.
+
+    By default there is no range check, so the 'not available' code 9999
+    lands in the top band; `null_sentinels` sends it to 'Unknown'.
+    """
     s = _col(score)
-    expr = F.when(s.isNull(), F.lit(UNKNOWN))
+    unknown = s.isNull() | (s == CREDIT_SCORE_NOT_AVAILABLE) if null_sentinels else s.isNull()
+    expr = F.when(unknown, F.lit(UNKNOWN))
     for floor, label in CREDIT_SCORE_BANDS:
         expr = expr.when(s >= floor, F.lit(label))
     return expr.otherwise(F.lit(CREDIT_SCORE_FLOOR_BAND))
 
 
-def dti_band(dti) -> Column:
-    """Band of a staged debt-to-income ratio; NULL is 'Unknown'."""
+def dti_band(dti, null_sentinels: bool = False) -> Column:
+    """Band of a staged debt-to-income ratio; NULL is 'Unknown'.
+
+    By default the 'not available' code 999 is 'High DTI (>43%)';
+    `null_sentinels` sends it to 'Unknown'.
+    """
     d = _col(dti)
-    expr = F.when(d.isNull(), F.lit(UNKNOWN))
+    unknown = d.isNull() | (d == DTI_NOT_AVAILABLE) if null_sentinels else d.isNull()
+    expr = F.when(unknown, F.lit(UNKNOWN))
     for ceiling, label in DTI_BANDS:
         expr = expr.when(d <= ceiling, F.lit(label))
     return expr.otherwise(F.lit(DTI_CEILING_BAND))
@@ -157,17 +171,21 @@ def zero_balance_description(code) -> Column:
     return decode(code, ZERO_BALANCE_CODES, default=None).cast("string")
 
 
-def delinquency_months(status) -> Column:
+def delinquency_months(status, reo_codes=(REO_STATUS,)) -> Column:
     """Months past due: NULL for REO, otherwise the status as a whole number."""
     s = _col(status)
-    return F.when(s == F.lit(REO_STATUS), F.lit(None).cast("decimal(38,0)")).otherwise(whole_number(s))
+    return F.when(s.isin(*reo_codes), F.lit(None).cast("decimal(38,0)")).otherwise(whole_number(s))
+
 
+def is_severely_delinquent(status, reo_codes=(REO_STATUS,)) -> Column:
+    """REO, or three or more months past due. Never NULL.
 
-def is_severely_delinquent(status) -> Column:
-    """REO, or three or more months past due. Never NULL."""
+    Only the exact code 'R' means REO by default; `reo_codes` admits others
+    (such as 'RA' in some data releases).
+    """
     s = _col(status)
     return F.coalesce(
-        (s == F.lit(REO_STATUS)) | (whole_number(s) >= SEVERE_DELINQUENCY_MONTHS),
+        s.isin(*reo_codes) | (whole_number(s) >= SEVERE_DELINQUENCY_MONTHS),
         F.lit(False),
     )
 

@@ -19,16 +19,20 @@ CALENDAR_START = dt.date(1999, 1, 1)
 CALENDAR_END = dt.date(2026, 12, 31)
 
 
-def dim_borrower(stg_originations: DataFrame) -> DataFrame:
-    """Borrower attributes with credit-score and debt-to-income bands."""
+def dim_borrower(stg_originations: DataFrame, null_sentinels: bool = False) -> DataFrame:
+    """Borrower attributes with credit-score and debt-to-income bands.
+
+    `null_sentinels` bands the 'not available' codes (score 9999, DTI 999)
+    as 'Unknown' instead of as values.
+    """
     return stg_originations.select(
         "loan_sequence_number",
         "credit_score",
-        rules.credit_score_band("credit_score").alias("credit_score_band"),
+        rules.credit_score_band("credit_score", null_sentinels).alias("credit_score_band"),
         "first_time_homebuyer_flag",
         "number_of_borrowers",
         "original_dti",
-        rules.dti_band("original_dti").alias("dti_band"),
+        rules.dti_band("original_dti", null_sentinels).alias("dti_band"),
     ).distinct()
 
 
@@ -99,16 +103,17 @@ PAYMENT_FLAGS = (
 FCT_LOAN_PAYMENTS_COLUMNS = PAYMENT_MEASURES + PAYMENT_FLAGS
 
 
-def payment_flags(df: DataFrame) -> DataFrame:
+def payment_flags(df: DataFrame, reo_codes=(rules.REO_STATUS,)) -> DataFrame:
     """Add the five default-rule columns to staged servicing rows.
 
     Each month is judged alone: a cured loan's later months are not flagged.
+    `reo_codes` lists the status codes that mean REO.
     """
     status = F.col("current_loan_delinquency_status")
     code = F.col("zero_balance_code")
     return (
-        df.withColumn("delinquency_months", rules.delinquency_months(status))
-        .withColumn("is_severely_delinquent", rules.is_severely_delinquent(status))
+        df.withColumn("delinquency_months", rules.delinquency_months(status, reo_codes))
+        .withColumn("is_severely_delinquent", rules.is_severely_delinquent(status, reo_codes))
         .withColumn("zero_balance_description", rules.zero_balance_description(code))
         .withColumn("is_loss_event", rules.is_loss_event(code))
         .withColumn(
@@ -118,13 +123,13 @@ def payment_flags(df: DataFrame) -> DataFrame:
     )
 
 
-def fct_loan_payments(stg_performance: DataFrame, extra=()) -> DataFrame:
+def fct_loan_payments(stg_performance: DataFrame, extra=(), reo_codes=(rules.REO_STATUS,)) -> DataFrame:
     """The monthly payment fact with the default rule; one row per staged row.
 
     A row-wise projection: no shuffle. `extra` keeps further staged columns
     (such as file tags) after the fact's own columns.
     """
-    return payment_flags(stg_performance.select(*PAYMENT_MEASURES, *extra)).select(
+    return payment_flags(stg_performance.select(*PAYMENT_MEASURES, *extra), reo_codes).select(
         *FCT_LOAN_PAYMENTS_COLUMNS, *extra
     )
 

@@ -122,3 +122,28 @@ def test_ltv_band(spark):
     assert evaluate(spark, [80, 81, 90, 91, 95, 96, 999, None], rules.ltv_band, "decimal(38,0)") == [
         "LTV <=80%", "LTV 81-90%", "LTV 81-90%", "LTV 91-95%", "LTV 91-95%", "LTV >95%", "Unknown", "Unknown",
     ]
+
+
+def test_correction_options(spark):
+    assert evaluate(spark, [9999, 800], lambda c: rules.credit_score_band(c, null_sentinels=True), "decimal(38,0)") == [
+        "Unknown", "Excellent (740+)",
+    ]
+    assert evaluate(spark, [999, 30], lambda c: rules.dti_band(c, null_sentinels=True), "decimal(38,0)") == [
+        "Unknown", "Low DTI (<=36%)",
+    ]
+    assert evaluate(spark, ["RA", "R", "2"], lambda c: rules.is_severely_delinquent(c, reo_codes=("R", "RA"))) == [
+        True, True, False,
+    ]
+    assert evaluate(spark, ["4.625", " 150814.33 "], lambda c: parsing.whole_number(c, 3)) == [
+        Decimal("4.625"), Decimal("150814.330"),
+    ]
+
+
+def test_staging_can_keep_fractions(spark, small_dir):
+    from loanstar.operators.staging import stage_performance
+    from loanstar.sources.tables import servicing_records
+
+    staged = stage_performance(servicing_records(spark, small_dir), keep_fractions=True)
+    assert dict(staged.dtypes)["current_actual_upb"] == "decimal(38,2)"
+    assert dict(staged.dtypes)["loan_age"] == "decimal(38,0)"
+    assert staged.where("current_actual_upb % 1 <> 0").count() > 0
