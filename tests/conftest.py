@@ -22,7 +22,11 @@ def scale_dir(name: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(master="local[4]", shuffle_partitions=8)
+    session = build_session(
+        master="local[4]",
+        shuffle_partitions=8,
+        spark__sql__warehouse__dir=tempfile.mkdtemp(prefix="loanstar-warehouse-"),
+    )
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="loanstar-ckpt-"))
