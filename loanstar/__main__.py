@@ -5,6 +5,7 @@
     python -m loanstar search_loans --landed /data/landed --param state=CA --param vintage=2019
     python -m loanstar build_marts --landed /data/landed --param database=marts
     python -m loanstar merge_servicing_corrections --landed /data/landed --out /data/merged
+    python -m loanstar default_rate_by_vintage --landed /data/landed --marts marts
 
 A job's result is shown (first rows) or, with --out, written as Parquet to
 a new folder. Spark settings come from spark-submit or --conf key=value.
@@ -18,6 +19,7 @@ import inspect
 import sys
 
 from loanstar.plans import build, explorer, landing, lifecycle, quality, reports, servicing
+from loanstar.plans.star import Star
 from loanstar.session import build_session
 
 MODULES = (reports, explorer, build, quality, servicing, lifecycle, landing)
@@ -53,6 +55,7 @@ def main(argv=None) -> int:
     parser.add_argument("job", help="job name, or 'list'")
     parser.add_argument("--landed", help="folder holding the landed tables")
     parser.add_argument("--param", action="append", default=[], help="job parameter as name=value")
+    parser.add_argument("--marts", help="read the marts stored by a build run in this database")
     parser.add_argument("--out", help="write the result as Parquet to this new folder")
     parser.add_argument("--conf", action="append", default=[], help="Spark setting as key=value")
     parser.add_argument("--rows", type=int, default=50, help="rows to show without --out")
@@ -75,7 +78,8 @@ def main(argv=None) -> int:
         **{key.replace(".", "__"): value for key, value in conf.items()},
     )
     params = {key: _value(value) for key, value in (item.split("=", 1) for item in args.param)}
-    result = available[args.job](spark, args.landed, **params)
+    source = Star.from_marts(spark, args.landed, args.marts) if args.marts else args.landed
+    result = available[args.job](spark, source, **params)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:

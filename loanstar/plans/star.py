@@ -24,13 +24,33 @@ class Star:
         self.spark = raw_originations.sparkSession
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str, vintages=None) -> "Star":
-        """Read the landed tables of `folder`; `vintages` limits the file vintages read."""
+    def from_folder(cls, spark: SparkSession, folder, vintages=None) -> "Star":
+        """Read the landed tables of `folder`; `vintages` limits the file vintages read.
+
+        A Star passed as `folder` is returned as it is, so every job accepts
+        either a landing folder or a prepared Star (such as `from_marts`).
+        """
+        if isinstance(folder, Star):
+            return folder
         return cls(
             tables.origination_records(spark, folder, vintages),
             tables.servicing_records(spark, folder, vintages),
         )
 
+    @classmethod
+    def from_marts(cls, spark: SparkSession, folder: str, database: str = "marts") -> "Star":
+        """Marts stored by a build run, with staging over the landed tables of `folder`.
+
+        Reports then read the typed, stored tables (the payment fact sorted by
+        loan and month) instead of typing the raw text again; jobs that need
+        staged fields outside the marts, or the load tags, still read the
+        landed tables.
+        """
+        star = cls.from_folder(spark, folder)
+        for name in ("dim_date", "dim_borrower", "dim_loan_terms", "fct_loan_originations", "fct_loan_payments"):
+            star.__dict__[name] = spark.table(f"{database}.{name}")
+        return star
+
     @cached_property
     def stg_originations(self) -> DataFrame:
         return staging.stage_originations(self.raw_originations)

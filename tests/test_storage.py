@@ -53,3 +53,16 @@ def test_quarantine_matches_sql_and_is_stored(spark, odd_dir):
     assert got
     assert_same_rows(got, rows_of_duck(duck_over(odd_dir), quality.QUARANTINE_MALFORMED_VALUES_SQL))
     assert spark.read.parquet(target).count() == len(got)
+
+
+def test_reports_read_stored_marts(spark, odd_dir):
+    from loanstar.plans import lifecycle, reports
+    from loanstar.plans.star import Star
+
+    build.build_marts(spark, odd_dir, root=tempfile.mkdtemp(prefix="marts-"), database="marts_read")
+    stored = Star.from_marts(spark, odd_dir, database="marts_read")
+    plan = stored.fct_loan_payments._jdf.queryExecution().analyzed().toString()
+    assert "marts_read" in plan or "v-" in plan
+    for job in (reports.default_rate_by_credit_band, reports.portfolio_summary, reports.default_rate_rollup,
+                lifecycle.first_default, lifecycle.defaults_by_calendar_quarter):
+        assert_same_rows(rows_of_spark(job(spark, stored)), rows_of_spark(job(spark, odd_dir)))
