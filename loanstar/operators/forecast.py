@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark import StorageLevel
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,53 +11,58 @@ from loanstar.operators import servicing
 
 MONTH = "monthly_reporting_period"
 
+PROJECTION_SCHEMA = "step int, bucket string, projected_loans double"
+
+
+def _project(steps: int):
+    def project(rows: pd.DataFrame) -> pd.DataFrame:
+        start = rows[rows.kind == "start"]
+        shares = rows[rows.kind == "share"]
+        buckets = sorted(set(start.from_bucket) | set(shares.from_bucket) | set(shares.to_bucket))
+        index = {b: i for i, b in enumerate(buckets)}
+        vector = np.zeros(len(buckets))
+        for bucket, loans in zip(start.from_bucket, start.value):
+            vector[index[bucket]] = loans
+        matrix = np.zeros((len(buckets), len(buckets)))
+        for source, target, share in zip(shares.from_bucket, shares.to_bucket, shares.value):
+            matrix[index[source], index[target]] = share
+        for bucket, i in index.items():
+            if not matrix[i].any():
+                matrix[i, i] = 1.0
+        out = []
+        for step in range(1, steps + 1):
+            vector = vector @ matrix
+            out.extend((step, bucket, float(vector[i])) for bucket, i in index.items())
+        return pd.DataFrame(out, columns=["step", "bucket", "projected_loans"])
+
+    return project
+
 
 def delinquency_state_forecast(merged: DataFrame, steps: int = 12) -> DataFrame:
     """Project the delinquency mix `steps` months ahead.
 
     The start vector is the bucket mix of the latest reporting month; each
     step multiplies it by the roll-rate matrix. A bucket with no observed
-    outgoing transitions keeps its loans. Both inputs have one row per bucket
-    or bucket pair (a few dozen rows at most); they and every step's vector
-    are checkpointed to the shared folder, which keeps each step's plan a
-    join of two tiny stored tables instead of a lineage that grows with every
-    step. The projected loans of each step sum to the start total.
+    outgoing transitions keeps its loans. Spark computes both inputs from
+    the merged history; they have one row per bucket or bucket pair, at most
+    7 and 49 rows whatever the data size, so the repeated multiplication of
+    that small matrix runs in one grouped pandas task. The projected loans of
+    each step sum to the start total.
     """
-    merged = merged.persist(StorageLevel.MEMORY_AND_DISK)
     distribution = servicing.delinquency_distribution_by_month(merged)
     latest = distribution.agg(F.max(MONTH).alias(MONTH))
-    start = (
-        distribution.join(latest, MONTH)
-        .select("bucket", F.col("loans").cast("double").alias("projected_loans"))
-        .checkpoint()
+    start = distribution.join(latest, MONTH).select(
+        F.lit("start").alias("kind"),
+        F.col("bucket").alias("from_bucket"),
+        F.lit(None).cast("string").alias("to_bucket"),
+        F.col("loans").cast("double").alias("value"),
     )
-    rolls = servicing.roll_rate_matrix(merged).select("from_bucket", "to_bucket", "share")
-    buckets = (
-        start.select("bucket")
-        .unionByName(rolls.select(F.col("from_bucket").alias("bucket")))
-        .unionByName(rolls.select(F.col("to_bucket").alias("bucket")))
-        .distinct()
+    shares = servicing.roll_rate_matrix(merged).select(
+        F.lit("share").alias("kind"), "from_bucket", "to_bucket", F.col("share").alias("value")
     )
-    absorbing = buckets.join(rolls.select(F.col("from_bucket").alias("bucket")).distinct(), "bucket", "left_anti").select(
-        F.col("bucket").alias("from_bucket"), F.col("bucket").alias("to_bucket"), F.lit(1.0).alias("share")
+    return (
+        start.unionByName(shares)
+        .groupBy(F.lit(1).alias("chain"))
+        .applyInPandas(_project(steps), PROJECTION_SCHEMA)
+        .orderBy("step", "bucket")
     )
-    matrix = rolls.unionByName(absorbing).checkpoint()
-    all_buckets = buckets.checkpoint()
-    merged.unpersist()
-
-    vector = start
-    projected = []
-    for step in range(1, steps + 1):
-        moved = (
-            vector.join(matrix, vector["bucket"] == matrix["from_bucket"])
-            .groupBy("to_bucket")
-            .agg(F.sum(F.col("projected_loans") * F.col("share")).alias("projected_loans"))
-            .withColumnRenamed("to_bucket", "bucket")
-        )
-        vector = (
-            all_buckets.join(moved, "bucket", "left")
-            .select("bucket", F.coalesce(F.col("projected_loans"), F.lit(0.0)).alias("projected_loans"))
-            .checkpoint()
-        )
-        projected.append(vector.select(F.lit(step).alias("step"), "bucket", "projected_loans"))
-    return reduce(DataFrame.unionByName, projected).orderBy("step", "bucket")

@@ -10,7 +10,6 @@ from loanstar.functions.parsing import year_month
 from loanstar.operators import forecast, servicing
 from loanstar.plans.star import Star
 from loanstar.plans.star_sql import MERGED_PAYMENTS_CTE, STAGED_TIE_ORDER, STAR_SCHEMA_SQL, month_sql
-from loanstar.session import shared_dir
 
 
 def merge_servicing_corrections(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,7 +92,6 @@ def modified_loans_by_vintage(spark: SparkSession, folder: str) -> DataFrame:
 
 def delinquency_state_forecast(spark: SparkSession, folder: str, steps: int = 12) -> DataFrame:
     """Delinquency mix projected `steps` months ahead from observed roll rates."""
-    shared_dir(spark)
     return forecast.delinquency_state_forecast(Star.from_folder(spark, folder).merged_payments, steps)
 
 
