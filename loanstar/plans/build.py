@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from loanstar.operators import quality
 from loanstar.plans.star import Star
 from loanstar.plans.star_sql import STAR_SCHEMA_SQL
-from loanstar.plans.storage import publish_table
+from loanstar.plans.storage import publish_table, publish_tables
 from loanstar.session import shared_dir
 
 MART_NAMES = ("dim_date", "dim_borrower", "dim_loan_terms", "fct_loan_originations", "fct_loan_payments")
@@ -60,9 +60,10 @@ def build_marts(
     """Stage the raw tables and rebuild the five marts, each replaced whole.
 
     Staging is published as session views. Each mart is written to a new
-    folder below `root` (default: the shared working folder) and the catalog
-    table `database.<mart>` is repointed only after its write succeeds, so a
-    failed rebuild leaves the previous table readable. The payment fact is
+    folder below `root` (default: the shared working folder), the five
+    writes running as concurrent jobs, and the catalog tables
+    `database.<mart>` are repointed only after all writes succeed, so a
+    failed rebuild leaves the previous tables readable. The payment fact is
     written sorted by loan and month, so single-loan lookups skip row groups.
     The declared quality tests then run on the stored tables and are stored
     as `database.data_quality_results`. Returns (table_name, row_count) of
@@ -75,8 +76,7 @@ def build_marts(
     marts["fct_loan_payments"] = marts["fct_loan_payments"].sortWithinPartitions(
         "loan_sequence_number", "monthly_reporting_period"
     )
-    for name in MART_NAMES:
-        publish_table(spark, marts[name], database, name, root)
+    publish_tables(spark, {name: marts[name] for name in MART_NAMES}, database, root)
     stored = {name: spark.table(f"{database}.{name}") for name in MART_NAMES}
     publish_table(spark, quality.data_quality_tests(stored), database, "data_quality_results", root)
     counts = [

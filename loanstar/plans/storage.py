@@ -9,6 +9,7 @@ would delete the old files before the new ones exist.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,6 +33,33 @@ def point_table(spark: SparkSession, database: str, name: str, path: str, schema
         spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
 
 
+def write_version(df: DataFrame, database: str, name: str, root: str, partition_by=()) -> str:
+    """Write `df` to a new version folder of `database.name` below `root`; return the folder."""
+    path = version_path(root, database, name)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return path
+
+
+def publish_tables(spark: SparkSession, frames: dict, database: str, root: str) -> dict:
+    """Write several tables concurrently, then repoint all of them.
+
+    The writes run as concurrent Spark jobs, so small dimensions do not wait
+    behind the large fact. No table is repointed unless every write
+    succeeded, so a failed rebuild leaves all previous tables readable and
+    consistent with each other. Returns the folder written per table.
+    """
+    names = list(frames)
+    with ThreadPoolExecutor(max_workers=len(names)) as pool:
+        futures = {name: pool.submit(write_version, frames[name], database, name, root) for name in names}
+        paths = {name: futures[name].result() for name in names}
+    for name in names:
+        point_table(spark, database, name, paths[name], spark.read.parquet(paths[name]).schema)
+    return paths
+
+
 def publish_table(
     spark: SparkSession,
     df: DataFrame,
@@ -46,10 +74,6 @@ def publish_table(
     readers that still hold them; removing old versions is a retention policy
     outside this job.
     """
-    path = version_path(root, database, name)
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    path = write_version(df, database, name, root, partition_by)
     point_table(spark, database, name, path, spark.read.parquet(path).schema)
     return path

@@ -66,3 +66,14 @@ def test_reports_read_stored_marts(spark, odd_dir):
     for job in (reports.default_rate_by_credit_band, reports.portfolio_summary, reports.default_rate_rollup,
                 lifecycle.first_default, lifecycle.defaults_by_calendar_quarter):
         assert_same_rows(rows_of_spark(job(spark, stored)), rows_of_spark(job(spark, odd_dir)))
+
+
+def test_failed_write_repoints_no_table(spark):
+    from loanstar.plans.storage import publish_tables
+
+    root = tempfile.mkdtemp(prefix="publish-many-")
+    publish_tables(spark, {"a": spark.range(2), "b": spark.range(3)}, "many_test", root)
+    broken = spark.range(1).select(F.raise_error(F.lit("rebuild failed")).alias("id"))
+    with pytest.raises(Exception):
+        publish_tables(spark, {"a": spark.range(9), "b": broken}, "many_test", root)
+    assert (spark.table("many_test.a").count(), spark.table("many_test.b").count()) == (2, 3)
