@@ -38,17 +38,21 @@ class Star:
         )
 
     @classmethod
-    def from_marts(cls, spark: SparkSession, folder: str, database: str = "marts") -> "Star":
+    def from_marts(cls, spark: SparkSession, folder: str, database: str = "marts", merged: str = None) -> "Star":
         """Marts stored by a build run, with staging over the landed tables of `folder`.
 
         Reports then read the typed, stored tables (the payment fact sorted by
         loan and month) instead of typing the raw text again; jobs that need
         staged fields outside the marts, or the load tags, still read the
-        landed tables.
+        landed tables. `merged` names the folder the streaming merge keeps
+        current; reports on the merged history then read it instead of
+        merging all servicing records again.
         """
         star = cls.from_folder(spark, folder)
         for name in ("dim_date", "dim_borrower", "dim_loan_terms", "fct_loan_originations", "fct_loan_payments"):
             star.__dict__[name] = spark.table(f"{database}.{name}")
+        if merged is not None:
+            star.__dict__["merged_payments"] = spark.read.parquet(merged).select(*servicing.MERGED_COLUMNS)
         return star
 
     @cached_property

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from loanstar.plans import build, quality
+from loanstar.plans import build, quality, servicing
 from loanstar.plans.storage import publish_table
 from tests.conftest import assert_same_rows, duck_over, rows_of_duck, rows_of_spark
 
@@ -67,6 +67,12 @@ def test_reports_read_stored_marts(spark, odd_dir):
                 lifecycle.first_default, lifecycle.defaults_by_calendar_quarter):
         assert_same_rows(rows_of_spark(job(spark, stored)), rows_of_spark(job(spark, odd_dir)))
 
+    merged = os.path.join(tempfile.mkdtemp(prefix="merged-"), "payments")
+    Star.from_folder(spark, odd_dir).merged_payments.write.parquet(merged)
+    with_history = Star.from_marts(spark, odd_dir, database="marts_read", merged=merged)
+    for job in (servicing.roll_rate_matrix, servicing.monthly_payoff_rate, servicing.cure_rate_by_band):
+        assert_same_rows(rows_of_spark(job(spark, with_history)), rows_of_spark(job(spark, odd_dir)))
+
 
 def test_failed_write_repoints_no_table(spark):
     from loanstar.plans.storage import publish_tables
