@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanstar.operators import quality
+from loanstar.operators.joins import lookup_join
 from loanstar.plans.star import Star
 from loanstar.plans.star_sql import STAR_SCHEMA_SQL
 from loanstar.plans.storage import publish_table, publish_tables
@@ -92,10 +93,11 @@ def export_payments_by_vintage(
     """Write the payment fact partitioned by vintage, files ordered by loan and month.
 
     Each row's vintage_year is the smallest vintage of its loan (NULL for
-    loans without an origination record). Rows are range-partitioned on
-    (vintage, loan, month), so every file covers a narrow, sorted key range
-    and even a loan holding a large share of all rows is spread over several
-    tasks. The folder is new for each run and the catalog table
+    loans without an origination record), attached with a lookup join that
+    spreads any loan holding a large share of the rows over many tasks.
+    Rows are then range-partitioned on (vintage, loan, month), so every file
+    covers a narrow, sorted key range and a very large loan still spans
+    several tasks. The folder is new for each run and the catalog table
     `database.payments_by_vintage` moves to it only after a complete write.
     Returns rows and distinct loans per vintage, read back from the folder.
     """
@@ -104,7 +106,7 @@ def export_payments_by_vintage(
     vintages = star.fct_loan_originations.groupBy("loan_sequence_number").agg(
         F.min("source_vintage_year").alias("vintage_year")
     )
-    rows = star.fct_loan_payments.join(vintages, "loan_sequence_number", "left")
+    rows = lookup_join(star.fct_loan_payments, vintages, "loan_sequence_number")
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     laid_out = rows.repartitionByRange(
         n, "vintage_year", "loan_sequence_number", "monthly_reporting_period"
