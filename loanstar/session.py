@@ -12,8 +12,8 @@ CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "loanstar", **conf) -> SparkSession:
     """A session with adaptive execution, UTC time and no web UI.
 
-    Streaming state (deduplication keys that grow with the number of loans)
-    is kept in RocksDB rather than on the JVM heap. Pass `master=None` and
+    Streaming aggregation state (per-loan alert keys that grow with the
+    number of loans) is kept in RocksDB rather than on the JVM heap. Pass `master=None` and
     `shuffle_partitions=None` to keep what spark-submit or the cluster sets.
     Other settings are keyword arguments with dots written as double
     underscores (`spark__sql__x="1"` sets `spark.sql.x`).
