@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,11 +11,28 @@ from loanstar.functions.parsing import year_month
 from loanstar.operators import forecast, servicing
 from loanstar.plans.star import Star
 from loanstar.plans.star_sql import MERGED_PAYMENTS_CTE, STAGED_TIE_ORDER, STAR_SCHEMA_SQL, month_sql
+from loanstar.session import shared_dir
+from loanstar.streaming import servicing as streams
 
 
-def merge_servicing_corrections(spark: SparkSession, folder: str) -> DataFrame:
-    """Current payments table: the most recently loaded version of each loan-month."""
-    return Star.from_folder(spark, folder).merged_payments
+def merge_servicing_corrections(spark: SparkSession, folder, target: str = None) -> DataFrame:
+    """Current payments table: the most recently loaded version of each loan-month.
+
+    The table is maintained as a stored table at `target` (default: a folder
+    below the shared working folder named for the landing folder): each run
+    upserts the servicing records into it, month partition by month
+    partition, so running again on the same input changes nothing and new
+    deliveries only rewrite the months they touch.
+    """
+    star = Star.from_folder(spark, folder)
+    target = target or f"{shared_dir(spark)}/merged-payments-{folder_key(folder)}"
+    streams.merge_batch(spark, star.tagged_payments, target)
+    return streams.merged_table(spark, target)
+
+
+def folder_key(folder) -> str:
+    """A short stable name for a landing folder."""
+    return hashlib.sha256(str(folder).encode("utf-8")).hexdigest()[:16]
 
 
 def payments_as_of(spark: SparkSession, folder: str, as_of: dt.datetime) -> DataFrame:

@@ -83,3 +83,11 @@ def test_failed_write_repoints_no_table(spark):
     with pytest.raises(Exception):
         publish_tables(spark, {"a": spark.range(9), "b": broken}, "many_test", root)
     assert (spark.table("many_test.a").count(), spark.table("many_test.b").count()) == (2, 3)
+
+
+def test_merged_table_is_maintained_across_runs(spark, odd_dir, tmp_path):
+    target = str(tmp_path / "merged")
+    first = rows_of_spark(servicing.merge_servicing_corrections(spark, odd_dir, target=target))
+    again = rows_of_spark(servicing.merge_servicing_corrections(spark, odd_dir, target=target))
+    assert_same_rows(again, first)
+    assert_same_rows(first, rows_of_duck(duck_over(odd_dir), servicing.MERGE_SERVICING_CORRECTIONS_SQL))
