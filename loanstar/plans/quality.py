@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanstar.operators import quality
 from loanstar.operators.quality import SENTINELS
+from loanstar.plans import build
 from loanstar.plans.star import Star
 from loanstar.plans.star_sql import STAR_SCHEMA_SQL, month_sql, num_sql
+from loanstar.session import new_work_dir
+from loanstar.sources import tables
 from loanstar.sources.layouts import (
     ORIGINATION_FIELDS,
     ORIGINATION_MONTHS,
@@ -15,13 +18,17 @@ from loanstar.sources.layouts import (
     SERVICING_MONTHS,
     SERVICING_NUMBERS,
 )
-from loanstar.session import new_work_dir
-from loanstar.sources import tables
 
 
-def data_quality_tests(spark: SparkSession, folder: str) -> DataFrame:
-    """The eleven declared unique and not-null tests with failures and a verdict."""
-    return quality.data_quality_tests(Star.from_folder(spark, folder).marts())
+def data_quality_tests(spark: SparkSession, folder, database: str = "marts", root: str = None) -> DataFrame:
+    """The eleven declared unique and not-null tests with failures and a verdict.
+
+    The marts are built and stored first (see `build_marts`), then every test
+    runs on the stored tables, each one whether or not another failed; the
+    results are stored as `database.data_quality_results` and returned.
+    """
+    build.build_marts(spark, folder, root=root, database=database)
+    return spark.table(f"{database}.data_quality_results")
 
 
 def duplicate_loan_ids(spark: SparkSession, folder: str) -> DataFrame:
