@@ -1,4 +1,7 @@
-"""Typing rules and business rules on every boundary, code, NULL and junk value."""
+"""Typing rules and business rules on every boundary, code, NULL and junk value.
+
+The raw values below, junk included, are made up for the tests.
+"""
 
 import datetime as dt
 from decimal import Decimal
