@@ -81,3 +81,29 @@ def write_golden(spark, folder):
     spark.createDataFrame(origination_rows(), _schema(ORIGINATION_FIELDS)).write.parquet(f"{folder}/orig_records.parquet")
     spark.createDataFrame(servicing_rows(), _schema(SERVICING_FIELDS)).write.parquet(f"{folder}/svcg_records.parquet")
     return folder
+
+
+def write_with_faults(spark, folder):
+    """The portfolio with planted faults, made up for the quality tests.
+
+    L01's origination appears twice exactly, L02's a second time with another
+    score, L03's balance is 'abc'; one L02 month is repeated exactly and one
+    L05 month is the malformed '202113'.
+    """
+    orig = origination_rows()
+    by_loan = {row[ORIGINATION_FIELDS.index("loan_sequence_number")]: row for row in orig}
+    restated = list(by_loan["L02"])
+    restated[ORIGINATION_FIELDS.index("credit_score")] = "600"
+    broken = list(by_loan["L03"])
+    broken[ORIGINATION_FIELDS.index("original_upb")] = "abc"
+    orig = [r for r in orig if r is not by_loan["L03"]] + [by_loan["L01"], tuple(restated), tuple(broken)]
+    svcg = servicing_rows()
+    month_at = SERVICING_FIELDS.index("monthly_reporting_period")
+    loan_at = SERVICING_FIELDS.index("loan_sequence_number")
+    repeat = next(r for r in svcg if r[loan_at] == "L02" and r[month_at] == "202102")
+    bad_month = list(next(r for r in svcg if r[loan_at] == "L05"))
+    bad_month[month_at] = "202113"
+    svcg = [r for r in svcg if r[loan_at] != "L05"] + [repeat, tuple(bad_month)]
+    spark.createDataFrame(orig, _schema(ORIGINATION_FIELDS)).write.parquet(f"{folder}/orig_records.parquet")
+    spark.createDataFrame(svcg, _schema(SERVICING_FIELDS)).write.parquet(f"{folder}/svcg_records.parquet")
+    return folder

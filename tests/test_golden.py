@@ -88,3 +88,32 @@ def test_first_default(spark, golden):
     got = as_map(lifecycle.first_default(spark, golden), "loan_sequence_number", "first_default_month")
     feb, mar = dt.date(2021, 2, 1), dt.date(2021, 3, 1)
     assert got == {"L02": (feb,), "L04": (feb,), "L06": (feb,), "L05": (mar,), "L99": (mar,)}
+
+
+def test_quality_checks_catch_planted_faults(spark):
+    from tests.golden import write_with_faults
+
+    faulty = write_with_faults(spark, tempfile.mkdtemp(prefix="faulty-"))
+    duplicates = {(r.table_name, r.loan_sequence_number): r.row_count for r in quality.duplicate_loan_ids(spark, faulty).collect()}
+    assert duplicates == {
+        ("fct_loan_originations", "L01"): 2,
+        ("fct_loan_originations", "L02"): 2,
+        ("dim_borrower", "L02"): 2,
+    }
+    nulls = sorted((r.table_name, r.column_name, r.loan_sequence_number) for r in quality.null_required_fields(spark, faulty).collect())
+    assert nulls == [
+        ("fct_loan_originations", "original_upb", "L03"),
+        ("fct_loan_payments", "monthly_reporting_period", "L05"),
+    ]
+    grain = [(r.loan_sequence_number, r.row_count, r.distinct_rows) for r in quality.check_payment_grain(spark, faulty).collect()]
+    assert grain == [("L02", 2, 1)]
+    tests = {(r.table_name, r.column_name, r.test): r.failures for r in quality.data_quality_tests(spark, faulty, database="faulty_marts").collect()}
+    assert tests[("fct_loan_originations", "loan_sequence_number", "unique")] == 2
+    assert tests[("dim_borrower", "loan_sequence_number", "unique")] == 1
+    assert tests[("dim_loan_terms", "loan_sequence_number", "unique")] == 0
+    assert tests[("fct_loan_originations", "original_upb", "not_null")] == 1
+    assert tests[("fct_loan_payments", "monthly_reporting_period", "not_null")] == 1
+    assert sum(tests.values()) == 5
+    quarantined = {(r.source, r.loan_sequence_number, r.field, r.raw_value) for r in quality.quarantine_malformed_values(spark, faulty).collect()}
+    assert ("orig", "L03", "original_upb", "abc") in quarantined
+    assert ("svcg", "L05", "monthly_reporting_period", "202113") in quarantined
