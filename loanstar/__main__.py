@@ -26,14 +26,15 @@ MODULES = (reports, explorer, build, quality, servicing, lifecycle, landing)
 
 
 def jobs() -> dict:
-    """Every job of the plan modules that takes (spark, folder, ...)."""
+    """Every job of the plan modules that takes (spark, folder, ...) and returns a DataFrame."""
     found = {}
     for module in MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "folder"]:
+            signature = inspect.signature(fn)
+            returns = str(signature.return_annotation)
+            if list(signature.parameters)[:2] == ["spark", "folder"] and returns.endswith("DataFrame"):
                 found[name] = fn
     return found
 
