@@ -20,15 +20,22 @@ from loanstar.sources.layouts import (
 )
 
 
-def data_quality_tests(spark: SparkSession, folder, database: str = "marts", root: str = None) -> DataFrame:
+def data_quality_tests(
+    spark: SparkSession, folder, database: str = "marts", root: str = None, rebuild: bool = True
+) -> DataFrame:
     """The eleven declared unique and not-null tests with failures and a verdict.
 
     The marts are built and stored first (see `build_marts`), then every test
     runs on the stored tables, each one whether or not another failed; the
-    results are stored as `database.data_quality_results` and returned.
+    results are stored as `database.data_quality_results` and returned. With
+    `rebuild=False` the tests run again on the marts already stored in
+    `database` without building them.
     """
-    build.build_marts(spark, folder, root=root, database=database)
-    return spark.table(f"{database}.data_quality_results")
+    if rebuild:
+        build.build_marts(spark, folder, root=root, database=database)
+        return spark.table(f"{database}.data_quality_results")
+    stored = {name: spark.table(f"{database}.{name}") for name in build.MART_NAMES}
+    return quality.data_quality_tests(stored)
 
 
 def duplicate_loan_ids(spark: SparkSession, folder: str) -> DataFrame:
