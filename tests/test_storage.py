@@ -21,9 +21,7 @@ def test_build_marts_counts_and_rerun(spark, odd_dir):
     assert_same_rows(second, first)
     assert spark.table("marts_test.fct_loan_payments").count() == dict(first)["fct_loan_payments"]
     assert spark.table("marts_test.data_quality_results").count() == 11
-    from loanstar.plans import quality as quality_jobs
-
-    retested = rows_of_spark(quality_jobs.data_quality_tests(spark, odd_dir, database="marts_test", rebuild=False))
+    retested = rows_of_spark(quality.data_quality_tests(spark, odd_dir, database="marts_test", rebuild=False))
     assert_same_rows(retested, rows_of_spark(spark.table("marts_test.data_quality_results")))
     assert spark.table("stg_loan_performance").count() == dict(first)["fct_loan_payments"]
 
