@@ -40,6 +40,9 @@ def jobs() -> dict:
 
 
 def _value(text: str):
+    """A parameter value: integer, date, UTC timestamp, comma list of those, or text."""
+    if "," in text:
+        return [_value(part) for part in text.split(",")]
     for parse in (int, dt.date.fromisoformat, dt.datetime.fromisoformat):
         try:
             value = parse(text)
@@ -57,6 +60,7 @@ def main(argv=None) -> int:
     parser.add_argument("--landed", help="folder holding the landed tables")
     parser.add_argument("--param", action="append", default=[], help="job parameter as name=value")
     parser.add_argument("--marts", help="read the marts stored by a build run in this database")
+    parser.add_argument("--merged", help="with --marts, read the merged payments table kept in this folder")
     parser.add_argument("--out", help="write the result as Parquet to this new folder")
     parser.add_argument("--conf", action="append", default=[], help="Spark setting as key=value")
     parser.add_argument("--rows", type=int, default=50, help="rows to show without --out")
@@ -79,7 +83,7 @@ def main(argv=None) -> int:
         **{key.replace(".", "__"): value for key, value in conf.items()},
     )
     params = {key: _value(value) for key, value in (item.split("=", 1) for item in args.param)}
-    source = Star.from_marts(spark, args.landed, args.marts) if args.marts else args.landed
+    source = Star.from_marts(spark, args.landed, args.marts, merged=args.merged) if args.marts else args.landed
     result = available[args.job](spark, source, **params)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)

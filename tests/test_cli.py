@@ -15,3 +15,12 @@ def test_runs_a_job_with_parameters_into_a_folder(spark, small_dir, tmp_path):
     assert main(["search_loans", "--landed", small_dir, "--param", "vintage=2019", "--out", target]) == 0
     rows = spark.read.parquet(target).collect()
     assert rows and {r.vintage_year for r in rows} == {2019}
+
+
+def test_parameter_values_are_typed():
+    from loanstar.__main__ import _value
+
+    assert _value("2019") == 2019
+    assert _value("2018,2019") == [2018, 2019]
+    assert _value("CA") == "CA"
+    assert str(_value("2024-12-01")) == "2024-12-01"
