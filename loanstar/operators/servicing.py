@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanstar.functions import rules
-from loanstar.operators.marts import FCT_LOAN_PAYMENTS_COLUMNS
+from loanstar.operators.marts import FCT_LOAN_PAYMENTS_COLUMNS, PAYMENT_MEASURES, payment_flags
 
 LOAN = "loan_sequence_number"
 MONTH = "monthly_reporting_period"
@@ -41,9 +41,12 @@ def merge_servicing(tagged_payments: DataFrame) -> DataFrame:
     """The one-row-per-loan-month payments table, the latest loaded version winning.
 
     Input: payment-fact rows with file_name and loaded_at. Rows whose month
-    does not type are left out.
+    does not type are left out. The default-rule flags are functions of the
+    status and exit code, so they are computed on the winners only, which
+    keeps them out of the struct that the aggregate carries and sorts.
     """
-    return latest_versions(tagged_payments).select(*MERGED_COLUMNS)
+    base = tagged_payments.select(*PAYMENT_MEASURES, "loaded_at", "file_name")
+    return payment_flags(latest_versions(base)).select(*MERGED_COLUMNS)
 
 
 def merge_versions(rows: DataFrame) -> DataFrame:
@@ -54,8 +57,8 @@ def merge_versions(rows: DataFrame) -> DataFrame:
     file_name) keys as a merge over all rows at once. Merging the same rows
     twice, or batches in any order, gives the same table.
     """
-    columns = [*MERGED_COLUMNS, "file_name"]
-    return latest_versions(rows.select(*columns)).select(*columns)
+    base = rows.select(*PAYMENT_MEASURES, "loaded_at", "file_name")
+    return payment_flags(latest_versions(base)).select(*MERGED_COLUMNS, "file_name")
 
 
 def payments_as_of(tagged_payments: DataFrame, as_of) -> DataFrame:
