@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanstar.llm.frames import free_name
-from loanstar.llm.words import hash_strings, split_words
+from loanstar.llm.words import hash_strings, in_slices, split_words
 
 WORD_FEATURES, PAGE_FEATURES = 1 << 18, 1 << 13
 _VIEWS = "struct<words: array<int>, page: array<int>>"
@@ -160,12 +160,15 @@ def score_quality(
     pool = docs.select("doc_id").where("doc_id IS NOT NULL").join(known, "doc_id", "left_anti").distinct()
     pool = pool.orderBy(draw, "doc_id").limit(max_pool).withColumn("label", F.lit(None).cast("double"))
 
-    @F.arrow_udf(_VIEWS)
-    def views_of(texts: pa.Array, sources: pa.Array, langs: pa.Array) -> pa.Array:
+    def views(texts: pa.Array, sources: pa.Array, langs: pa.Array) -> pa.Array:
         both = word_view(texts), page_view(texts, sources, langs)
         lists = [pa.ListArray.from_arrays(pa.array(v.bounds.astype(np.int32)), pa.array(v.features)) for v in both]
         return pa.StructArray.from_arrays(lists, names=["words", "page"])
 
+    @F.arrow_udf(_VIEWS)
+    def views_of(texts: pa.Array, sources: pa.Array, langs: pa.Array) -> pa.Array:
+        return in_slices(views)(texts, sources, langs)
+
     # At most max_labelled + max_pool ids, and as many rows for the driver.
     sampled = docs.join(F.broadcast(picked.union(pool)), "doc_id").dropDuplicates(["doc_id"])
     held = F.pmod(F.xxhash64(F.lit(8), "doc_id"), F.lit(4)) == 0
@@ -185,12 +188,15 @@ def score_quality(
     prior = np.log(label[rows].mean() / (1 - label[rows].mean()))
     sent = docs.sparkSession.sparkContext.broadcast([m.astype(np.float32) for m in models])
 
-    @F.arrow_udf("struct<text_score: double, page_score: double, score: double>")
-    def score(texts: pa.Array, sources: pa.Array, langs: pa.Array) -> pa.Array:
+    def scores(texts: pa.Array, sources: pa.Array, langs: pa.Array) -> pa.Array:
         both = word_view(texts), page_view(texts, sources, langs)
         odds = [slope * view.odds(model) + shift for view, model, (slope, shift) in zip(both, sent.value, scales)]
         return pa.StructArray.from_arrays([pa.array(_chance(o)) for o in (*odds, sum(odds) - prior)], names=["text_score", "page_score", "score"])
 
+    @F.arrow_udf("struct<text_score: double, page_score: double, score: double>")
+    def score(texts: pa.Array, sources: pa.Array, langs: pa.Array) -> pa.Array:
+        return in_slices(scores)(texts, sources, langs)
+
     return docs.select("doc_id", score("text", "source", "lang").alias("s")).select("doc_id", "s.*", (F.col("s.score") >= threshold).alias("kept"))
 
 

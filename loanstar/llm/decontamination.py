@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanstar.llm.frames import free_name
-from loanstar.llm.words import shingle_sets, split_words
+from loanstar.llm.words import in_slices, shingle_sets, split_words
 
 MATCH = "array<struct<item_id: bigint, shared: int, item_shingles: int>>"
 
@@ -105,9 +105,9 @@ def _search(sent, percent: int, shingle: int):
     @F.arrow_udf(MATCH)
     def search(texts: pa.Array) -> pa.Array:
         index = ItemIndex(*sent.value, percent)
-        found = [index.search(own) for own in shingle_sets(split_words(texts), shingle)]
         kind = pa.list_(pa.struct([("item_id", pa.int64()), ("shared", pa.int32()), ("item_shingles", pa.int32())]))
-        return pa.array(found, kind)
+        own = lambda part: pa.array([index.search(s) for s in shingle_sets(split_words(part), shingle)], kind)
+        return in_slices(own)(texts)
 
     return search
 

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from loanstar.llm.connected import connected_components
 from loanstar.llm.frames import free_name, stored
-from loanstar.llm.words import scramble, shingle_sets, split_words
+from loanstar.llm.words import in_slices, scramble, shingle_sets, split_words
 
 BANDS, ROWS = 32, 4
 _MULTIPLIERS = np.random.default_rng(17).integers(1, 2**63, BANDS * ROWS // 2, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -128,7 +128,7 @@ def near_duplicates(
 
     @F.arrow_udf("struct<n: bigint, p1: bigint, p2: bigint, keys: array<bigint>>")
     def profile(batch: pa.Array) -> pa.Array:
-        return _profile(batch, shingle)
+        return in_slices(lambda texts: _profile(texts, shingle))(batch)
 
     profiles = texts.select("doc_id", profile("text").alias("p"), F.xxhash64("text").alias("h")).select("doc_id", "h", "p.*")
     profiles = stored(spark, profiles.groupBy("doc_id").agg(F.max(F.struct("h", "n", "p1", "p2", "keys")).alias("p")).select("doc_id", "p.*"), "profiles")

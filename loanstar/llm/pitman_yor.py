@@ -97,14 +97,14 @@ class Block:
     """A packed block: its tokens, the restaurant of each, and its distinct pairs of word and restaurant."""
 
     def __init__(self, row: dict):
-        self.hashes, codes = np.frombuffer(row["hashes"], np.uint64), np.frombuffer(row["codes"], np.int32)
+        self.hashes, codes = np.frombuffer(row.get("hashes", b""), np.uint64), np.frombuffer(row["codes"], np.int32)
         self.ends = np.asarray(row["ends"], np.int64)
         self.held = np.asarray(row["held"], bool)
         classes = np.frombuffer(row["classes"], np.uint8)
         before = np.concatenate([[_FIRST], classes[codes[:-1]]]).astype(np.int64) if len(codes) else np.zeros(0, np.int64)
         self.codes, self.pair = codes, codes.astype(np.int64) * CLASSES + before
-        of_held = np.repeat(self.held, np.diff(self.ends, prepend=0))
-        keys = np.sort(self.pair * 2 + of_held)
+        keys = self.pair * 2 + np.repeat(self.held, np.diff(self.ends, prepend=0))
+        keys.sort()
         first = np.flatnonzero(np.diff(keys >> 1, prepend=-1))
         self.pairs = keys[first] >> 1
         self.counts = np.add.reduceat(1 - (keys & 1), first) if len(first) else np.zeros(0, np.int64)
@@ -296,7 +296,7 @@ def _score(totals: Totals, discounts: tuple[float, float]):
 
 
 def score_texts(
-    docs: DataFrame, held_out, block_bytes: int = 24 << 20, burn_in: int = 3, samples: int = 4, seed: int = 0
+    docs: DataFrame, held_out, block_bytes: int = 20 << 20, burn_in: int = 3, samples: int = 4, seed: int = 0
 ) -> DataFrame:
     """Log10 probabilities of all texts under a model learned from those not held out.
 
@@ -313,10 +313,13 @@ def score_texts(
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, size, number = [], 0, TaskContext.get().partitionId() << 32
         for batch in batches:
-            waiting, size = [*waiting, batch], size + batch.nbytes
-            if size >= block_bytes:
-                yield _packed(waiting, number)
-                waiting, size, number = [], 0, number + 1
+            for start in range(0, len(batch), 200):
+                part = batch.slice(start, 200)
+                waiting, size = [*waiting, part], size + part.nbytes
+                if size >= block_bytes:
+                    yield _packed(waiting, number)
+                    waiting, size, number = [], 0, number + 1
+                    pa.default_memory_pool().release_unused()
         if sum(map(len, waiting)):
             yield _packed(waiting, number)
 
@@ -334,7 +337,7 @@ def score_texts(
     final = Totals.read(_sum_totals(seated))
     score = _score(final, (totals.discount, totals.parent_discount))
     answers = seated.where("block IS NOT NULL").drop("totals")
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, _SCORES)
+    return blocks.drop("hashes").groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, _SCORES)
 
 
 def _packed(batches: list[pa.RecordBatch], number: int) -> pa.RecordBatch:

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanstar.llm.frames import free_name
-from loanstar.llm.words import Words, hash_strings, scramble, split_words
+from loanstar.llm.words import Words, hash_strings, in_slices, scramble, split_words
 
 LEVELS = 12
 
@@ -103,7 +103,7 @@ def measure_texts(texts: pa.Array) -> pa.Array:
 def _measured(text: Column) -> Column:
     @F.arrow_udf(_MEASURES)
     def measures(texts: pa.Array) -> pa.Array:
-        return measure_texts(texts)
+        return in_slices(measure_texts)(texts)
 
     return measures(text)
 

@@ -7,6 +7,7 @@ works on all its words at once; a null text has no words.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -40,6 +41,21 @@ def split_words(texts: pa.Array | pa.ChunkedArray, lower: bool = True) -> Words:
     return Words(before[edges], coded.indices.to_numpy(zero_copy_only=False), coded.dictionary)
 
 
+def in_slices(function: Callable[..., pa.Array], slice_bytes: int = 8 << 20) -> Callable[..., pa.Array]:
+    """`function` of texts and other columns, applied to a few megabytes of text at a time."""
+
+    def sliced(texts: pa.Array, *others: pa.Array) -> pa.Array:
+        size = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64))
+        cuts = [0, *(np.flatnonzero(np.diff(size // slice_bytes)) + 1).tolist(), len(texts)]
+        parts = []
+        for start, end in zip(cuts[:-1], cuts[1:]):
+            parts.append(function(*[column.slice(start, end - start) for column in (texts, *others)]))
+            pa.default_memory_pool().release_unused()
+        return pa.concat_arrays(parts)
+
+    return sliced
+
+
 def hash_strings(values: pa.Array) -> np.ndarray:
     """64-bit hashes of strings, the same on every machine."""
     return pd.util.hash_array(values.to_numpy(zero_copy_only=False).astype(object), categorize=False)
