@@ -31,6 +31,9 @@ def split_words(texts: pa.Array | pa.ChunkedArray, lower: bool = True) -> Words:
     """Words of each text; `lower` maps A-Z to a-z first and leaves other letters alone."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
+    if texts.offset:
+        # Arrow's lower-casing reads past the texts of a slice; a copy has none before it.
+        texts = texts.take(pa.array(np.arange(len(texts))))
     texts = texts.cast(pa.large_string()).fill_null("")
     lists = pc.ascii_split_whitespace(pc.ascii_lower(texts) if lower else texts)
     words = lists.flatten()
