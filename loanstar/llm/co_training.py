@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanstar.llm.frames import free_name
+from loanstar.llm.frames import free_name, send_short_batches
 from loanstar.llm.words import hash_strings, in_slices, split_words
 
 WORD_FEATURES, PAGE_FEATURES = 1 << 18, 1 << 13
@@ -154,6 +154,7 @@ def score_quality(
     score. If the labels are all of one kind, so are the scores; without labels all
     are 1.
     """
+    send_short_batches(docs.sparkSession)
     known = labels.where("quality IN (0, 1) AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("quality").cast("double").alias("label"))
     draw = F.xxhash64(F.lit(7), "doc_id")
     picked = known.orderBy(draw, "doc_id").limit(max_labelled)

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanstar.llm.frames import free_name
+from loanstar.llm.frames import free_name, send_short_batches
 from loanstar.llm.words import in_slices, shingle_sets, split_words
 
 MATCH = "array<struct<item_id: bigint, shared: int, item_shingles: int>>"
@@ -84,6 +84,7 @@ def find_items(
     item_id is reported as null; repeated items are reported each. The column
     gets underscores added if `docs` has its name.
     """
+    send_short_batches(docs.sparkSession)
     matches = free_name(docs, "matches")
     usable = items.where(F.length("text") > 0).select("item_id", "text")
     chars = usable.agg(F.sum(F.length("text"))).first()[0] or 0

@@ -15,6 +15,16 @@ def free_name(df: DataFrame, base: str) -> str:
     return base
 
 
+def send_short_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Hand Python at most `rows` rows at a time from now on, as texts can be long.
+
+    Spark's own limit counts rows alone, and its buffers stay allocated between tasks.
+    """
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(key)) <= rows:
+        spark.conf.set(key, rows)
+
+
 def stored(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
     """`df` written below the shared folder and read again.
 

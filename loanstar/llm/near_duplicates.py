@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanstar.llm.connected import connected_components
-from loanstar.llm.frames import free_name, stored
+from loanstar.llm.frames import free_name, send_short_batches, stored
 from loanstar.llm.words import in_slices, scramble, shingle_sets, split_words
 
 BANDS, ROWS = 32, 4
@@ -124,6 +124,7 @@ def near_duplicates(
     out. Of rows that repeat an id, the greatest text counts.
     """
     spark = docs.sparkSession
+    send_short_batches(spark)
     texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
 
     @F.arrow_udf("struct<n: bigint, p1: bigint, p2: bigint, keys: array<bigint>>")

@@ -32,7 +32,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanstar.llm.frames import stored
+from loanstar.llm.frames import send_short_batches, stored
 from loanstar.llm.words import hash_strings, split_words
 
 CLASSES = 256
@@ -308,6 +308,7 @@ def score_texts(
     particular order. If all texts are held out, every word is unknown.
     """
     spark = docs.sparkSession
+    send_short_batches(spark)
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce(held_out, F.lit(False)).alias("held"), "text")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

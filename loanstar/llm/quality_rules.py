@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanstar.llm.frames import free_name
+from loanstar.llm.frames import free_name, send_short_batches
 from loanstar.llm.words import Words, hash_strings, in_slices, scramble, split_words
 
 LEVELS = 12
@@ -160,6 +160,7 @@ def judge_documents(docs: DataFrame, labels: DataFrame, risk: float = 0.05, erro
     alike, and no row is added or lost. The columns are called `measures`, with
     base_failed inside, and `kept`, with underscores added if `docs` has these names.
     """
+    send_short_batches(docs.sparkSession)
     measures, kept, stratum, proven = (free_name(docs, c) for c in ("measures", "kept", "stratum", "n_levels"))
     narrow = docs.select("doc_id", F.coalesce("lang", F.lit("")).alias("stratum"), _measured(F.col("text")).alias("measures"))
     levels = certified_levels(narrow, labels, risk, error).select(

@@ -44,7 +44,7 @@ def split_words(texts: pa.Array | pa.ChunkedArray, lower: bool = True) -> Words:
     return Words(before[edges], coded.indices.to_numpy(zero_copy_only=False), coded.dictionary)
 
 
-def in_slices(function: Callable[..., pa.Array], slice_bytes: int = 8 << 20) -> Callable[..., pa.Array]:
+def in_slices(function: Callable[..., pa.Array], slice_bytes: int = 4 << 20) -> Callable[..., pa.Array]:
     """`function` of texts and other columns, applied to a few megabytes of text at a time."""
 
     def sliced(texts: pa.Array, *others: pa.Array) -> pa.Array:
