@@ -15,10 +15,10 @@ WHOLE_NUMBER = "decimal(38,0)"
 
 # A plain decimal numeral: optional sign, digits with an optional fraction
 # (or a bare fraction), optional exponent.
-NUMERAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMERAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # A year-month written as exactly six digits, yyyyMM, month 01 to 12.
-YEAR_MONTH_PATTERN = r"^[0-9]{4}(0[1-9]|1[0-2])$"
+YEAR_MONTH_PATTERN = r"^[0-9]{4}(0[1-9]|1[0-2])\z"
 
 
 def _col(c) -> Column:

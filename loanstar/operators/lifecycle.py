@@ -279,10 +279,11 @@ def defaults_by_calendar_quarter(payments: DataFrame, calendar: DataFrame) -> Da
 def seasoning_adjusted_default_rates(payments: DataFrame, originations: DataFrame, horizons=(12, 24, 36)) -> DataFrame:
     """Vintage default rates compared at equal seasoning.
 
-    For each vintage and horizon h (months of age): loans observed to age h at
-    least, and of those the share that defaulted by age h. Restricting every
-    vintage to loans seen for the full horizon removes the bias that favours
-    young cohorts with short histories.
+    For each vintage and horizon h: the serviced loans whose first payment was
+    due at least h months before the last month reported by any loan, and of
+    those the share that defaulted by age h. Loans that prepaid earlier count, as they could have
+    defaulted too. A vintage without a loan old enough has no rate. Loans without
+    a first payment date, or without a vintage, are left out.
     """
     per_loan = payments.groupBy(LOAN).agg(
         F.min(
@@ -291,19 +292,22 @@ def seasoning_adjusted_default_rates(payments: DataFrame, originations: DataFram
                 F.greatest(F.col("loan_age"), F.lit(0)),
             )
         ).alias("default_age"),
-        F.max("loan_age").alias("max_age"),
     )
-    vintages = originations.select(LOAN, F.col("source_vintage_year").alias("vintage_year")).distinct()
-    loans = vintages.join(per_loan, LOAN)
-    hs = F.explode(F.array(*[F.lit(h) for h in horizons])).alias("horizon_months")
-    eligible = loans.select("vintage_year", "default_age", "max_age", hs).where(
-        (F.col("max_age") >= F.col("horizon_months")) | (F.col("default_age") <= F.col("horizon_months"))
+    last_month = payments.agg(F.max(MONTH).alias("last_month"))
+    vintages = originations.groupBy(LOAN, F.col("source_vintage_year").alias("vintage_year")).agg(
+        F.min("first_payment_date").alias("first_payment_date")
     )
+    # The last month is a single row.
+    loans = vintages.where("first_payment_date IS NOT NULL").join(per_loan, LOAN).join(F.broadcast(last_month))
+    hs = F.explode(F.array(*[F.lit(h) for h in horizons])).alias("horizon_months")
+    old_enough = F.add_months("first_payment_date", F.col("horizon_months")) <= F.col("last_month")
+    defaulted = F.col("default_age") <= F.col("horizon_months")
     return (
-        eligible.groupBy("vintage_year", "horizon_months")
+        loans.select("vintage_year", "default_age", "first_payment_date", "last_month", hs)
+        .groupBy("vintage_year", "horizon_months")
         .agg(
-            F.count(F.lit(1)).alias("seasoned_loans"),
-            F.count_if(F.col("default_age") <= F.col("horizon_months")).alias("defaulted_by_horizon"),
+            F.count_if(old_enough).alias("seasoned_loans"),
+            F.count_if(old_enough & defaulted).alias("defaulted_by_horizon"),
         )
         .withColumn("default_rate", rate_pct("defaulted_by_horizon", "seasoned_loans"))
         .orderBy("vintage_year", "horizon_months")

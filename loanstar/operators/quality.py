@@ -148,7 +148,8 @@ def orphan_payments(payments: DataFrame, originations: DataFrame) -> DataFrame:
 def loans_without_payments(originations: DataFrame, payments: DataFrame) -> DataFrame:
     """Originated (loan, vintage) pairs that never appear in servicing."""
     pairs = originations.groupBy(LOAN, "source_vintage_year").agg(F.max("original_upb").alias("original_upb"))
-    return pairs.join(payments.select(LOAN), LOAN, "left_anti")
+    # One row per loan: the right side of an anti join can't be split where a loan has many rows.
+    return pairs.join(payments.select(LOAN).distinct(), LOAN, "left_anti")
 
 
 def reconcile_row_counts(raw_originations: DataFrame, raw_servicing: DataFrame, manifest: DataFrame) -> DataFrame:

@@ -23,7 +23,9 @@ def point_table(spark: SparkSession, database: str, name: str, path: str, schema
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     qualified = f"{database}.{name}"
     if spark.catalog.tableExists(qualified):
-        if spark.table(qualified).schema == schema:
+        # A moved table would keep its partitions in the old folder, so a partitioned one is named anew.
+        partitioned = any(c.isPartition for c in spark.catalog.listColumns(qualified))
+        if not partitioned and spark.table(qualified).schema == schema:
             spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{path}'")
             spark.catalog.refreshTable(qualified)
             return

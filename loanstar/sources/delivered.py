@@ -13,13 +13,15 @@ file's lines into one task.
 
 from __future__ import annotations
 
-import hashlib
+import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanstar.sources.layouts import DELIMITER, FIELD_COUNT, KINDS, LOAN_ID_POSITION, text_schema
+from loanstar.sources.layouts import DELIMITER, FIELD_COUNT, KINDS, LOAN_ID_POSITION
+from loanstar.sources.tables import table_path
 
 LANDED_COLUMNS = ("file_name", "file_kind", "loan_sequence_number", "fields")
 
@@ -29,7 +31,7 @@ RUN_COLUMN = "landing_run"
 
 def strip_carriage_return(line: Column) -> Column:
     """The line without one trailing carriage return."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def file_kind(file_name: Column) -> Column:
@@ -47,33 +49,28 @@ def split_fields(line: Column) -> Column:
     return F.split(line, "\\" + DELIMITER, -1)
 
 
-def read_delivered_lines(spark: SparkSession, paths) -> DataFrame:
-    """Lines of delivered text files as (file_name, line), carriage returns stripped."""
+def read_delivered_lines(spark: SparkSession, paths, name_pattern: str = "*") -> DataFrame:
+    """Lines of delivered text files as (file_name, line), one trailing carriage return stripped."""
     paths = [paths] if isinstance(paths, str) else list(paths)
-    return spark.read.option("lineSep", "\n").text(paths).select(
+    return spark.read.option("lineSep", "\n").option("pathGlobFilter", name_pattern).text(paths).select(
         F.col("_metadata.file_name").alias("file_name"),
         strip_carriage_return(F.col("value")).alias("line"),
     )
 
 
 def read_delimited(spark: SparkSession, paths, kind: str) -> DataFrame:
-    """Read delivered files of one kind with its fixed 32-field all-text schema.
+    """Read delivered files of one kind with its fixed 32-field all-text layout.
 
     Pipe-separated, no header, no quote character, an empty field is NULL
-    and values keep their spaces. Plain and gzip files are read alike.
-    `paths` may name folders holding both kinds; only files whose names
-    start with the kind's prefix are read. Adds file_name.
+    and values keep their spaces and inner carriage returns. Blank lines are
+    skipped, and fields missing from a line are NULL. Plain and gzip files are
+    read alike. `paths` may name folders holding both kinds; only files whose
+    names start with the kind's prefix are read. Adds file_name.
     """
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    return (
-        spark.read.schema(text_schema(KINDS[kind]))
-        .option("sep", DELIMITER)
-        .option("header", "false")
-        .option("quote", "")
-        .option("nullValue", "")
-        .option("pathGlobFilter", f"{kind}_*")
-        .csv(paths)
-        .withColumn("file_name", F.col("_metadata.file_name"))
+    lines = read_delivered_lines(spark, paths, f"{kind}_*").where(F.col("line") != F.lit(""))
+    fields = F.transform(split_fields(F.col("line")), lambda v: F.when(v != F.lit(""), v))
+    return lines.select("file_name", fields.alias("fields")).select(
+        *[F.get("fields", F.lit(i)).alias(name) for i, name in enumerate(KINDS[kind])], "file_name"
     )
 
 
@@ -160,41 +157,71 @@ class Landing:
     outcomes: DataFrame
 
 
-def landing_run_id(files) -> str:
-    """A run id determined by the set of files landed, so a retried run gets the same id."""
-    digest = hashlib.sha256("\n".join(sorted(files)).encode("utf-8")).hexdigest()
-    return digest[:16]
+def outcomes_of(spark: SparkSession, target: str) -> DataFrame | None:
+    """The recorded outcome of every file landed under `target`; None before the first landing."""
+    try:
+        return spark.read.parquet(table_path(target, "landing_outcomes"))
+    except AnalysisException as exc:
+        if exc.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
+
+
+def _write_run(rows: DataFrame, table: str, run: int) -> DataFrame:
+    """Add a run's folder to a table once it is complete, and read it back.
+
+    Spark's readers pass over names with a leading underscore, so rows that are still being
+    written can't be seen. What a failed try of the same run left is replaced.
+    """
+    spark = rows.sparkSession
+    pending, final = f"{table}/_pending-{uuid.uuid4().hex}", f"{table}/{RUN_COLUMN}={run}"
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    files = path(final).getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.exists(path(final)):
+        rows.write.mode("overwrite").parquet(final)
+    else:
+        rows.write.parquet(pending)
+        if not files.rename(path(pending), path(final)):
+            raise OSError(f"could not rename {pending} to {final}")
+    return spark.read.schema(rows.schema).parquet(final)
 
 
 def land_files(spark: SparkSession, paths, target: str, manifest: DataFrame = None) -> Landing:
-    """Validate delivered files and append the accepted ones to the raw tables under `target`.
-
-    Appends to `<target>/orig_records` and `<target>/svcg_records` (the raw
-    layouts with file_name, file_vintage and loaded_at) and records each
-    file's verdict in `<target>/landing_outcomes`. A rejected file adds no
-    row to either table. Each run writes its own partition,
-    `landing_run=<id>`, where the id is fixed by the set of files landed: a
-    run retried after a failure overwrites what it wrote before instead of
-    appending it twice. Field counts are checked on the raw lines; the
-    accepted files are then read with their fixed 32-field schemas.
+    """Validate delivered files not landed before, and append the accepted ones to the raw tables.
+
+    Appends to `<target>/orig_records.parquet` and `<target>/svcg_records.parquet`
+    (the raw layouts with file_name, file_vintage and loaded_at), where the
+    staging jobs read, and records each file's outcome in
+    `<target>/landing_outcomes.parquet`. Files with a recorded outcome are
+    skipped, so a delivery folder can be landed again as it fills. A rejected
+    file adds no row to either raw table.
+
+    A run is numbered by the runs recorded before it and is recorded last. If it
+    fails, the next one has the same number and replaces what it left. Two runs
+    into one target must not overlap. Returns the rows and outcomes of this run.
     """
     lines = read_delivered_lines(spark, paths)
-    run = landing_run_id(lines.inputFiles())
+    recorded, run = outcomes_of(spark, target), 0
+    if recorded is not None:
+        lines = lines.join(recorded.select("file_name").distinct(), "file_name", "left_anti")
+        run = (recorded.agg(F.max(RUN_COLUMN)).first()[0] or 0) + 1
     verdicts = validate_lines(lines, manifest).persist()
-    accepted = verdicts.where(F.col("accepted")).select("file_name")
-    parts = []
-    for kind, fields in KINDS.items():
-        records = read_delimited(spark, paths, kind).join(accepted, "file_name", "left_semi")
-        as_raw_table(records, kind).write.mode("overwrite").parquet(f"{target}/{kind}_records/{RUN_COLUMN}={run}")
-        parts.append(
-            records.select(
-                "file_name",
-                F.lit(kind).alias("file_kind"),
-                F.col("loan_sequence_number"),
-                F.array(*[F.col(f) for f in fields]).alias("fields"),
+    try:
+        accepted = verdicts.where(F.col("accepted")).select("file_name")
+        parts = []
+        for kind, fields in KINDS.items():
+            records = read_delimited(spark, paths, kind).join(accepted, "file_name", "left_semi")
+            written = _write_run(as_raw_table(records, kind), table_path(target, f"{kind}_records"), run)
+            parts.append(
+                written.select(
+                    "file_name",
+                    F.lit(kind).alias("file_kind"),
+                    F.col("loan_sequence_number"),
+                    F.array(*[F.col(f) for f in fields]).alias("fields"),
+                )
             )
-        )
-    verdicts.withColumn("landed_at", F.current_timestamp()).write.mode("overwrite").parquet(
-        f"{target}/landing_outcomes/{RUN_COLUMN}={run}"
-    )
-    return Landing(rows=parts[0].unionByName(parts[1]), outcomes=verdicts)
+        stamped = verdicts.withColumn("landed_at", F.current_timestamp())
+        outcomes = _write_run(stamped, table_path(target, "landing_outcomes"), run)
+    finally:
+        verdicts.unpersist()
+    return Landing(rows=parts[0].unionByName(parts[1]), outcomes=outcomes.drop("landed_at"))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from loanstar.sources import delivered
 from loanstar.sources.layouts import KINDS
+from loanstar.sources.tables import table_path
 
 BATCH_COLUMN = "landing_batch"
 
@@ -40,10 +41,10 @@ def _land_batch(target: str):
             rows.write.mode("overwrite").parquet(f"{target}/landed/{BATCH_COLUMN}={batch_id}")
             for kind in KINDS:
                 delivered.as_raw_table(rows, kind).write.mode("overwrite").parquet(
-                    f"{target}/{kind}_records/{BATCH_COLUMN}={batch_id}"
+                    f"{table_path(target, kind + '_records')}/{BATCH_COLUMN}={batch_id}"
                 )
             verdicts.withColumn("landed_at", F.current_timestamp()).write.mode("overwrite").parquet(
-                f"{target}/landing_outcomes/{BATCH_COLUMN}={batch_id}"
+                f"{table_path(target, 'landing_outcomes')}/{BATCH_COLUMN}={batch_id}"
             )
             rows.unpersist()
         finally:

@@ -57,10 +57,10 @@ def test_verdicts_and_landed_rows(spark, delivery):
     quoted = [r for r in rows if r.file_kind == "orig" and r.loan_sequence_number == "A1"][0]
     assert quoted.fields[ORIGINATION_FIELDS.index("seller_name")] == '"Quoted Lender'
     assert quoted.fields[ORIGINATION_FIELDS.index("servicer_name")] is None
-    svcg = spark.read.parquet(f"{target}/svcg_records")
+    svcg = spark.read.parquet(f"{target}/svcg_records.parquet")
     assert svcg.count() == 2
     assert {r.monthly_reporting_period for r in svcg.collect()} == {"202104"}
-    orig = spark.read.parquet(f"{target}/orig_records")
+    orig = spark.read.parquet(f"{target}/orig_records.parquet")
     assert sorted(r.loan_sequence_number for r in orig.collect()) == ["A1", "A2"]
     assert {r.file_vintage for r in orig.collect()} == {2021}
 
@@ -69,8 +69,42 @@ def test_retried_landing_does_not_repeat_rows(spark, delivery):
     target = tempfile.mkdtemp(prefix="raw-")
     delivered.land_files(spark, delivery, target)
     delivered.land_files(spark, delivery, target)
-    assert spark.read.parquet(f"{target}/svcg_records").count() == 2
-    assert spark.read.parquet(f"{target}/orig_records").count() == 2
+    assert spark.read.parquet(f"{target}/svcg_records.parquet").count() == 2
+    assert spark.read.parquet(f"{target}/orig_records.parquet").count() == 2
+
+
+def test_later_files_are_added_once(spark, delivery):
+    """Made-up file: a carriage return inside a field, and two at a line's end."""
+    from loanstar.plans.build import stage_originations
+
+    target = tempfile.mkdtemp(prefix="raw-")
+    delivered.land_files(spark, delivery, target)
+    write(delivery, "orig_2021Q3_p000.txt", origination_line("C1", "in\rside") + "x\r\r\n" + origination_line("C2") + "\n")
+    second = delivered.land_files(spark, delivery, target)
+    assert [r.file_name for r in second.outcomes.collect()] == ["orig_2021Q3_p000.txt"]
+    fields = {r.loan_sequence_number: r.fields for r in second.rows.collect()}
+    assert sorted(fields) == ["C1", "C2"]
+    assert (fields["C1"][ORIGINATION_FIELDS.index("seller_name")], fields["C1"][-1]) == ("in\rside", "x\r")
+    assert delivered.land_files(spark.newSession(), delivery, target).rows.count() == 0
+    staged = stage_originations(spark, target)
+    assert sorted(r.loan_sequence_number for r in staged.collect()) == ["A1", "A2", "C1", "C2"]
+
+
+def test_a_failed_run_is_not_seen_and_not_repeated(spark, delivery, monkeypatch):
+    target, write_run, calls = tempfile.mkdtemp(prefix="raw-"), delivered._write_run, []
+
+    def fails_at_second(*args):
+        calls.append(args)
+        if len(calls) == 2:
+            raise RuntimeError("lost")
+        return write_run(*args)
+
+    monkeypatch.setattr(delivered, "_write_run", fails_at_second)
+    with pytest.raises(RuntimeError):
+        delivered.land_files(spark, delivery, target)
+    delivered.land_files(spark, delivery, target)
+    assert spark.read.parquet(f"{target}/orig_records.parquet").count() == 2
+    assert spark.read.parquet(f"{target}/svcg_records.parquet").count() == 2
 
 
 def test_stream_lands_each_file_once_across_restarts(spark, delivery):

@@ -37,6 +37,17 @@ def test_failed_rebuild_keeps_previous_table(spark):
     assert spark.table("keep_test.t").count() == 7
 
 
+def test_partitioned_table_follows_its_last_version(spark):
+    root = tempfile.mkdtemp(prefix="publish-")
+    rows = lambda n: spark.range(n).withColumn("part", F.col("id") % 3)
+    publish_table(spark, rows(5), "keep_test", "parts", root, partition_by=("part",))
+    publish_table(spark, rows(20).where("part > 0"), "keep_test", "parts", root, partition_by=("part",))
+    assert sorted(r.id for r in spark.table("keep_test.parts").collect()) == [i for i in range(20) if i % 3]
+    with pytest.raises(Exception):
+        publish_table(spark, rows(3).withColumn("id", F.raise_error(F.lit("failed")).cast("bigint")), "keep_test", "parts", root, partition_by=("part",))
+    assert spark.table("keep_test.parts").where("part = 1").count() == 7
+
+
 def test_export_partitions_by_vintage_in_key_order(spark, medium_dir):
     root = tempfile.mkdtemp(prefix="export-")
     got = rows_of_spark(build.export_payments_by_vintage(spark, medium_dir, root=root, database="export_test"))
