@@ -18,11 +18,11 @@ import datetime as dt
 import inspect
 import sys
 
-from loanstar.plans import build, explorer, landing, lifecycle, quality, reports, servicing
+from loanstar.plans import build, explorer, history, landing, lifecycle, quality, refresh, reports, servicing
 from loanstar.plans.star import Star
 from loanstar.session import build_session
 
-MODULES = (reports, explorer, build, quality, servicing, lifecycle, landing)
+MODULES = (reports, explorer, build, quality, servicing, lifecycle, history, landing, refresh)
 
 
 def jobs() -> dict:

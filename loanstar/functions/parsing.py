@@ -57,6 +57,22 @@ def year_month(c) -> Column:
     )
 
 
+def whole_number_sql(field: str) -> str:
+    """`whole_number` of a field as Spark SQL text, for stored views."""
+    return (
+        f"CAST(CASE WHEN trim({field}) RLIKE r'{NUMERAL_PATTERN}' "
+        f"THEN try_cast(trim({field}) AS {WHOLE_NUMBER}) END AS {WHOLE_NUMBER})"
+    )
+
+
+def year_month_sql(field: str) -> str:
+    """`year_month` of a field as Spark SQL text, for stored views."""
+    return (
+        f"CASE WHEN {field} RLIKE r'{YEAR_MONTH_PATTERN}' "
+        f"THEN make_date(CAST(substring({field}, 1, 4) AS INT), CAST(substring({field}, 5, 2) AS INT), 1) END"
+    )
+
+
 def is_malformed_month(c) -> Column:
     """True where a non-NULL raw value does not type as a year-month."""
     return _col(c).isNotNull() & ~_col(c).rlike(YEAR_MONTH_PATTERN)

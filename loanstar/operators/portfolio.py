@@ -15,7 +15,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanstar.functions import rules
@@ -123,6 +123,28 @@ def portfolio_summary(payments: DataFrame, originations: DataFrame, outcomes: Da
     )
 
 
+def vintage_volumes(payments: DataFrame, originations: DataFrame) -> DataFrame:
+    """Origination and payment rows, loans with payments and their default rate, for every vintage.
+
+    A payment row counts once in each vintage that its loan has a record of.
+    """
+    records = originations.groupBy(LOAN, F.col("source_vintage_year").alias("vintage_year")).agg(
+        F.count(F.lit(1)).alias("records")
+    )
+    return (
+        records.join(loan_outcomes(payments), LOAN, "left")
+        .groupBy("vintage_year")
+        .agg(
+            F.sum("records").alias("origination_rows"),
+            F.coalesce(F.sum("months_observed"), F.lit(0)).cast("bigint").alias("payment_rows"),
+            F.count("months_observed").alias("total_loans"),
+            F.count_if("ever_defaulted").alias("defaulted_loans"),
+        )
+        .withColumn("default_rate", rate_pct("defaulted_loans", "total_loans"))
+        .orderBy("vintage_year")
+    )
+
+
 def loan_months(payments: DataFrame) -> DataFrame:
     """Payments reduced to one row per (loan, month): rows and any default."""
     return payments.groupBy(LOAN, MONTH).agg(
@@ -145,25 +167,38 @@ def defaults_over_time(payments: DataFrame, months: DataFrame = None) -> DataFra
     )
 
 
-OVERVIEW_DIMENSIONS = ("credit_score_band", "vintage_year", "loan_purpose", "occupancy_status")
-
-
-def segment_members(stg_originations: DataFrame) -> DataFrame:
-    """Distinct (loan, dimension, segment) rows for the four overview segmentations.
-
-    Every segmentation is a function of one staged origination record, so
-    the loan-segment pairs of the borrower and loan-terms dimensions and of
-    the origination fact all come from a single scan: each record explodes
-    into one row per dimension, then duplicates are removed.
-    """
-    segments = {
+def _overview_segments() -> dict:
+    return {
         "credit_score_band": rules.credit_score_band("credit_score"),
         "vintage_year": F.col("source_vintage_year").cast("string"),
         "loan_purpose": rules.loan_purpose_description("loan_purpose"),
         "occupancy_status": rules.occupancy_status_description("occupancy_status"),
     }
+
+
+def _driver_segments() -> dict:
+    return {
+        "credit_score_band": rules.credit_score_band("credit_score"),
+        "dti_band": rules.dti_band("original_dti"),
+        "loan_purpose_description": rules.loan_purpose_description("loan_purpose"),
+        "occupancy_status_description": rules.occupancy_status_description("occupancy_status"),
+        "property_type_description": rules.property_type_description("property_type"),
+        "channel_description": rules.channel_description("channel"),
+        "property_state": F.col("property_state"),
+        "vintage_year": F.col("source_vintage_year").cast("string"),
+    }
+
+
+def segment_members(stg_originations: DataFrame, segments: dict) -> DataFrame:
+    """Distinct (loan, dimension, segment) rows for several segmentations at once.
+
+    `segments` maps each dimension to its expression over a staged origination
+    record, so the loan-segment pairs that the dimensions and the origination
+    fact would give all come from a single scan: each record explodes into one
+    row per dimension, then duplicates are removed.
+    """
     pairs = F.array(
-        *[F.struct(F.lit(name).alias("dimension"), segments[name].alias("segment")) for name in OVERVIEW_DIMENSIONS]
+        *[F.struct(F.lit(name).alias("dimension"), segment.alias("segment")) for name, segment in segments.items()]
     )
     return (
         stg_originations.select(LOAN, F.explode(pairs).alias("pair"))
@@ -172,10 +207,38 @@ def segment_members(stg_originations: DataFrame) -> DataFrame:
     )
 
 
+def default_drivers(payments: DataFrame, stg_originations: DataFrame) -> DataFrame:
+    """Origination attributes by how strongly they separate defaulted loans from others.
+
+    strength is Cramér's V of the attribute's groups against default: 0 without
+    any relation, 1 if the group decides. It is NULL if all loans or none
+    defaulted. A loan in two groups of an attribute counts in both.
+    """
+    groups = _rates(segment_members(stg_originations, _driver_segments()), loan_outcomes(payments), ["dimension", "segment"])
+    whole = Window.partitionBy("dimension")
+    n, d = F.col("total_loans").cast("double"), F.col("defaulted_loans").cast("double")
+    spread = n * F.pow(d / n - F.col("share"), F.lit(2.0))
+    variance = F.col("total_loans") * F.col("share") * (1 - F.col("share"))
+    return (
+        groups.withColumn("share", F.sum(d).over(whole) / F.sum(n).over(whole))
+        .withColumn("spread", spread)
+        .groupBy(F.col("dimension").alias("attribute"), "share")
+        .agg(
+            F.count(F.lit(1)).alias("groups"),
+            F.sum("total_loans").alias("total_loans"),
+            F.sum("defaulted_loans").alias("defaulted_loans"),
+            F.sum("spread").alias("spread"),
+        )
+        .withColumn("strength", F.when(variance > 0, F.sqrt(F.col("spread") / variance)))
+        .select("attribute", "groups", "total_loans", "defaulted_loans", "strength")
+        .orderBy(F.col("strength").desc_nulls_last(), "attribute")
+    )
+
+
 def overview_rates(payments: DataFrame, stg_originations: DataFrame, outcomes: DataFrame = None) -> DataFrame:
     """The four segment rate tables in one result, keyed by (dimension, segment)."""
     outcomes = loan_outcomes(payments) if outcomes is None else outcomes
-    return _rates(segment_members(stg_originations), outcomes, ["dimension", "segment"]).orderBy(
+    return _rates(segment_members(stg_originations, _overview_segments()), outcomes, ["dimension", "segment"]).orderBy(
         "dimension", F.col("default_rate").desc_nulls_last(), "segment"
     )
 

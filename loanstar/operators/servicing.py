@@ -269,6 +269,41 @@ def loss_amounts_by_vintage(latest_staged: DataFrame, originations: DataFrame) -
     )
 
 
+def loss_severity_by_vintage(tagged_performance: DataFrame, originations: DataFrame) -> DataFrame:
+    """Realised loss as a share of the balance removed, per vintage.
+
+    The raw amount is negative for a loss; realised_loss turns the sign, so that
+    gains reduce it. `tagged_performance`: staged servicing rows with their file
+    tags. Versions are picked like those of the merged payments, and only then
+    narrowed to loss exits, as a restatement may take an exit back.
+    """
+    amounts = ["actual_loss_calculation", "zero_balance_removal_upb"]
+    latest = latest_versions(tagged_performance.select(*PAYMENT_MEASURES, "loaded_at", "file_name", *amounts))
+    per_loan = (
+        latest.where(F.col("zero_balance_code").isin(*rules.LOSS_CODES))
+        .dropna(subset=amounts)
+        .groupBy(LOAN)
+        .agg(F.sum(amounts[0]).alias("result"), F.sum(amounts[1]).alias("removed"))
+    )
+    return (
+        per_loan.join(loan_vintages(originations), LOAN)
+        .groupBy("vintage_year")
+        .agg(
+            F.count(F.lit(1)).alias("loss_loans"),
+            (-F.sum("result")).cast("decimal(38,0)").alias("realised_loss"),
+            F.sum("removed").cast("decimal(38,0)").alias("removed_upb"),
+        )
+        .withColumn(
+            "loss_severity",
+            F.when(
+                F.col("removed_upb") != 0,
+                F.col("realised_loss").cast("double") / F.col("removed_upb").cast("double") * 100,
+            ),
+        )
+        .orderBy("vintage_year")
+    )
+
+
 def current_portfolio_snapshot(merged: DataFrame, as_of_month) -> DataFrame:
     """The active book at `as_of_month`: loans reporting that month with no exit code.
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanstar.functions.parsing import whole_number, year_month
+from loanstar.functions.parsing import whole_number, whole_number_sql, year_month, year_month_sql
 from loanstar.sources.layouts import (
     ORIGINATION_FIELDS,
     ORIGINATION_MONTHS,
@@ -91,3 +91,17 @@ def publish_staging_views(stg_originations: DataFrame, stg_performance: DataFram
     """Expose both staging results as session views (not stored tables)."""
     stg_originations.createOrReplaceTempView("stg_loan_originations")
     stg_performance.createOrReplaceTempView("stg_loan_performance")
+
+
+def staging_sql(kind: str, raw: str) -> str:
+    """Staging of one kind of records as Spark SQL text over the relation `raw`."""
+    typed = lambda field, numbers, months: (
+        whole_number_sql(field) if field in numbers else year_month_sql(field) if field in months else field
+    )
+    if kind == "orig":
+        columns = {"loan_sequence_number": "loan_sequence_number", "source_vintage_year": "CAST(file_vintage AS INT)"}
+        others = [f for f in ORIGINATION_FIELDS if f != "loan_sequence_number"]
+        columns |= {f: typed(f, ORIGINATION_NUMBERS, ORIGINATION_MONTHS) for f in others}
+    else:
+        columns = {f: typed(f, SERVICING_NUMBERS, SERVICING_MONTHS) for f in SERVICING_FIELDS}
+    return "SELECT " + ", ".join(f"{value} AS {name}" for name, value in columns.items()) + f" FROM {raw}"

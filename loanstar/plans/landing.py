@@ -26,6 +26,23 @@ def land_delivered_files(spark: SparkSession, paths, target: str, manifest: Data
     return landing.rows.select(*delivered.LANDED_COLUMNS)
 
 
+def landing_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """What each delivered file held, whether it was accepted, the rows it has in the raw tables, and since when."""
+    landed = [
+        tables.read_table(spark, folder, name).groupBy("file_name").agg(F.count(F.lit(1)).alias("landed_rows"))
+        for name in (tables.ORIGINATION_RECORDS, tables.SERVICING_RECORDS)
+    ]
+    return (
+        tables.read_table(spark, folder, tables.OUTCOMES)
+        .join(landed[0].unionByName(landed[1]), "file_name", "left")
+        .select(
+            "file_name", "lines", "blank_lines", "bad_lines", "accepted",
+            F.coalesce("landed_rows", F.lit(0).cast("bigint")).alias("landed_rows"),
+            "landed_at",
+        )
+    )
+
+
 # Plain-SQL statement (DuckDB dialect) of the inbound file check.
 VALIDATE_INBOUND_FILES_SQL = r"""
 WITH lines AS (

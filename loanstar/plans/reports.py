@@ -95,6 +95,12 @@ def default_rate_by_seller(spark: SparkSession, folder: str) -> DataFrame:
     return portfolio.ranked_by_rate(_rate(star, members, "seller_name"), "seller_name")
 
 
+def default_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Origination attributes ranked by how strongly they separate defaulted loans from others."""
+    star = Star.from_folder(spark, folder)
+    return portfolio.default_drivers(star.fct_loan_payments, star.stg_originations)
+
+
 def default_rate_by_ltv_band(spark: SparkSession, folder: str) -> DataFrame:
     """Default rate per original loan-to-value band, highest rate first.
 
@@ -291,3 +297,34 @@ SELECT m.dimension, m.segment, count(DISTINCT p.loan_sequence_number) AS total_l
 FROM fct_loan_payments p JOIN members m ON p.loan_sequence_number = m.loan_sequence_number
 GROUP BY 1, 2 ORDER BY 1, 5 DESC, 2
 """
+
+_DRIVERS = {
+    "credit_score_band": "dim_borrower",
+    "dti_band": "dim_borrower",
+    "loan_purpose_description": "dim_loan_terms",
+    "occupancy_status_description": "dim_loan_terms",
+    "property_type_description": "dim_loan_terms",
+    "channel_description": "dim_loan_terms",
+    "property_state": "dim_loan_terms",
+    "vintage_year": "(SELECT loan_sequence_number, source_vintage_year AS vintage_year FROM fct_loan_originations)",
+}
+
+DEFAULT_DRIVERS_SQL = (
+    STAR_SCHEMA_SQL
+    + ", outcomes AS (SELECT loan_sequence_number, bool_or(is_default_event) AS bad FROM fct_loan_payments GROUP BY 1), groups AS ("
+    + " UNION ALL ".join(
+        f"""SELECT '{name}' AS attribute, CAST({name} AS VARCHAR) AS segment,
+                   count(DISTINCT m.loan_sequence_number) AS n,
+                   count(DISTINCT CASE WHEN bad THEN m.loan_sequence_number END) AS d
+            FROM {members} m JOIN outcomes o ON m.loan_sequence_number = o.loan_sequence_number GROUP BY {name}"""
+        for name, members in _DRIVERS.items()
+    )
+    + """),
+totals AS (SELECT attribute, sum(n) AS loans, sum(d) AS bad, sum(d) / sum(n) AS p FROM groups GROUP BY 1)
+SELECT attribute, count(*) AS groups, CAST(any_value(loans) AS BIGINT) AS total_loans,
+       CAST(any_value(bad) AS BIGINT) AS defaulted_loans,
+       CASE WHEN any_value(p) > 0 AND any_value(p) < 1
+            THEN sqrt(sum(n * (d / n - p) ** 2) / any_value(loans * p * (1 - p))) END AS strength
+FROM groups JOIN totals USING (attribute) GROUP BY attribute ORDER BY strength DESC NULLS LAST, attribute
+"""
+)

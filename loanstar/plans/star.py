@@ -7,7 +7,7 @@ that needs three columns of the payment fact reads three columns.
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,6 +37,15 @@ class Star:
             tables.servicing_records(spark, folder, vintages),
         )
 
+    @classmethod
+    def from_folders(cls, spark: SparkSession, *folders: str) -> "Star":
+        """The landed tables of several folders taken together, such as an archive and newer deliveries."""
+        stars = [cls.from_folder(spark, folder) for folder in folders]
+        return cls(
+            reduce(DataFrame.unionByName, [star.raw_originations for star in stars]),
+            reduce(DataFrame.unionByName, [star.raw_servicing for star in stars]),
+        )
+
     @classmethod
     def from_marts(cls, spark: SparkSession, folder: str, database: str = "marts", merged: str = None) -> "Star":
         """Marts stored by a build run, with staging over the landed tables of `folder`.

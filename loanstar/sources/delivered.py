@@ -13,7 +13,6 @@ file's lines into one task.
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -21,13 +20,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanstar.sources.layouts import DELIMITER, FIELD_COUNT, KINDS, LOAN_ID_POSITION
-from loanstar.sources.tables import table_path
+from loanstar.sources.tables import OUTCOMES, RUN_COLUMN, append_run, table_path
 
 LANDED_COLUMNS = ("file_name", "file_kind", "loan_sequence_number", "fields")
 
-# Partition column naming the landing run that wrote a row.
-RUN_COLUMN = "landing_run"
-
 
 def strip_carriage_return(line: Column) -> Column:
     """The line without one trailing carriage return."""
@@ -128,14 +124,16 @@ def landed_rows(lines: DataFrame, verdicts: DataFrame) -> DataFrame:
     )
 
 
-def as_raw_table(landed: DataFrame, kind: str, loaded_at: Column = None) -> DataFrame:
+def as_raw_table(landed: DataFrame, kind: str, vintage: Column = None) -> DataFrame:
     """Rows of one kind in its raw table layout: 32 named text fields plus file tags.
 
+    The vintage is the one in the file name unless `vintage` gives it.
+
     Accepts landed rows (with file_kind and a `fields` array) or rows read
     with the kind's fixed schema (32 named columns).
     """
     names = KINDS[kind]
-    loaded_at = F.current_timestamp() if loaded_at is None else loaded_at
+    vintage = file_vintage(F.col("file_name")) if vintage is None else vintage
     if "fields" in landed.columns:
         landed = landed.where(F.col("file_kind") == F.lit(kind))
         values = [F.col("fields")[i].alias(name) for i, name in enumerate(names)]
@@ -144,8 +142,8 @@ def as_raw_table(landed: DataFrame, kind: str, loaded_at: Column = None) -> Data
     return landed.select(
         *values,
         F.col("file_name"),
-        file_vintage(F.col("file_name")).alias("file_vintage"),
-        loaded_at.alias("loaded_at"),
+        vintage.cast("int").alias("file_vintage"),
+        F.current_timestamp().alias("loaded_at"),
     )
 
 
@@ -160,32 +158,13 @@ class Landing:
 def outcomes_of(spark: SparkSession, target: str) -> DataFrame | None:
     """The recorded outcome of every file landed under `target`; None before the first landing."""
     try:
-        return spark.read.parquet(table_path(target, "landing_outcomes"))
+        return spark.read.parquet(table_path(target, OUTCOMES))
     except AnalysisException as exc:
         if exc.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
         return None
 
 
-def _write_run(rows: DataFrame, table: str, run: int) -> DataFrame:
-    """Add a run's folder to a table once it is complete, and read it back.
-
-    Spark's readers pass over names with a leading underscore, so rows that are still being
-    written can't be seen. What a failed try of the same run left is replaced.
-    """
-    spark = rows.sparkSession
-    pending, final = f"{table}/_pending-{uuid.uuid4().hex}", f"{table}/{RUN_COLUMN}={run}"
-    path = spark._jvm.org.apache.hadoop.fs.Path
-    files = path(final).getFileSystem(spark._jsc.hadoopConfiguration())
-    if files.exists(path(final)):
-        rows.write.mode("overwrite").parquet(final)
-    else:
-        rows.write.parquet(pending)
-        if not files.rename(path(pending), path(final)):
-            raise OSError(f"could not rename {pending} to {final}")
-    return spark.read.schema(rows.schema).parquet(final)
-
-
 def land_files(spark: SparkSession, paths, target: str, manifest: DataFrame = None) -> Landing:
     """Validate delivered files not landed before, and append the accepted ones to the raw tables.
 
@@ -198,7 +177,8 @@ def land_files(spark: SparkSession, paths, target: str, manifest: DataFrame = No
 
     A run is numbered by the runs recorded before it and is recorded last. If it
     fails, the next one has the same number and replaces what it left. Two runs
-    into one target must not overlap. Returns the rows and outcomes of this run.
+    into one target must not overlap. Vintages come from the manifest if there is one
+    (NULL for an unlisted file), else from the file names. Returns the rows and outcomes of this run.
     """
     lines = read_delivered_lines(spark, paths)
     recorded, run = outcomes_of(spark, target), 0
@@ -207,11 +187,14 @@ def land_files(spark: SparkSession, paths, target: str, manifest: DataFrame = No
         run = (recorded.agg(F.max(RUN_COLUMN)).first()[0] or 0) + 1
     verdicts = validate_lines(lines, manifest).persist()
     try:
-        accepted = verdicts.where(F.col("accepted")).select("file_name")
+        accepted, vintage = verdicts.where(F.col("accepted")).select("file_name"), None
+        if manifest is not None:
+            listed = manifest.select("file_name", F.col("vintage").alias("listed_vintage"))
+            accepted, vintage = accepted.join(listed, "file_name", "left"), F.col("listed_vintage")
         parts = []
         for kind, fields in KINDS.items():
-            records = read_delimited(spark, paths, kind).join(accepted, "file_name", "left_semi")
-            written = _write_run(as_raw_table(records, kind), table_path(target, f"{kind}_records"), run)
+            records = read_delimited(spark, paths, kind).join(accepted, "file_name")
+            written = append_run(as_raw_table(records, kind, vintage), table_path(target, f"{kind}_records"), run)
             parts.append(
                 written.select(
                     "file_name",
@@ -221,7 +204,7 @@ def land_files(spark: SparkSession, paths, target: str, manifest: DataFrame = No
                 )
             )
         stamped = verdicts.withColumn("landed_at", F.current_timestamp())
-        outcomes = _write_run(stamped, table_path(target, "landing_outcomes"), run)
+        outcomes = append_run(stamped, table_path(target, OUTCOMES), run)
     finally:
         verdicts.unpersist()
     return Landing(rows=parts[0].unionByName(parts[1]), outcomes=outcomes.drop("landed_at"))

@@ -7,6 +7,9 @@ into the scan; nothing is read until an action runs.
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +17,10 @@ ORIGINATION_RECORDS = "orig_records"
 SERVICING_RECORDS = "svcg_records"
 INBOUND_LINES = "inbound_lines"
 FILE_MANIFEST = "file_manifest"
+OUTCOMES = "landing_outcomes"
+
+# Partition column naming the run that added a row.
+RUN_COLUMN = "landing_run"
 
 
 def table_path(folder: str, name: str) -> str:
@@ -21,7 +28,36 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(folder, name))
+    """A landed table, without the rows of a landing run that isn't recorded as finished."""
+    table = spark.read.parquet(table_path(folder, name))
+    if RUN_COLUMN not in table.columns:
+        return table
+    try:
+        last = spark.read.parquet(table_path(folder, OUTCOMES)).agg(F.max(RUN_COLUMN)).first()[0]
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        last = None
+    return table.where(F.col(RUN_COLUMN) <= F.lit(-1 if last is None else last)).drop(RUN_COLUMN)
+
+
+def append_run(rows: DataFrame, table: str, run: int) -> DataFrame:
+    """Add a run's folder to a table once it is complete, and read it back.
+
+    Spark's readers pass over names with a leading underscore, so rows that are still being
+    written can't be seen. What a failed try of the same run left is replaced.
+    """
+    spark = rows.sparkSession
+    pending, final = f"{table}/_pending-{uuid.uuid4().hex}", f"{table}/{RUN_COLUMN}={run}"
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    files = path(final).getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.exists(path(final)):
+        rows.write.mode("overwrite").parquet(final)
+    else:
+        rows.write.parquet(pending)
+        if not files.rename(path(pending), path(final)):
+            raise OSError(f"could not rename {pending} to {final}")
+    return spark.read.schema(rows.schema).parquet(final)
 
 
 def origination_records(spark: SparkSession, folder: str, vintages=None) -> DataFrame:

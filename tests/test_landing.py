@@ -91,7 +91,7 @@ def test_later_files_are_added_once(spark, delivery):
 
 
 def test_a_failed_run_is_not_seen_and_not_repeated(spark, delivery, monkeypatch):
-    target, write_run, calls = tempfile.mkdtemp(prefix="raw-"), delivered._write_run, []
+    target, write_run, calls = tempfile.mkdtemp(prefix="raw-"), delivered.append_run, []
 
     def fails_at_second(*args):
         calls.append(args)
@@ -99,7 +99,7 @@ def test_a_failed_run_is_not_seen_and_not_repeated(spark, delivery, monkeypatch)
             raise RuntimeError("lost")
         return write_run(*args)
 
-    monkeypatch.setattr(delivered, "_write_run", fails_at_second)
+    monkeypatch.setattr(delivered, "append_run", fails_at_second)
     with pytest.raises(RuntimeError):
         delivered.land_files(spark, delivery, target)
     delivered.land_files(spark, delivery, target)
