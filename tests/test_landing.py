@@ -5,9 +5,15 @@ import tempfile
 
 import pytest
 
+from loanstar.plans.landing import landing_outcomes
+from loanstar.plans.refresh import refresh_warehouse, store_staging_views, vintage_volumes
+from loanstar.plans.star import Star
 from loanstar.sources import delivered
 from loanstar.sources.layouts import ORIGINATION_FIELDS, SERVICING_FIELDS
+from loanstar.sources.tables import origination_records
 from loanstar.streaming.landing import landed_rows_of, run_landing_stream
+from tests.conftest import assert_same_rows, rows_of_spark
+from tests.golden import write_golden
 
 
 def line(fields):
@@ -102,11 +108,43 @@ def test_a_failed_run_is_not_seen_and_not_repeated(spark, delivery, monkeypatch)
     monkeypatch.setattr(delivered, "append_run", fails_at_second)
     with pytest.raises(RuntimeError):
         delivered.land_files(spark, delivery, target)
+    assert origination_records(spark, target).count() == 0
     delivered.land_files(spark, delivery, target)
+    assert origination_records(spark, target).count() == 2
     assert spark.read.parquet(f"{target}/orig_records.parquet").count() == 2
     assert spark.read.parquet(f"{target}/svcg_records.parquet").count() == 2
 
 
+def test_refresh_adds_files_and_stores_marts_and_views(spark, delivery):
+    """The raw tables so far are the invented portfolio; one file isn't in the made-up manifest."""
+    folder = write_golden(spark, tempfile.mkdtemp(prefix="golden-"))
+    manifest = [("orig_2021Q1_p000.txt", 2031, 2), ("svcg_2021_202104_p000.txt", 2021, 3)]
+    spark.createDataFrame(manifest, "file_name string, vintage int, expected_rows bigint").write.parquet(f"{folder}/file_manifest.parquet")
+    landed = tempfile.mkdtemp(prefix="raw-")
+    for _ in range(2):
+        refresh_warehouse(spark, folder, delivery, landed, database="refreshed")
+    later = spark.newSession()
+    volumes = {r.vintage_year: tuple(r)[1:5] for r in vintage_volumes(later, "refreshed").collect()}
+    assert volumes == {2018: (3, 8, 3, 1), 2019: (3, 4, 3, 3), 2020: (4, 4, 3, 0), 2031: (2, 2, 2, 0)}
+    star = Star.from_folders(spark, folder, landed)
+    for view, staged in (("stg_loan_originations", star.stg_originations), ("stg_loan_performance", star.stg_performance)):
+        assert_same_rows(rows_of_spark(later.table(f"refreshed.{view}")), rows_of_spark(staged))
+    outcomes = {r.file_name: (r.accepted, r.landed_rows) for r in landing_outcomes(spark, landed).collect()}
+    assert outcomes == {
+        "orig_2021Q1_p000.txt": (True, 2), "orig_2021Q2_p000.txt": (False, 0), "svcg_2021_202104_p000.txt": (True, 2),
+    }
+
+
+def test_staging_views_type_odd_values_like_the_jobs(spark, odd_dir):
+    spark.sql("CREATE DATABASE IF NOT EXISTS odd_views")
+    store_staging_views(spark, [odd_dir], "odd_views")
+    star = Star.from_folder(spark, odd_dir)
+    for view, staged in (("stg_loan_originations", star.stg_originations), ("stg_loan_performance", star.stg_performance)):
+        stored = spark.table(f"odd_views.{view}")
+        assert stored.schema.simpleString() == staged.schema.simpleString()
+        assert stored.exceptAll(staged).isEmpty() and staged.exceptAll(stored).isEmpty()
+
+
 def test_stream_lands_each_file_once_across_restarts(spark, delivery):
     watched = tempfile.mkdtemp(prefix="watched-")
     target, checkpoint = tempfile.mkdtemp(prefix="raw-"), tempfile.mkdtemp(prefix="ckpt-")
