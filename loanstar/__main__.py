@@ -54,6 +54,13 @@ def _value(text: str):
     return text
 
 
+def parameters(job, items) -> dict:
+    """Values of name=value items; a parameter that the job declares as text stays as it is written."""
+    declared = inspect.signature(job).parameters
+    pairs = [item.split("=", 1) for item in items]
+    return {name: text if name in declared and declared[name].annotation == "str" else _value(text) for name, text in pairs}
+
+
 def main(argv=None) -> int:
     parser = argparse.ArgumentParser(prog="python -m loanstar", description=__doc__.split("\n")[0])
     parser.add_argument("job", help="job name, or 'list'")
@@ -82,7 +89,7 @@ def main(argv=None) -> int:
         shuffle_partitions=None,
         **{key.replace(".", "__"): value for key, value in conf.items()},
     )
-    params = {key: _value(value) for key, value in (item.split("=", 1) for item in args.param)}
+    params = parameters(available[args.job], args.param)
     source = Star.from_marts(spark, args.landed, args.marts, merged=args.merged) if args.marts else args.landed
     result = available[args.job](spark, source, **params)
     if args.out:

@@ -6,12 +6,14 @@ import datetime as dt
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loanstar.functions.parsing import year_month
 from loanstar.operators import forecast, servicing
 from loanstar.plans.star import Star
 from loanstar.plans.star_sql import MERGED_PAYMENTS_CTE, STAGED_TIE_ORDER, STAR_SCHEMA_SQL, month_sql
 from loanstar.session import shared_dir
+from loanstar.sources.tables import append_run, next_run, read_if_stored
 from loanstar.streaming import servicing as streams
 
 
@@ -19,17 +21,34 @@ def merge_servicing_corrections(spark: SparkSession, folder, target: str = None)
     """Current payments table: the most recently loaded version of each loan-month.
 
     The table is maintained as a stored table at `target` (default: a folder
-    below the shared working folder named for the landing folder): each run
-    upserts the servicing records into it, month partition by month
-    partition, so running again on the same input changes nothing and new
-    deliveries only rewrite the months they touch.
+    below the shared working folder named for the landing folder). Each run
+    upserts only the loads (file and load time) not merged before and rewrites
+    only their months. They are listed in `<target>-loads` once merged; a run
+    that fails before that is simply merged again, which changes nothing.
     """
     star = Star.from_folder(spark, folder)
     target = target or f"{shared_dir(spark)}/merged-payments-{folder_key(folder)}"
-    streams.merge_batch(spark, star.tagged_payments, target)
+    rows, loads = star.tagged_payments, star.raw_servicing.select("file_name", "loaded_at").distinct()
+    merged = read_if_stored(spark, f"{target}-loads") if read_if_stored(spark, target) is not None else None
+    if merged is None:
+        streams.merge_batch(spark, rows, target)
+        append_run(loads, f"{target}-loads", 0)
+        return streams.merged_table(spark, target)
+    loads = _of_loads(loads, merged, "left_anti").persist()
+    if not loads.isEmpty():
+        streams.merge_batch(spark, _of_loads(rows, loads, "left_semi"), target)
+        append_run(loads, f"{target}-loads", next_run(merged))
+    loads.unpersist()
     return streams.merged_table(spark, target)
 
 
+def _of_loads(rows: DataFrame, loads: DataFrame, how: str) -> DataFrame:
+    """Rows that are (left_semi) or aren't (left_anti) from one of the loads."""
+    listed = loads.select(F.col("file_name").alias("listed_file"), F.col("loaded_at").alias("listed_at"))
+    same = rows["file_name"].eqNullSafe(listed["listed_file"]) & rows["loaded_at"].eqNullSafe(listed["listed_at"])
+    return rows.join(listed, same, how)
+
+
 def folder_key(folder) -> str:
     """A short stable name for a landing folder."""
     return hashlib.sha256(str(folder).encode("utf-8")).hexdigest()[:16]
@@ -107,7 +126,6 @@ def modified_loans_by_vintage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 
-
 def delinquency_state_forecast(spark: SparkSession, folder: str, steps: int = 12) -> DataFrame:
     """Delinquency mix projected `steps` months ahead from observed roll rates."""
     return forecast.delinquency_state_forecast(Star.from_folder(spark, folder).merged_payments, steps)

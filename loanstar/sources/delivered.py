@@ -15,12 +15,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanstar.sources.layouts import DELIMITER, FIELD_COUNT, KINDS, LOAN_ID_POSITION
-from loanstar.sources.tables import OUTCOMES, RUN_COLUMN, append_run, table_path
+from loanstar.sources.tables import OUTCOMES, append_run, next_run, read_if_stored, table_path
 
 LANDED_COLUMNS = ("file_name", "file_kind", "loan_sequence_number", "fields")
 
@@ -157,12 +156,7 @@ class Landing:
 
 def outcomes_of(spark: SparkSession, target: str) -> DataFrame | None:
     """The recorded outcome of every file landed under `target`; None before the first landing."""
-    try:
-        return spark.read.parquet(table_path(target, OUTCOMES))
-    except AnalysisException as exc:
-        if exc.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise
-        return None
+    return read_if_stored(spark, table_path(target, OUTCOMES))
 
 
 def land_files(spark: SparkSession, paths, target: str, manifest: DataFrame = None) -> Landing:
@@ -181,10 +175,10 @@ def land_files(spark: SparkSession, paths, target: str, manifest: DataFrame = No
     (NULL for an unlisted file), else from the file names. Returns the rows and outcomes of this run.
     """
     lines = read_delivered_lines(spark, paths)
-    recorded, run = outcomes_of(spark, target), 0
+    recorded = outcomes_of(spark, target)
+    run = next_run(recorded)
     if recorded is not None:
         lines = lines.join(recorded.select("file_name").distinct(), "file_name", "left_anti")
-        run = (recorded.agg(F.max(RUN_COLUMN)).first()[0] or 0) + 1
     verdicts = validate_lines(lines, manifest).persist()
     try:
         accepted, vintage = verdicts.where(F.col("accepted")).select("file_name"), None

@@ -27,20 +27,32 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def read_if_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at `path`; None if nothing has been stored there yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A landed table, without the rows of a landing run that isn't recorded as finished."""
     table = spark.read.parquet(table_path(folder, name))
     if RUN_COLUMN not in table.columns:
         return table
-    try:
-        last = spark.read.parquet(table_path(folder, OUTCOMES)).agg(F.max(RUN_COLUMN)).first()[0]
-    except AnalysisException as exc:
-        if exc.getCondition() != "PATH_NOT_FOUND":
-            raise
-        last = None
+    outcomes = read_if_stored(spark, table_path(folder, OUTCOMES))
+    last = None if outcomes is None else outcomes.agg(F.max(RUN_COLUMN)).first()[0]
     return table.where(F.col(RUN_COLUMN) <= F.lit(-1 if last is None else last)).drop(RUN_COLUMN)
 
 
+def next_run(stored: DataFrame | None) -> int:
+    """Number of the run after those that a table has."""
+    last = None if stored is None else stored.agg(F.max(RUN_COLUMN)).first()[0]
+    return 0 if last is None else last + 1
+
+
 def append_run(rows: DataFrame, table: str, run: int) -> DataFrame:
     """Add a run's folder to a table once it is complete, and read it back.
 

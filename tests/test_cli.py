@@ -24,3 +24,10 @@ def test_parameter_values_are_typed():
     assert _value("2018,2019") == [2018, 2019]
     assert _value("CA") == "CA"
     assert str(_value("2024-12-01")) == "2024-12-01"
+
+
+def test_text_parameters_stay_text():
+    from loanstar.__main__ import jobs, parameters
+
+    assert parameters(jobs()["loan_history"], ["loan_id=0012"]) == {"loan_id": "0012"}
+    assert parameters(jobs()["stage_originations"], ["vintages=2018,2019"]) == {"vintages": [2018, 2019]}

@@ -8,8 +8,11 @@ import pytest
 from loanstar.operators import movements, portfolio, servicing
 from loanstar.operators.marts import payment_flags
 from loanstar.plans.history import borrower_history
-from loanstar.sources.layouts import ORIGINATION_FIELDS
-from tests.golden import _schema
+from loanstar.plans.servicing import merge_servicing_corrections
+from loanstar.plans.star import Star
+from loanstar.sources.layouts import ORIGINATION_FIELDS, SERVICING_FIELDS
+from tests.conftest import assert_same_rows, rows_of_spark
+from tests.golden import _schema, write_golden
 
 MEASURES = (
     "loan_sequence_number string, monthly_reporting_period date, current_actual_upb bigint, "
@@ -115,3 +118,25 @@ def test_borrower_history_is_the_same_in_any_order_of_loading(spark):
         assert [(r.valid_from.day, r.credit_score, r.valid_to and r.valid_to.day, r.is_current) for r in found] == [
             (1, 700, 2, False), (2, 600, 3, False), (3, 700, 4, False), (4, None, None, True),
         ]
+
+
+def test_merge_rewrites_only_the_months_of_new_loads(spark):
+    path, target = tempfile.mkdtemp(prefix="landed-"), tempfile.mkdtemp(prefix="merged-") + "/payments"
+    write_golden(spark, path)
+    merge_servicing_corrections(spark, path, target)
+    files = lambda: {(f.split("/")[-2], f) for f in spark.read.parquet(target).inputFiles()}
+    before = files()
+    merge_servicing_corrections(spark, path, target)
+    assert files() == before
+    # A made-up load that is older than the stored rows, and so changes none of them, but adds a loan.
+    loan, month, status = (SERVICING_FIELDS.index(f) for f in ("loan_sequence_number", "monthly_reporting_period", "current_loan_delinquency_status"))
+    rows = []
+    for name in ("L01", "L77"):
+        row = [None] * len(SERVICING_FIELDS)
+        row[loan], row[month], row[status] = name, "202101", "9"
+        rows.append((*row, "svcg_late", 2021, dt.datetime(2021, 1, 1)))
+    spark.createDataFrame(rows, _schema(SERVICING_FIELDS)).write.mode("append").parquet(f"{path}/svcg_records.parquet")
+    again = merge_servicing_corrections(spark, path, target)
+    assert {part for part, _ in files() ^ before} == {"monthly_reporting_period=2021-01-01"}
+    assert_same_rows(rows_of_spark(again), rows_of_spark(Star.from_folder(spark, path).merged_payments))
+    assert {r[0]: r[1] for r in again.where("monthly_reporting_period = '2021-01-01'").select("loan_sequence_number", "delinquency_months").collect()}["L77"] == 9
