@@ -9,7 +9,7 @@ from tests.conftest import assert_same_rows, rows_of_spark
 def test_matches_plain_left_join_with_a_hot_key(spark):
     # Invented rows: key H holds most rows, including identical copies; key Z has no lookup row.
     rows = spark.createDataFrame(
-        [("H", i % 3) for i in range(400)] + [("A", 1), ("B", 2), ("B", 2), ("Z", 5), (None, 9)],
+        [("H", i % 3) for i in range(400)] + [("A", 1), ("B", 2), ("B", 2), ("Z", 5)] + [(None, 9)] * 200,
         "k string, v int",
     )
     lookup = spark.createDataFrame([("H", "h"), ("A", "a"), ("B", "b")], "k string, tag string")
