@@ -66,38 +66,37 @@ def unique_failures(df: DataFrame, column: str) -> DataFrame:
     )
 
 
+def _table_tests(df: DataFrame, table: str) -> DataFrame:
+    """The declared tests of one table, from a single read of it. At most one column is tested for uniqueness."""
+    tests = [(c, kind) for t, c, kind in DECLARED_TESTS if t == table]
+    unique = [c for c, kind in tests if kind == "unique"]
+    required = [c for c, kind in tests if kind == "not_null"]
+    nulls = [F.count_if(F.col(c).isNull()).alias(f"nulls_{i}") for i, c in enumerate(required)]
+    per_value = df.groupBy(*unique).agg(F.count(F.lit(1)).alias("row_count"), *nulls)
+
+    def failures(column: str, kind: str):
+        if kind == "unique":
+            return F.count_if(F.col(column).isNotNull() & (F.col("row_count") > 1))
+        return F.coalesce(F.sum(f"nulls_{required.index(column)}"), F.lit(0)).cast("bigint")
+
+    results = [
+        F.struct(
+            F.lit(table).alias("table_name"), F.lit(c).alias("column_name"), F.lit(kind).alias("test"), failures(c, kind).alias("failures")
+        )
+        for c, kind in tests
+    ]
+    return per_value.agg(F.array(*results).alias("results")).select(F.inline("results"))
+
+
 def data_quality_tests(marts: dict) -> DataFrame:
     """Run the declared unique and not-null tests; one row per test.
 
     failures: for unique, distinct non-NULL values occurring more than once;
     for not_null, rows where the column is NULL. A failing test never stops
-    the others. Not-null tests of one table share one scan.
+    the others. Each table is read once for all its tests.
     """
-    parts = []
-    for table in dict.fromkeys(t for t, _, _ in DECLARED_TESTS):
-        df = marts[table]
-        not_null = [c for t, c, kind in DECLARED_TESTS if t == table and kind == "not_null"]
-        counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in not_null])
-        for c in not_null:
-            parts.append(
-                counts.select(
-                    F.lit(table).alias("table_name"),
-                    F.lit(c).alias("column_name"),
-                    F.lit("not_null").alias("test"),
-                    F.col(c).cast("bigint").alias("failures"),
-                )
-            )
-        for t, c, kind in DECLARED_TESTS:
-            if t == table and kind == "unique":
-                parts.append(
-                    unique_failures(df, c).agg(
-                        F.lit(table).alias("table_name"),
-                        F.lit(c).alias("column_name"),
-                        F.lit("unique").alias("test"),
-                        F.count(F.lit(1)).cast("bigint").alias("failures"),
-                    )
-                )
-    return _union(parts).withColumn("passed", F.col("failures") == 0)
+    tables = dict.fromkeys(t for t, _, _ in DECLARED_TESTS)
+    return _union(_table_tests(marts[t], t) for t in tables).withColumn("passed", F.col("failures") == 0)
 
 
 def duplicate_loan_ids(marts: dict) -> DataFrame:

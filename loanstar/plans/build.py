@@ -65,7 +65,8 @@ def build_marts(
     writes running as concurrent jobs, and the catalog tables
     `database.<mart>` are repointed only after all writes succeed, so a
     failed rebuild leaves the previous tables readable. The payment fact is
-    written sorted by loan and month, so single-loan lookups skip row groups.
+    range-partitioned and sorted by loan and month, so a single-loan lookup
+    opens few files, and a very large loan is still spread by month.
     The declared quality tests then run on the stored tables and are stored
     as `database.data_quality_results`. Returns (table_name, row_count) of
     the stored marts.
@@ -74,9 +75,8 @@ def build_marts(
     star = Star.from_folder(spark, folder, vintages)
     star.publish_staging_views()
     marts = star.marts()
-    marts["fct_loan_payments"] = marts["fct_loan_payments"].sortWithinPartitions(
-        "loan_sequence_number", "monthly_reporting_period"
-    )
+    by_loan = ("loan_sequence_number", "monthly_reporting_period")
+    marts["fct_loan_payments"] = marts["fct_loan_payments"].repartitionByRange(*by_loan).sortWithinPartitions(*by_loan)
     publish_tables(spark, {name: marts[name] for name in MART_NAMES}, database, root)
     stored = {name: spark.table(f"{database}.{name}") for name in MART_NAMES}
     publish_table(spark, quality.data_quality_tests(stored), database, "data_quality_results", root)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanstar.plans.star import Star
 from loanstar.sources import delivered, tables
 
 
@@ -14,10 +15,11 @@ def validate_inbound_files(spark: SparkSession, folder: str) -> DataFrame:
     Reads the lines of the inbound table and the provider's manifest; a file
     is accepted when every non-blank line has exactly 32 fields.
     """
-    lines = tables.inbound_lines(spark, folder).select(
+    star = Star.from_folder(spark, folder)
+    lines = star.inbound_lines.select(
         "file_name", delivered.strip_carriage_return(F.col("line_text")).alias("line")
     )
-    return delivered.validate_lines(lines, tables.file_manifest(spark, folder)).orderBy("file_name")
+    return delivered.validate_lines(lines, star.file_manifest).orderBy("file_name")
 
 
 def land_delivered_files(spark: SparkSession, paths, target: str, manifest: DataFrame = None) -> DataFrame:

@@ -10,7 +10,6 @@ from loanstar.plans import build
 from loanstar.plans.star import Star
 from loanstar.plans.star_sql import STAR_SCHEMA_SQL, month_sql, num_sql
 from loanstar.session import new_work_dir
-from loanstar.sources import tables
 from loanstar.sources.layouts import (
     ORIGINATION_FIELDS,
     ORIGINATION_MONTHS,
@@ -68,9 +67,7 @@ def loans_without_payments(spark: SparkSession, folder: str) -> DataFrame:
 def reconcile_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows landed per file against the provider's stated counts."""
     star = Star.from_folder(spark, folder)
-    return quality.reconcile_row_counts(
-        star.raw_originations, star.raw_servicing, tables.file_manifest(spark, folder)
-    )
+    return quality.reconcile_row_counts(star.raw_originations, star.raw_servicing, star.file_manifest)
 
 
 def quarantine_malformed_values(spark: SparkSession, folder: str, target: str = None) -> DataFrame:

@@ -18,9 +18,10 @@ from loanstar.sources import tables
 class Star:
     """Staging views and marts over one pair of raw origination/servicing tables."""
 
-    def __init__(self, raw_originations: DataFrame, raw_servicing: DataFrame):
+    def __init__(self, raw_originations: DataFrame, raw_servicing: DataFrame, folders: tuple[str, ...] = ()):
         self.raw_originations = raw_originations
         self.raw_servicing = raw_servicing
+        self.folders = folders
         self.spark = raw_originations.sparkSession
 
     @classmethod
@@ -35,6 +36,7 @@ class Star:
         return cls(
             tables.origination_records(spark, folder, vintages),
             tables.servicing_records(spark, folder, vintages),
+            (folder,),
         )
 
     @classmethod
@@ -44,6 +46,7 @@ class Star:
         return cls(
             reduce(DataFrame.unionByName, [star.raw_originations for star in stars]),
             reduce(DataFrame.unionByName, [star.raw_servicing for star in stars]),
+            tuple(folder for star in stars for folder in star.folders),
         )
 
     @classmethod
@@ -64,6 +67,22 @@ class Star:
             star.__dict__["merged_payments"] = spark.read.parquet(merged).select(*servicing.MERGED_COLUMNS)
         return star
 
+    def _from_each_folder(self, read) -> DataFrame:
+        if not self.folders:
+            raise ValueError("this job reads a landing folder, and the given tables came from none")
+        return reduce(DataFrame.unionByName, [read(self.spark, folder) for folder in self.folders])
+
+    @cached_property
+    def file_manifest(self) -> DataFrame:
+        """The provider's list of delivered files; a file that several folders list alike counts once."""
+        listed = self._from_each_folder(tables.file_manifest)
+        return listed.distinct() if len(self.folders) > 1 else listed
+
+    @cached_property
+    def inbound_lines(self) -> DataFrame:
+        """Raw lines of delivered files that are not landed yet."""
+        return self._from_each_folder(tables.inbound_lines)
+
     @cached_property
     def stg_originations(self) -> DataFrame:
         return staging.stage_originations(self.raw_originations)

@@ -26,6 +26,32 @@ def test_build_marts_counts_and_rerun(spark, odd_dir):
     assert spark.table("stg_loan_performance").count() == dict(first)["fct_loan_payments"]
 
 
+def test_files_of_the_payment_fact_cover_separate_loans(spark, medium_dir):
+    root = tempfile.mkdtemp(prefix="marts-")
+    # So few rows would otherwise be joined into one file.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        build.build_marts(spark, medium_dir, root=root, database="marts_ranges")
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    stored = spark.table("marts_ranges.fct_loan_payments")
+    key = F.struct(F.coalesce("loan_sequence_number", F.lit("")).alias("loan"), F.coalesce("monthly_reporting_period", F.lit(dt.date(1900, 1, 1))).alias("month"))
+    ranges = stored.groupBy(F.input_file_name().alias("file")).agg(F.min(key).alias("low"), F.max(key).alias("high")).orderBy("low").collect()
+    assert len(ranges) > 1
+    assert all(a.high < b.low for a, b in zip(ranges, ranges[1:]))
+
+
+def test_jobs_on_delivered_files_take_prepared_tables(spark, odd_dir):
+    from loanstar.plans import landing
+    from loanstar.plans.star import Star
+
+    star = Star.from_folder(spark, odd_dir)
+    for job in (quality.reconcile_row_counts, landing.validate_inbound_files):
+        assert_same_rows(rows_of_spark(job(spark, star)), rows_of_spark(job(spark, odd_dir)))
+    with pytest.raises(ValueError):
+        quality.reconcile_row_counts(spark, Star(star.raw_originations, star.raw_servicing))
+
+
 def test_failed_rebuild_keeps_previous_table(spark):
     root = tempfile.mkdtemp(prefix="publish-")
     publish_table(spark, spark.range(5), "keep_test", "t", root)
