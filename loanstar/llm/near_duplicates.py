@@ -112,16 +112,12 @@ def true_links(ids: np.ndarray, sets: list[np.ndarray], side: np.ndarray, percen
     return found
 
 
-def near_duplicates(
+def _grouped_classes(
     docs: DataFrame, percent: int = 75, shingle: int = 5, block_docs: int = 400, block_shingles: int = 2_000_000
-) -> DataFrame:
-    """Group near duplicates: doc_id, n_shingles, component_id, kept; one row per id.
+) -> tuple[DataFrame, DataFrame]:
+    """A profile for each document, and the classes of equal shingle sets with the group of each.
 
-    Two documents are linked if their sets of distinct word shingles have a
-    Jaccard similarity of at least `percent` / 100; component_id is the smallest
-    id that links reach, and only the document with that id is kept. A text
-    without words is linked with nothing and kept. Rows with a null id are left
-    out. Of rows that repeat an id, the greatest text counts.
+    A class has the smallest id in it as doc_id, and the smallest id of its group as component_id.
     """
     spark = docs.sparkSession
     send_short_batches(spark)
@@ -167,10 +163,26 @@ def near_duplicates(
     )
     groups = connected_components(links)
 
-    firsts = classes.join(groups, classes["doc_id"] == groups["node"], "left").select(
-        "n", "p1", "p2", F.coalesce("component", "doc_id").alias("component_id")
+    grouped = classes.join(groups, classes["doc_id"] == groups["node"], "left").select(
+        "doc_id", "n", "p1", "p2", F.coalesce("component", "doc_id").alias("component_id")
     )
-    grouped = filled.join(firsts, ["n", "p1", "p2"]).select("doc_id", F.col("n").alias("n_shingles"), "component_id")
+    return profiles, grouped
+
+
+def near_duplicates(docs: DataFrame, **options) -> DataFrame:
+    """Group near duplicates: doc_id, n_shingles, component_id, kept; one row per id.
+
+    Two documents are linked if their sets of distinct word shingles have a
+    Jaccard similarity of at least `percent` / 100; component_id is the smallest
+    id that links reach, and only the document with that id is kept. A text
+    without words is linked with nothing and kept. Rows with a null id are left
+    out. Of rows that repeat an id, the greatest text counts. Options are
+    `percent` (75), `shingle` (5 words), and the size of the blocks that are
+    compared in one task, `block_docs` and `block_shingles`.
+    """
+    profiles, classes = _grouped_classes(docs, **options)
+    members = profiles.where("n > 0").join(classes.drop("doc_id"), ["n", "p1", "p2"])
+    grouped = members.select("doc_id", F.col("n").alias("n_shingles"), "component_id")
     empty = profiles.where("n = 0").select("doc_id", F.col("n").alias("n_shingles"), F.col("doc_id").alias("component_id"))
     return grouped.union(empty).withColumn("kept", F.col("doc_id") == F.col("component_id"))
 
@@ -181,6 +193,9 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     Rows with a null id can't be told apart and stay; of rows that repeat an id one stays.
     """
     own = free_name(docs, "kept_id")
-    kept = near_duplicates(docs, **options).where("kept").select(F.col("doc_id").alias(own))
+    profiles, classes = _grouped_classes(docs, **options)
+    # The smallest id of a group is that of a class, so the members of the classes aren't needed.
+    kept = classes.where("doc_id = component_id").select("doc_id").union(profiles.where("n = 0").select("doc_id"))
+    kept = kept.select(F.col("doc_id").alias(own))
     found = docs.join(kept, docs["doc_id"].cast("long") == kept[own]).dropDuplicates([own]).select(*docs.columns)
     return found.union(docs.where("doc_id IS NULL"))
