@@ -1,9 +1,10 @@
 """A hierarchical Pitman-Yor language model, trained and applied in Spark.
 
 Words are dishes. The word before a token decides in which restaurant it is
-served: one for each of 255 classes of word endings, and one for the first
-word of a text. All of them send a customer to a shared parent restaurant for
-each table they open, and the parent falls back on equal chances for all
+served; the first word of a text has the end of a text before it. For each table
+they open, these restaurants send a customer to one of 256 shared by all words
+with a like ending, which helps after words that are rare. Those send customers
+to a parent in the same way, and the parent falls back on equal chances for all
 known words and one unknown. Restaurants with long tails keep many tables,
 which is what discounts counts and smooths the model.
 
@@ -11,13 +12,15 @@ Seating is sampled by Gibbs sweeps. A sweep seats all customers of a dish in a
 restaurant anew, given all else, and accepts the new seating by the ratio of
 its weights (Metropolis within Gibbs). Large parties are seated in groups that
 grow with the party, so a sweep over a count c takes about log c steps.
-Probabilities come from seatings averaged over sweeps.
+Probabilities of the shared restaurants come from seatings averaged over sweeps.
 
 How the work is spread: documents are packed into blocks with a vocabulary
-each. Blocks send their counts per word and restaurant to buckets by word hash;
-everything about a word meets in one bucket, where a block counts once however
-often it has the word. Buckets sample on their own, given the totals of all
-restaurants from the round before, and send each block what it asked for.
+each. Blocks send their counts of word pairs to context buckets by the hash of the
+first word; a first word with more than a bucket's share is dealt over several by
+the second. A context bucket seats its pairs, taking the chance of a word from all
+contexts it has, and sends the tables per word and ending to dish buckets by word
+hash. These sample on their own, given the totals of all restaurants from the
+round before, and answer the context buckets, which answer the blocks.
 """
 
 from __future__ import annotations
@@ -40,15 +43,45 @@ _FIRST = CLASSES - 1
 _BLOCKS = (
     "block bigint, doc_ids array<bigint>, held array<boolean>, ends array<bigint>, hashes binary, classes binary, codes binary"
 )
+_PAIRS = "bucket bigint, block bigint, contexts binary, classes binary, followers binary, words binary, counts binary"
+_CONTEXTS = (
+    "bucket bigint, blocks array<bigint>, n_contexts array<int>, n_pairs array<int>, context_at binary, pair_at binary, "
+    "hashes binary, classes binary, context binary, word binary, count binary, tables binary, sums array<double>, "
+    "split_at array<int>, split array<struct<word: bigint, customers: double, tables: double>>"
+)
 _COUNTS = "bucket bigint, block bigint, hashes binary, pairs binary, contexts binary, counts binary"
 _DISHES = (
     "bucket bigint, blocks array<bigint>, n_words array<int>, n_pairs array<int>, "
     "word_at binary, pair_at binary, dish binary, context binary, count binary"
 )
-_SEATED = "block bigint, bucket bigint, word_counts binary, parents binary, pairs binary, totals array<double>"
+_SEATED = "block bigint, bucket bigint, parents binary, pairs binary, totals array<double>"
+_ANSWERS = "block bigint, bucket bigint, customers binary, logs binary"
 _SCORES = "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
 
 
+def _bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    return (hashes >> np.uint64(32)).astype(np.int64) * buckets >> 32
+
+
+def _discount(once: float, twice: float) -> float:
+    """The usual estimate, from how many parties have one and two customers."""
+    return float(np.clip(once / max(once + 2 * twice, 1), 0.05, 0.95))
+
+
+class Spread(NamedTuple):
+    """Where word pairs go: `words` are the sorted hashes of first words dealt over several buckets, `parts` over how many."""
+
+    buckets: int
+    words: np.ndarray
+    parts: np.ndarray
+
+    def parts_of(self, contexts: np.ndarray) -> np.ndarray:
+        if not len(self.words):
+            return np.ones(len(contexts), np.int64)
+        at = np.minimum(np.searchsorted(self.words, contexts), len(self.words) - 1)
+        return np.where(self.words[at] == contexts, self.parts[at], 1)
+
+
 class Totals(NamedTuple):
     """What a bucket has to know about all others."""
 
@@ -57,20 +90,14 @@ class Totals(NamedTuple):
     parent_customers: float
     parent_tables: float
     words: float
-    tokens: float
     discount: float
     parent_discount: float
 
     @classmethod
     def read(cls, sums: np.ndarray) -> Totals:
-        """From the sums over buckets; a discount is once / (once + 2 * twice), its usual estimate."""
+        """From the sums over buckets."""
         rest = sums[2 * CLASSES :]
-        once, twice, parent_once, parent_twice = rest[4:8]
-        return cls(
-            sums[:CLASSES], sums[CLASSES : 2 * CLASSES], *rest[:4],
-            float(np.clip(once / max(once + 2 * twice, 1), 0.05, 0.95)),
-            float(np.clip(parent_once / max(parent_once + 2 * parent_twice, 1), 0.05, 0.95)),
-        )
+        return cls(sums[:CLASSES], sums[CLASSES : 2 * CLASSES], *rest[:3], _discount(*rest[3:5]), _discount(*rest[5:7]))
 
 
 def pack_block(doc_ids: pa.Array, held: pa.Array, texts: pa.Array, block: int) -> pa.RecordBatch:
@@ -94,43 +121,148 @@ def pack_block(doc_ids: pa.Array, held: pa.Array, texts: pa.Array, block: int) -
 
 
 class Block:
-    """A packed block: its tokens, the restaurant of each, and its distinct pairs of word and restaurant."""
+    """A packed block: its tokens, and its distinct pairs of a word and the one before, in the order of their buckets."""
 
-    def __init__(self, row: dict):
-        self.hashes, codes = np.frombuffer(row.get("hashes", b""), np.uint64), np.frombuffer(row["codes"], np.int32)
+    def __init__(self, row: dict, spread: Spread):
+        self.hashes, self.codes = np.frombuffer(row["hashes"], np.uint64), np.frombuffer(row["codes"], np.int32)
         self.ends = np.asarray(row["ends"], np.int64)
         self.held = np.asarray(row["held"], bool)
-        classes = np.frombuffer(row["classes"], np.uint8)
-        before = np.concatenate([[_FIRST], classes[codes[:-1]]]).astype(np.int64) if len(codes) else np.zeros(0, np.int64)
-        self.codes, self.pair = codes, codes.astype(np.int64) * CLASSES + before
+        # The last token is an end token, which is also what stands before the first.
+        self.pair = np.roll(self.codes, 1).astype(np.int64) * len(self.hashes) + self.codes
         keys = self.pair * 2 + np.repeat(self.held, np.diff(self.ends, prepend=0))
         keys.sort()
         first = np.flatnonzero(np.diff(keys >> 1, prepend=-1))
         self.pairs = keys[first] >> 1
         self.counts = np.add.reduceat(1 - (keys & 1), first) if len(first) else np.zeros(0, np.int64)
+        parts, own = spread.parts_of(self.hashes), _bucket_of(self.hashes, spread.buckets)
+        context, word = np.divmod(self.pairs, max(len(self.hashes), 1))
+        bucket = (own[context] + (self.hashes[word] & np.uint64(0xFFFFFFFF)).astype(np.int64) % parts[context]) % spread.buckets
+        self.order = np.argsort(bucket, kind="stable")
+        self.buckets, first = np.unique(bucket[self.order], return_index=True)
+        self.edges = np.append(first, len(bucket))
+
+    def slices(self) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+        """Each bucket with a pair of the block, its pairs, their first words, and how many pairs each of these has."""
+        for bucket, start, end in zip(self.buckets.tolist(), self.edges[:-1], self.edges[1:]):
+            at = self.order[start:end]
+            yield bucket, at, *np.unique(self.pairs[at] // len(self.hashes), return_counts=True)
+
+
+def _frequent(buckets: int):
+    """Words with at least half a bucket's share of a block, and their counts."""
+
+    def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for hashes, codes in zip(batch.column("hashes"), batch.column("codes")):
+                counts = np.bincount(np.frombuffer(codes.as_py(), np.int32))
+                many = np.flatnonzero(counts * 2 * buckets >= counts.sum())
+                own = np.frombuffer(hashes.as_py(), np.uint64)[many].view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(own), pa.array(counts[many])], names=["word", "n"])
 
-    def slices(self, buckets: int) -> Iterator[tuple[int, slice, slice]]:
-        """Each bucket with a word of the block, and where its words and pairs are."""
-        own = (self.hashes >> np.uint64(32)).astype(np.int64) * buckets >> 32
-        found, first = np.unique(own, return_index=True)
-        edges = np.append(first, len(own))
-        pair_edges = np.searchsorted(self.pairs, edges * CLASSES)
-        for i, bucket in enumerate(found.tolist()):
-            yield bucket, slice(edges[i], edges[i + 1]), slice(pair_edges[i], pair_edges[i + 1])
+    return frequent
 
 
-def _send_counts(buckets: int):
+def _spread(blocks: DataFrame, tokens: int, buckets: int) -> Spread:
+    """At most 2 * `buckets` words can have half a bucket's share of all tokens."""
+    found = blocks.select("hashes", "codes").mapInArrow(_frequent(buckets), "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+    rows = found.where(F.col("n") * 2 * buckets >= tokens).toPandas()
+    words = rows["word"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(words)
+    parts = np.minimum(-(-2 * buckets * rows["n"].to_numpy(np.int64) // tokens), buckets)
+    return Spread(buckets, words[order], parts[order])
+
+
+def _send_pairs(sent):
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                block = Block(row, sent.value)
+                classes = np.frombuffer(row["classes"], np.uint8)
+                for bucket, at, contexts, followers in block.slices():
+                    blobs = [
+                        block.hashes[contexts], classes[contexts], followers.astype(np.uint32),
+                        block.hashes[block.pairs[at] % len(block.hashes)], block.counts[at].astype(np.uint32),
+                    ]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([bucket]), pa.array([row["block"]]), *[pa.array([x.tobytes()], pa.binary()) for x in blobs]],
+                        names=["bucket", "block", "contexts", "classes", "followers", "words", "counts"],
+                    )
+
+    return send
+
+
+def _seat_contexts(sent, sweeps: int, seed: int):
+    """Add up the pairs that blocks sent to a bucket, seat them, and note where each block's went."""
+
+    def seat_contexts(rows: pa.Table) -> pa.Table:
+        read = lambda name, kind: [np.frombuffer(x.as_py(), kind) for x in rows.column(name)]
+        contexts, words = read("contexts", np.uint64), read("words", np.uint64)
+        n_contexts, n_pairs = list(map(len, contexts)), list(map(len, words))
+        known, context_at = np.unique(np.concatenate(contexts), return_inverse=True)
+        classes = np.zeros(len(known), np.uint8)
+        classes[context_at] = np.concatenate(read("classes", np.uint8))
+        hashes, word_at = np.unique(np.concatenate(words), return_inverse=True)
+        del contexts, words
+        keys = np.repeat(context_at, np.concatenate(read("followers", np.uint32))) * len(hashes) + word_at
+        found, pair_at = np.unique(keys, return_inverse=True)
+        del keys, word_at
+        count = np.bincount(pair_at, np.concatenate(read("counts", np.uint32)), len(found)).astype(np.int64)
+        context, word = np.divmod(found, len(hashes))
+
+        bucket = rows.column("bucket")[0].as_py()
+        rng, parts = np.random.default_rng([seed, bucket]), sent.value.parts_of(known)
+        once, twice = float((count == 1).sum()), float((count == 2).sum())
+        discount, tables, weight = _discount(once, twice), (count > 0).astype(np.float64), np.full(len(count), -np.inf)
+        for _ in range(sweeps):
+            opened = np.bincount(context, tables, len(known)) * parts
+            served = np.bincount(word, tables, len(hashes))
+            base = (1 + discount * opened)[context] * (served / max(served.sum(), 1))[word]
+            tables, weight = Restaurants._accept(count, base, discount, tables, weight, rng)
+
+        split = np.flatnonzero(parts > 1)
+        sums = np.bincount(context, count, len(known))[split], np.bincount(context, tables, len(known))[split]
+        shared = [{"word": w, "customers": n, "tables": t} for w, n, t in zip(known[split].view(np.int64).tolist(), *map(np.ndarray.tolist, sums))]
+        blobs = {
+            "context_at": context_at.astype(np.int32), "pair_at": pair_at.astype(np.int32), "hashes": hashes, "classes": classes,
+            "context": context.astype(np.int32), "word": word.astype(np.int32), "count": count.astype(np.uint32), "tables": tables.astype(np.uint32),
+        }
+        lists = {
+            "blocks": (rows.column("block").to_pylist(), pa.int64()), "n_contexts": (n_contexts, pa.int32()), "n_pairs": (n_pairs, pa.int32()),
+            "sums": ([float(count.sum()), once, twice], pa.float64()), "split_at": (split.tolist(), pa.int32()),
+            "split": (shared, pa.struct([("word", pa.int64()), ("customers", pa.float64()), ("tables", pa.float64())])),
+        }
+        table = {"bucket": pa.array([bucket])} | {k: pa.array([v], pa.list_(kind)) for k, (v, kind) in lists.items()}
+        table |= {k: pa.array([v.tobytes()], pa.binary()) for k, v in blobs.items()}
+        return pa.table(table)
+
+    return seat_contexts
+
+
+class Contexts:
+    """The seated pairs of a context bucket, and its distinct pairs of a word and the ending before."""
+
+    def __init__(self, row: dict):
+        self.hashes, self.classes = np.frombuffer(row["hashes"], np.uint64), np.frombuffer(row["classes"], np.uint8)
+        self.context, self.word = np.frombuffer(row["context"], np.int32), np.frombuffer(row["word"], np.int32)
+        self.count, self.tables = np.frombuffer(row["count"], np.uint32), np.frombuffer(row["tables"], np.uint32)
+        self.shared, self.shared_at = np.unique(self.word.astype(np.int64) * CLASSES + self.classes[self.context], return_inverse=True)
+
+
+def _send_tables(buckets: int):
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                block = Block(row)
-                out = []
-                for bucket, words, pairs in block.slices(buckets):
-                    own = block.pairs[pairs]
-                    per_word = np.bincount(own // CLASSES - words.start, minlength=words.stop - words.start)
+                own, out = Contexts(row), []
+                tables = np.bincount(own.shared_at, own.tables, len(own.shared)).astype(np.uint32)
+                per_word = np.bincount(own.shared // CLASSES, minlength=len(own.hashes)).astype(np.uint16)
+                found, first = np.unique(_bucket_of(own.hashes, buckets), return_index=True)
+                edges = np.append(first, len(own.hashes))
+                pair_edges = np.searchsorted(own.shared, edges * CLASSES)
+                for i, bucket in enumerate(found.tolist()):
+                    words, pairs = slice(edges[i], edges[i + 1]), slice(pair_edges[i], pair_edges[i + 1])
                     out.append((
-                        bucket, row["block"], block.hashes[words].tobytes(), per_word.astype(np.uint16).tobytes(),
-                        (own % CLASSES).astype(np.uint8).tobytes(), block.counts[pairs].astype(np.uint32).tobytes(),
+                        bucket, row["bucket"], own.hashes[words].tobytes(), per_word[words].tobytes(),
+                        (own.shared[pairs] % CLASSES).astype(np.uint8).tobytes(), tables[pairs].tobytes(),
                     ))
                 kinds = [pa.int64(), pa.int64()] + [pa.binary()] * 4
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)], names=["bucket", "block", "hashes", "pairs", "contexts", "counts"])
@@ -139,7 +271,7 @@ def _send_counts(buckets: int):
 
 
 def _gather(rows: pa.Table) -> pa.Table:
-    """Add up what the blocks sent to a bucket, and note where each one's words and pairs went."""
+    """Add up what context buckets sent to a dish bucket, and note where each one's words and pairs went."""
     read = lambda name, kind: [np.frombuffer(x.as_py(), kind) for x in rows.column(name)]
     hashes, pairs, contexts, counts = (read(*x) for x in (("hashes", np.uint64), ("pairs", np.uint16), ("contexts", np.uint8), ("counts", np.uint32)))
     _, word_at = np.unique(np.concatenate(hashes), return_inverse=True)
@@ -217,7 +349,7 @@ class Restaurants:
 
     def sums(self, tables: np.ndarray, sent: np.ndarray, parent: np.ndarray) -> np.ndarray:
         per_word = np.bincount(self.dish, self.count, self.words)
-        rest = [sent.sum(), parent.sum(), (per_word > 0).sum(), self.count.sum()]
+        rest = [sent.sum(), parent.sum(), (per_word > 0).sum()]
         rest += [(self.count == 1).sum(), (self.count == 2).sum(), (self.sent == 1).sum(), (self.sent == 2).sum()]
         return np.concatenate([np.bincount(self.context, x, CLASSES) for x in (tables, self.count)] + [rest])
 
@@ -235,20 +367,19 @@ def _sample(totals: Totals | None, burn_in: int, samples: int, answer: bool, see
                     for _ in range(samples):
                         own.sweep(totals, rng)
                         seen = [x + y / samples for x, y in zip(seen, (own.tables, own.sent, own.parent))]
-                out = [(None, row["bucket"], None, None, None, own.sums(*seen))]
+                out = [(None, row["bucket"], None, None, own.sums(*seen))]
                 if answer:
                     tables, sent, parent = seen
                     word_at, pair_at = np.frombuffer(row["word_at"], np.int32), np.frombuffer(row["pair_at"], np.int32)
-                    per_word = np.bincount(own.dish, own.count, own.words).astype(np.int64)
                     left = (sent - totals.parent_discount * parent).astype(np.float32)
                     paired = (own.count - totals.discount * tables).astype(np.float32)
                     words, pairs = np.cumsum([0, *row["n_words"]]), np.cumsum([0, *row["n_pairs"]])
                     for i, block in enumerate(row["blocks"]):
                         w, p = word_at[words[i] : words[i + 1]], pair_at[pairs[i] : pairs[i + 1]]
-                        out.append((block, row["bucket"], per_word[w].tobytes(), left[w].tobytes(), paired[p].tobytes(), None))
-                kinds = [pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.binary(), pa.list_(pa.float64())]
+                        out.append((block, row["bucket"], left[w].tobytes(), paired[p].tobytes(), None))
+                kinds = [pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.float64())]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, k) for c, k in zip(zip(*out), kinds)], names=["block", "bucket", "word_counts", "parents", "pairs", "totals"]
+                    [pa.array(c, k) for c, k in zip(zip(*out), kinds)], names=["block", "bucket", "parents", "pairs", "totals"]
                 )
 
     return sample
@@ -257,46 +388,71 @@ def _sample(totals: Totals | None, burn_in: int, samples: int, answer: bool, see
 def _sum_totals(seated: DataFrame) -> np.ndarray:
     """One number for each restaurant and total, added up over the buckets."""
     each = seated.where("block IS NULL").select(F.posexplode("totals").alias("i", "x"))
-    out = np.zeros(2 * CLASSES + 8)
+    out = np.zeros(2 * CLASSES + 7)
     for i, x in each.groupBy("i").agg(F.sum("x")).collect():
         out[i] = x
     return out
 
 
-def _score(totals: Totals, discounts: tuple[float, float]):
-    discount, parent_discount = discounts
+def _answer(totals: Totals, discounts: tuple[float, float, float], sent):
+    """Log probabilities of a context bucket's pairs, and how often its first words occur, for each block that asked."""
+    own_discount, discount, parent_discount = discounts
     strength = 1 + parent_discount * totals.parent_tables
     fresh = 1 + discount * totals.tables
 
+    def answer(contexts: pa.Table, answers: pa.Table) -> pa.Table:
+        answers = answers.sort_by("bucket")
+        parents, pairs = (np.frombuffer(b"".join(answers.column(name).to_pylist()), np.float32) for name in ("parents", "pairs"))
+        row = contexts.to_pylist()[0]
+        own = Contexts(row)
+        chance = (parents + strength / (totals.words + 1)) / (1 + totals.parent_customers)
+        word, ending = np.divmod(own.shared, CLASSES)
+        base = (pairs + fresh[ending] * chance[word]) / (1 + totals.customers[ending])
+        customers, tables = (np.bincount(own.context, x, len(own.classes)) for x in (own.count, own.tables))
+        for at, part in zip(row["split_at"], row["split"]):
+            customers[at], tables[at] = sent.value[part["word"]]
+        logs = own.count - own_discount * own.tables + (1 + own_discount * tables)[own.context] * base[own.shared_at]
+        logs = np.log10(logs / (1 + customers)[own.context]).astype(np.float32)
+        context_at, pair_at = np.frombuffer(row["context_at"], np.int32), np.frombuffer(row["pair_at"], np.int32)
+        ends = [np.cumsum(row[name])[:-1] for name in ("n_contexts", "n_pairs")]
+        return pa.table({
+            "block": pa.array(row["blocks"], pa.int64()),
+            "bucket": pa.array([row["bucket"]] * len(row["blocks"]), pa.int64()),
+            "customers": pa.array([customers[at].astype(np.int64).tobytes() for at in np.split(context_at, ends[0])], pa.binary()),
+            "logs": pa.array([logs[at].tobytes() for at in np.split(pair_at, ends[1])], pa.binary()),
+        })
+
+    return answer
+
+
+def _score(tokens: int, words: float, sent):
     def score(blocks: pa.Table, answers: pa.Table) -> pa.Table:
-        rows = []
         answers = answers.sort_by("bucket")
-        joined = lambda name, kind: np.frombuffer(b"".join(answers.column(name).to_pylist()), kind)
-        counts, parents, pairs = joined("word_counts", np.int64), joined("parents", np.float32), joined("pairs", np.float32)
-        for row in blocks.to_pylist():
-            block = Block(row)
-            base = np.log10((counts + 0.1) / (totals.tokens + 0.1 * (totals.words + 1)))
-            chance = (parents + strength / (totals.words + 1)) / (1 + totals.parent_customers)
-            context = block.pairs % CLASSES
-            logs = np.log10((pairs + fresh[context] * chance[block.pairs // CLASSES]) / (1 + totals.customers[context]))
-            starts = np.concatenate([[0], block.ends[:-1]])
-            per_text = lambda values: np.add.reduceat(values, starts)
-            rows.append(pa.table({
-                "doc_id": pa.array(row["doc_ids"], pa.int64()),
-                "held_out": pa.array(row["held"], pa.bool_()),
-                "n_tokens": block.ends - starts,
-                "n_known": per_text((counts > 0).astype(np.int64)[block.codes]),
-                "train_tokens": np.full(len(starts), int(totals.tokens)),
-                "base_score": per_text(base[block.codes]),
-                "score": per_text(logs[np.searchsorted(block.pairs, block.pair)]),
-            }))
-        return pa.concat_tables(rows)
+        customers, logs = (np.frombuffer(b"".join(answers.column(name).to_pylist()), kind) for name, kind in (("customers", np.int64), ("logs", np.float32)))
+        row = blocks.to_pylist()[0]
+        block = Block(row, sent.value)
+        # A word is followed by another, or by the end, as often as it occurs.
+        counts, per_pair = np.zeros(len(block.hashes), np.int64), np.empty(len(block.pairs))
+        counts[np.concatenate([contexts for _, _, contexts, _ in block.slices()])] = customers
+        per_pair[block.order] = logs
+        base = np.log10((counts + 0.1) / (tokens + 0.1 * (words + 1)))
+        starts = np.concatenate([[0], block.ends[:-1]])
+        per_text = lambda values: np.add.reduceat(values, starts)
+        return pa.table({
+            "doc_id": pa.array(row["doc_ids"], pa.int64()),
+            "held_out": pa.array(row["held"], pa.bool_()),
+            "n_tokens": block.ends - starts,
+            "n_known": per_text((counts > 0).astype(np.int64)[block.codes]),
+            "train_tokens": np.full(len(starts), tokens),
+            "base_score": per_text(base[block.codes]),
+            "score": per_text(per_pair[np.searchsorted(block.pairs, block.pair)]),
+        })
 
     return score
 
 
 def score_texts(
-    docs: DataFrame, held_out, block_bytes: int = 20 << 20, burn_in: int = 3, samples: int = 4, seed: int = 0
+    docs: DataFrame, held_out, block_bytes: int = 20 << 20, burn_in: int = 3, samples: int = 4, seed: int = 0, bucket_tokens: int = 2 << 20
 ) -> DataFrame:
     """Log10 probabilities of all texts under a model learned from those not held out.
 
@@ -328,17 +484,26 @@ def score_texts(
     size = blocks.agg(F.sum(F.length("codes"))).first()[0]
     if not size:
         return spark.createDataFrame([], _SCORES)
-    buckets = max(1, -(-size // (8 << 20)))
-    counts = blocks.mapInArrow(_send_counts(buckets), _COUNTS)
+    tokens = size // 4
+    buckets = max(1, -(-tokens // bucket_tokens))
+    spread = spark.sparkContext.broadcast(_spread(blocks, tokens, buckets))
+    pairs = blocks.mapInArrow(_send_pairs(spread), _PAIRS)
+    contexts = stored(spark, pairs.groupBy("bucket").applyInArrow(_seat_contexts(spread, burn_in, seed), _CONTEXTS), "lm-contexts")
+    train_tokens, once, twice = contexts.agg(*[F.sum(F.col("sums")[i]) for i in range(3)]).first()
+    split = contexts.select(F.explode("split").alias("s")).groupBy("s.word").agg(F.sum("s.customers"), F.sum("s.tables")).collect()
+    split = spark.sparkContext.broadcast({word: (customers, tables) for word, customers, tables in split})
+
+    counts = contexts.mapInArrow(_send_tables(buckets), _COUNTS)
     dishes = stored(spark, counts.groupBy("bucket").applyInArrow(_gather, _DISHES), "lm-counts")
-
     totals = Totals.read(_sum_totals(dishes.mapInArrow(_sample(None, 0, 0, False, seed), _SEATED)))
     totals = Totals.read(_sum_totals(dishes.mapInArrow(_sample(totals, burn_in, 1, False, seed), _SEATED)))
     seated = stored(spark, dishes.mapInArrow(_sample(totals, burn_in, samples, True, seed + 1), _SEATED), "lm-seated")
     final = Totals.read(_sum_totals(seated))
-    score = _score(final, (totals.discount, totals.parent_discount))
+
+    discounts = _discount(once, twice), totals.discount, totals.parent_discount
     answers = seated.where("block IS NOT NULL").drop("totals")
-    return blocks.drop("hashes").groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, _SCORES)
+    answers = contexts.groupBy("bucket").cogroup(answers.groupBy("block")).applyInArrow(_answer(final, discounts, split), _ANSWERS)
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(_score(int(train_tokens), final.words, spread), _SCORES)
 
 
 def _packed(batches: list[pa.RecordBatch], number: int) -> pa.RecordBatch:

@@ -47,12 +47,30 @@ def test_context_helps_on_held_out_texts(spark):
     assert per_token("score") > per_token("base_score") + 0.4
 
 
-def test_probabilities_sum_to_one(spark):
+def test_the_word_before_predicts_the_next(spark):
+    """In these made-up texts each word has two followers, and all words end alike."""
+    rng = random.Random(4)
+    def text():
+        at, words = rng.randrange(100), []
+        for _ in range(80):
+            at = (7 * at + rng.choice([1, 2])) % 100
+            words.append(f"{at}same")
+        return " ".join(words)
+
+    docs = spark.createDataFrame([(i, text()) for i in range(200)], "doc_id bigint, text string")
+    for options in ({}, {"block_bytes": 20_000, "bucket_tokens": 1000}):
+        rows = score_texts(docs, F.col("doc_id") % 5 == 0, **options).where("held_out").collect()
+        per_token = lambda c: sum(r[c] for r in rows) / sum(r.n_tokens for r in rows)
+        assert len(rows) == 40 and per_token("score") > per_token("base_score") + 1.2
+
+
+@pytest.mark.parametrize("bucket_tokens", [2 << 20, 5])
+def test_probabilities_sum_to_one(spark, bucket_tokens):
     """All words that could follow the first, one unknown and the end are scored as texts of their own."""
     train = [(i, "b a b c a") for i in range(1, 4)]
     firsts = [(10 + i, w) for i, w in enumerate(["a", "b", "c", "new", ""])]
     docs = spark.createDataFrame(train + firsts, "doc_id bigint, text string")
-    rows = {r.doc_id: r.score for r in score_texts(docs, F.col("doc_id") >= 10).collect()}
+    rows = {r.doc_id: r.score for r in score_texts(docs, F.col("doc_id") >= 10, bucket_tokens=bucket_tokens).collect()}
     after = spark.createDataFrame(train + [(20, "b a b c a")], "doc_id bigint, text string")
     assert all(s < 0 for s in rows.values()) and sum(10**s for s in rows.values()) <= 1 + 1e-6
     assert score_texts(after, F.lit(None).cast("boolean")).where("held_out").count() == 0
