@@ -2,27 +2,32 @@
 
 One view reads a document's words, the other sees only how the page is made:
 its source, language, length, lines, and shares of capitals, digits and marks.
-Each round, each view labels the unlabelled documents it is surest of, and the
-other learns from them. On labelled documents set aside from the start each
+Each round, each view labels those of all unlabelled documents that it is surest
+of. How many good and bad ones have each feature is counted, and the log ratios are
+what the other view starts from when it learns the given labels. On labelled documents set aside from the start each
 view is then calibrated (Platt scaling), so that its scores are log odds, and
 these are added up, less the prior that both contain.
 
 Both views are logistic regressions over sets of features that a document has
-or hasn't. They are fitted on a bounded sample; all documents are scored.
+or hasn't. Given labels are learned from a bounded sample; all other documents
+teach, and all are scored.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanstar.llm.frames import free_name, send_short_batches
+from loanstar.llm.frames import free_name, send_short_batches, stored
 from loanstar.llm.words import hash_strings, in_slices, split_words
 
 WORD_FEATURES, PAGE_FEATURES = 1 << 18, 1 << 13
+SIZES = [WORD_FEATURES, PAGE_FEATURES]
 _VIEWS = "struct<words: array<int>, page: array<int>>"
 
 
@@ -80,9 +85,10 @@ def page_view(texts: pa.Array, sources: pa.Array, langs: pa.Array) -> View:
     return View(np.arange(len(texts) + 1) * 9, features.ravel())
 
 
-def fit(view: View, labels: np.ndarray, size: int, epochs: int = 12, batch: int = 64, penalty: float = 1e-5) -> np.ndarray:
-    """Weights of a logistic regression, by AdaGrad over shuffled batches."""
-    rng, weights, seen = np.random.default_rng(5), np.zeros(size + 1), np.full(size + 1, 1e-6)
+def fit(view: View, labels: np.ndarray, start_at: np.ndarray, epochs: int = 12, batch: int = 64, penalty: float = 1e-5) -> np.ndarray:
+    """Weights of a logistic regression, by AdaGrad over shuffled batches; those of unseen features stay as they start."""
+    size = len(start_at) - 1
+    rng, weights, seen = np.random.default_rng(5), start_at.copy(), np.full(size + 1, 1e-6)
     for _ in range(epochs):
         order = rng.permutation(len(view))
         for start in range(0, len(order), batch):
@@ -93,7 +99,7 @@ def fit(view: View, labels: np.ndarray, size: int, epochs: int = 12, batch: int
             touched, at = np.unique(own.features, return_inverse=True)
             step = np.append(np.bincount(at, np.repeat(scaled, np.diff(own.bounds)), len(touched)), error.sum()) / len(rows)
             touched = np.append(touched, size)
-            step += penalty * weights[touched]
+            step += penalty * (weights[touched] - start_at[touched])
             seen[touched] += step**2
             weights[touched] -= 0.3 * step / np.sqrt(seen[touched])
     return weights
@@ -115,41 +121,84 @@ def platt(odds: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     return float(max(at[0], 0.0)), float(at[1])
 
 
-def co_train(views: list[View], labels: np.ndarray, sizes: list[int], rounds: int, taught: float) -> list[np.ndarray]:
-    """Weights for each view. Labels are 1, 0, or NaN for documents that the views label for each other."""
-    known, open_rows = np.flatnonzero(~np.isnan(labels)), np.flatnonzero(np.isnan(labels))
-    lessons = [np.full(len(labels), np.nan) for _ in views]
-    for turn in range(rounds + 1):
-        models = []
-        for view, size, lesson in zip(views, sizes, lessons):
-            given = np.where(np.isnan(labels), lesson, labels)
-            rows = np.flatnonzero(~np.isnan(given))
-            models.append(fit(view.take(rows), given[rows], size))
-        if turn == rounds or not len(open_rows):
-            return models
-        good = labels[known].mean()
-        for k, (view, model) in enumerate(zip(views, models)):
-            odds = view.take(open_rows).odds(model)
-            order, many = open_rows[np.argsort(odds)], taught * (turn + 1) * len(open_rows)
-            lesson = np.full(len(labels), np.nan)
-            lesson[order[: int(many * (1 - good))]] = 0
-            lesson[order[len(order) - int(many * good) :]] = 1
-            # What one view is sure of, the other learns.
-            lessons[1 - k] = lesson
+def lesson(view: View, labels: np.ndarray, good: np.ndarray, bad: np.ndarray) -> np.ndarray:
+    """Weights from how many good and bad documents have each feature, scaled to suit the given labels.
+
+    The last number of each is that of all documents. A feature that none has gets no weight.
+    """
+    if not good[-1] or not bad[-1]:
+        return np.zeros(len(good))
+    share = good[-1] / (good[-1] + bad[-1])
+    weights = np.log((good + share) / (bad + 1 - share)) - np.log(share / (1 - share))
+    weights[-1] = 0
+    slope, shift = platt(view.odds(weights), labels)
+    weights *= slope
+    weights[-1] = shift
+    return weights
+
+
+def _odds(words: pa.Array, page: pa.Array, models: list[np.ndarray]) -> tuple[list[View], list[np.ndarray]]:
+    """Rounded, so that a document's odds don't depend on those before it in a batch."""
+    views = [View.of(words), View.of(page)]
+    return views, [np.round(view.odds(model), 5) for view, model in zip(views, models)]
+
+
+def _teach(unlabelled: DataFrame, models: list[np.ndarray], share: float, good: float) -> list[np.ndarray]:
+    """For each view, the documents with each feature that the other is surest are good, and bad."""
+    sent = unlabelled.sparkSession.sparkContext.broadcast(models)
+
+    @F.arrow_udf("struct<text: double, page: double>")
+    def odds(words: pa.Array, page: pa.Array) -> pa.Array:
+        return pa.StructArray.from_arrays([pa.array(o) for o in _odds(words, page, sent.value)[1]], names=["text", "page"])
+
+    ends = [float(share * (1 - good)), float(1 - share * good)]
+    judged = unlabelled.select(odds("words", "page").alias("o"))
+    cuts = judged.agg(*[F.percentile_approx(f"o.{name}", ends, 10_000) for name in ("text", "page")]).first()
+    counts = [np.zeros((2, size + 1)) for size in SIZES]
+    if cuts[0] is None:
+        return counts
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = [np.zeros((2, size + 1), np.int64) for size in SIZES]
+        for batch in batches:
+            views, judged = _odds(batch.column("words"), batch.column("page"), sent.value)
+            for k, view in enumerate(views):
+                other, (low, high) = judged[1 - k], cuts[1 - k]
+                for kind, sure in enumerate([(other >= high) & (other > low), (other <= low) & (other < high)]):
+                    own[k][kind] += np.bincount(view.take(np.flatnonzero(sure)).features, minlength=SIZES[k] + 1)
+                    own[k][kind, -1] += sure.sum()
+        for k, found in enumerate(own):
+            at = np.flatnonzero(found.any(axis=0))
+            columns = [np.full(len(at), k), at, found[0, at], found[1, at]]
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["view", "feature", "good", "bad"])
+
+    found = unlabelled.select("words", "page").mapInArrow(count, "view bigint, feature bigint, good bigint, bad bigint")
+    # At most a row for each feature.
+    view, feature, *sums = (c.to_numpy() for c in found.groupBy("view", "feature").agg(F.sum("good"), F.sum("bad")).toArrow().columns)
+    for k, own in enumerate(counts):
+        own[:, feature[view == k]] = [x[view == k] for x in sums]
+    return counts
+
+
+def co_train(views: list[View], labels: np.ndarray, unlabelled: DataFrame, rounds: int, taught: float) -> list[np.ndarray]:
+    """Weights for each view, from labelled rows and the features of all documents that the views label for each other."""
+    models = [fit(view, labels, np.zeros(size + 1)) for view, size in zip(views, SIZES)]
+    for turn in range(rounds):
+        counts = _teach(unlabelled, models, taught * (turn + 1), labels.mean())
+        models = [fit(view, labels, lesson(view, labels, *own)) for view, own in zip(views, counts)]
     return models
 
 
 def score_quality(
-    docs: DataFrame, labels: DataFrame, rounds: int = 3, max_labelled: int = 8000, max_pool: int = 4000, taught: float = 0.15, threshold: float = 0.5
+    docs: DataFrame, labels: DataFrame, rounds: int = 3, max_labelled: int = 8000, taught: float = 0.15, threshold: float = 0.5
 ) -> DataFrame:
     """Quality of every document: doc_id, text_score, page_score, score, kept.
 
     `labels` has doc_id and quality (1 good, 0 bad); other values and null labels
-    don't count, and of several for a document the lowest does. The model is fitted
-    on at most `max_labelled` labelled and `max_pool` unlabelled documents, picked by
-    hash, of which a quarter of the labelled ones only calibrate; all whole texts are
-    scored. Each round a view teaches the other a share of the pool that grows by
-    `taught`. Scores are probabilities; documents below `threshold` aren't kept. Null
+    don't count, and of several for a document the lowest does. At most `max_labelled`
+    labels are learned, picked by hash, of which a quarter only calibrate; all whole
+    texts are scored. Each round a view teaches the other a share of all documents
+    without a label, which grows by `taught`. Scores are probabilities; documents below `threshold` aren't kept. Null
     texts, sources and languages count as empty or unknown, and each row gets a
     score. If the labels are all of one kind, so are the scores; without labels all
     are 1.
@@ -158,8 +207,6 @@ def score_quality(
     known = labels.where("quality IN (0, 1) AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("quality").cast("double").alias("label"))
     draw = F.xxhash64(F.lit(7), "doc_id")
     picked = known.orderBy(draw, "doc_id").limit(max_labelled)
-    pool = docs.select("doc_id").where("doc_id IS NOT NULL").join(known, "doc_id", "left_anti").distinct()
-    pool = pool.orderBy(draw, "doc_id").limit(max_pool).withColumn("label", F.lit(None).cast("double"))
 
     def views(texts: pa.Array, sources: pa.Array, langs: pa.Array) -> pa.Array:
         both = word_view(texts), page_view(texts, sources, langs)
@@ -170,35 +217,35 @@ def score_quality(
     def views_of(texts: pa.Array, sources: pa.Array, langs: pa.Array) -> pa.Array:
         return in_slices(views)(texts, sources, langs)
 
-    # At most max_labelled + max_pool ids, and as many rows for the driver.
-    sampled = docs.join(F.broadcast(picked.union(pool)), "doc_id").dropDuplicates(["doc_id"])
+    # Joined once, so that features are shuffled once, and texts never.
+    featured = docs.select("doc_id", views_of("text", "source", "lang").alias("v")).select("doc_id", "v.*").join(known, "doc_id", "left")
+    featured = stored(docs.sparkSession, featured, "quality-features")
+    # At most max_labelled ids, and as many rows for the driver.
+    sampled = featured.join(F.broadcast(picked.select("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     held = F.pmod(F.xxhash64(F.lit(8), "doc_id"), F.lit(4)) == 0
-    sample = sampled.select("doc_id", "label", held.alias("held"), views_of("text", "source", "lang").alias("v")).select("doc_id", "label", "held", "v.*").toArrow().sort_by("doc_id").combine_chunks()
+    sample = sampled.select("doc_id", "label", held.alias("held"), "words", "page").toArrow().sort_by("doc_id").combine_chunks()
     label = sample.column("label").to_numpy().astype(float)
-    aside = sample.column("held").to_numpy().astype(bool) & ~np.isnan(label)
-    seen = set(label[~np.isnan(label)])
-    if len(seen) < 2 or len(set(label[aside])) < 2 or len(set(label[~aside & ~np.isnan(label)])) < 2:
-        only = F.lit(float(np.nanmean(label)) if seen else 1.0)
+    aside = sample.column("held").to_numpy().astype(bool)
+    if len(set(label[aside])) < 2 or len(set(label[~aside])) < 2:
+        only = F.lit(float(label.mean()) if len(label) else 1.0)
         return docs.select("doc_id", only.alias("text_score"), only.alias("page_score"), only.alias("score"), (only >= threshold).alias("kept"))
 
     views = [View.of(sample.column(name).combine_chunks()) for name in ("words", "page")]
     taking_part = np.flatnonzero(~aside)
-    models = co_train([v.take(taking_part) for v in views], label[taking_part], [WORD_FEATURES, PAGE_FEATURES], rounds, taught)
+    unlabelled = featured.where("label IS NULL")
+    models = co_train([v.take(taking_part) for v in views], label[taking_part], unlabelled, rounds, taught)
     rows = np.flatnonzero(aside)
     scales = [platt(view.take(rows).odds(model), label[rows]) for view, model in zip(views, models)]
     prior = np.log(label[rows].mean() / (1 - label[rows].mean()))
     sent = docs.sparkSession.sparkContext.broadcast([m.astype(np.float32) for m in models])
 
-    def scores(texts: pa.Array, sources: pa.Array, langs: pa.Array) -> pa.Array:
-        both = word_view(texts), page_view(texts, sources, langs)
+    @F.arrow_udf("struct<text_score: double, page_score: double, score: double>")
+    def score(words: pa.Array, page: pa.Array) -> pa.Array:
+        both = View.of(words), View.of(page)
         odds = [slope * view.odds(model) + shift for view, model, (slope, shift) in zip(both, sent.value, scales)]
         return pa.StructArray.from_arrays([pa.array(_chance(o)) for o in (*odds, sum(odds) - prior)], names=["text_score", "page_score", "score"])
 
-    @F.arrow_udf("struct<text_score: double, page_score: double, score: double>")
-    def score(texts: pa.Array, sources: pa.Array, langs: pa.Array) -> pa.Array:
-        return in_slices(scores)(texts, sources, langs)
-
-    return docs.select("doc_id", score("text", "source", "lang").alias("s")).select("doc_id", "s.*", (F.col("s.score") >= threshold).alias("kept"))
+    return featured.select("doc_id", score("words", "page").alias("s")).select("doc_id", "s.*", (F.col("s.score") >= threshold).alias("kept"))
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, **options) -> DataFrame:

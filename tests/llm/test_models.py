@@ -102,6 +102,19 @@ def test_quality_on_documents_never_labelled(spark, nothing):
     assert score_quality(nothing, labels).count() == 0
 
 
+def test_all_unlabelled_documents_teach(spark):
+    """Made-up texts: two documents share words that no other has, and only their source tells what these are worth."""
+    def row(i):
+        good = i // 2 % 2
+        words = [f"{'fair' if good else 'poor'}{k}" for k in range(12)] if i < 400 else [f"w{i // 2:05}{k:02}" for k in range(12)]
+        return i, " ".join(words), "en", "ab"[good]
+
+    docs = spark.createDataFrame([row(i) for i in range(10_000)], "doc_id bigint, text string, lang string, source string")
+    labels = docs.where("doc_id < 400").selectExpr("doc_id", "int(source = 'b') AS quality")
+    rows = score_quality(docs, labels).where("doc_id >= 400").collect()
+    assert sum((r.text_score > 0.5) == (r.doc_id // 2 % 2 == 1) for r in rows) > 0.98 * len(rows)
+
+
 def test_quality_of_odd_rows(documents, nulls):
     labels = documents.selectExpr("doc_id", "int(doc_id % 2) AS quality")
     assert score_quality(documents, labels).where("score BETWEEN 0 AND 1").count() == documents.count()
