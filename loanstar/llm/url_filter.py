@@ -73,8 +73,7 @@ def _with_features(urls: DataFrame, rates: dict[str, DataFrame], prior: float) -
     keys = _suffix_keys(F.col("host"), F.col("path"))
     lexical = F.pandas_udf(lexical_features, ", ".join(f"{name} double" for name in LEXICAL))
     for name, table in rates.items():
-        # At most a row for each labelled address of the bounded sample.
-        urls = urls.withColumn("key", keys[name]).join(F.broadcast(table), "key", "left").drop("key").fillna(prior, [name])
+        urls = urls.withColumn("key", keys[name]).join(table, "key", "left").drop("key").fillna(prior, [name])
     return urls.withColumn("lexical", lexical("url", "host", "path")).select("*", "lexical.*").drop("lexical")
 
 
@@ -84,9 +83,11 @@ def judge_urls(
     """`pages` with the columns host, path, rule and verdict (allow or block).
 
     `labelled` has url and blocked (0 or 1); without it, the addresses that the
-    rules decide serve as labels. The trees are fitted on `max_labelled` of them,
-    picked by hash. If they are all of one kind, so is every verdict without a
-    rule; without any, such pages are allowed. A null address or one without ://
+    rules decide serve as labels. How often suffixes and sections are blocked is
+    counted on all of them, each address once with the share of its labels that
+    block it; the trees are fitted on `max_labelled` addresses, picked by hash,
+    and one blocked half the time or more counts as blocked. If all labels are of one
+    kind, so is every verdict without a rule; without any, such pages are allowed. A null address or one without ://
     has an empty host and path, and is judged like any other. The columns get
     underscores added if `pages` has their names.
     """
@@ -95,9 +96,10 @@ def judge_urls(
     if labelled is None:
         ruled = pages.select("url", rule_for(host_of(url), path_of(url), rules).alias("r")).where("r IS NOT NULL")
         labelled = ruled.select("url", (F.col("r.verdict") == "block").cast("int").alias("blocked"))
-    sample = labelled.where("url IS NOT NULL AND blocked IS NOT NULL").orderBy(F.xxhash64("url"), "url", "blocked").limit(max_labelled)
-    sample = sample.select("url", F.col("blocked").cast("double").alias("label"), host_of(url).alias("host"), path_of(url).alias("path")).persist()
-    total, blocked = sample.agg(F.count(F.lit(1)), F.coalesce(F.sum("label"), F.lit(0.0))).first()
+    distinct = labelled.where("url IS NOT NULL AND blocked IS NOT NULL").groupBy("url").agg(F.avg("blocked").alias("share"))
+    distinct = distinct.select("url", "share", host_of(url).alias("host"), path_of(url).alias("path"))
+    total, blocked = distinct.agg(F.count(F.lit(1)), F.coalesce(F.sum("share"), F.lit(0.0))).first()
+    sample = distinct.withColumn("label", (F.col("share") >= 0.5).cast("double")).orderBy(F.xxhash64("url"), "url").limit(max_labelled)
     ruled = (
         pages.withColumn(host, host_of(url)).withColumn(path, path_of(url)).withColumn(found, rule_for(F.col(host), F.col(path), rules))
     )
@@ -105,7 +107,7 @@ def judge_urls(
         prior = blocked / total
         keys = _suffix_keys(F.col("host"), F.col("path"))
         rates = {
-            name: sample.groupBy(key.alias("key")).agg(((F.sum("label") + 20 * prior) / (F.count(F.lit(1)) + 20)).alias(name))
+            name: distinct.groupBy(key.alias("key")).agg(((F.sum("share") + 20 * prior) / (F.count(F.lit(1)) + 20)).alias(name))
             for name, key in keys.items()
         }
         assembler = VectorAssembler(inputCols=[*LEXICAL, *SUFFIXES], outputCol="features")
@@ -120,7 +122,6 @@ def judge_urls(
         open_verdict = F.col(verdict)
     else:
         ruled, open_verdict = ruled.withColumn(verdict, F.lit(None)), F.lit("block" if blocked else "allow")
-    sample.unpersist()
     return ruled.select(
         *[pages[c] for c in pages.columns], F.col(host), F.col(path), F.col(f"{found}.rule").alias(rule),
         F.coalesce(F.col(f"{found}.verdict"), open_verdict).alias(verdict),

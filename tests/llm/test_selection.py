@@ -1,6 +1,7 @@
 """Benchmark leaks, source mixing and address verdicts against plain Python."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from loanstar.llm.decontamination import drop_contaminated, find_items
 from loanstar.llm.mixing import mix_sources, repetitions
@@ -99,3 +100,17 @@ def test_trees_learn_from_labelled_addresses(spark):
     assert len(rows) == 200 and sum((r.verdict == "block") == bool(r.blocked) for r in rows) >= 190
     only = judge_urls(pages, [], labelled.where("blocked = 1")).select("verdict").distinct().collect()
     assert [r.verdict for r in only] == ["block"]
+
+
+def test_copies_of_an_address_do_not_crowd_out_others(spark):
+    """Addresses made up here: one is repeated more often than the trees take addresses."""
+    def url(i):
+        return f"http://page{i}.{'bad' if i % 2 else 'good'}.org/text", i % 2
+
+    labelled = [url(i) for i in range(400)]
+    most = spark.createDataFrame(labelled, "url string, blocked int")
+    # The address with the least hash comes first, with all its copies.
+    first = most.orderBy(F.xxhash64("url")).first()
+    pages = spark.createDataFrame([url(i) for i in range(400, 500)], "url string, blocked int")
+    rows = judge_urls(pages, [], most.union(spark.createDataFrame([tuple(first)] * 300, most.schema)), max_labelled=200).collect()
+    assert all((r.verdict == "block") == bool(r.blocked) for r in rows)
