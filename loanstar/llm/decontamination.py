@@ -8,7 +8,9 @@ bits, twice as many bins as a document of the class has shingles at most, and
 the least hash of each bin is kept. An item is sketched at every resolution.
 A bin then seldom holds more than one or two shingles of a document, so even
 one shared shingle is found more often than not, and an item with a dozen of
-them nearly always. Every pair that shares a bin's least hash is then checked by
+them nearly always. Items with few shingles are looked up by every shingle of a
+document instead, so none is missed. An item with fewer words than a shingle is in a
+document that has all its words in a row. Every pair that shares a bin's least hash is then checked by
 counting the item's shingles in the document.
 """
 
@@ -22,6 +24,8 @@ from pyspark.sql import functions as F
 from loanstar.llm.frames import free_name, send_short_batches
 from loanstar.llm.words import in_slices, shingle_sets, split_words
 
+#: Items with at most so many shingles are looked up exactly.
+FEW = 16
 MATCH = "array<struct<item_id: bigint, shared: int, item_shingles: int>>"
 
 
@@ -36,35 +40,46 @@ def sketch(shingles: np.ndarray, bits: int) -> np.ndarray:
     return shingles[np.concatenate([[True], bins[1:] != bins[:-1]])]
 
 
+def _sorted_hashes(sets: list[np.ndarray], items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All hashes of the sets in order, with the item that each is of."""
+    values = np.concatenate([np.zeros(0, np.uint64), *sets])
+    order = np.argsort(values, kind="stable")
+    return values[order], np.repeat(items, [len(s) for s in sets])[order]
+
+
+def _items_with(hashes: np.ndarray, index: tuple[np.ndarray, np.ndarray]) -> list[np.ndarray]:
+    values, items = index
+    if not len(values):
+        return []
+    start, end = np.searchsorted(values, hashes, "left"), np.searchsorted(values, hashes, "right")
+    return [items[start[i] : end[i]] for i in np.flatnonzero(end > start)]
+
+
 class ItemIndex:
-    """Items' shingle sets, searchable by a document's sketch."""
+    """Items' shingle sets, searchable by a document's sketch, or by all its shingles for items that have few."""
 
     def __init__(self, ids: list[int], sets: list[np.ndarray], percent: int):
         self.ids, self.sets, self.percent = ids, sets, percent
         self.by_class: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        few = np.array([len(s) <= FEW for s in sets], bool)
+        self.many = np.flatnonzero(~few)
+        self.exact = _sorted_hashes([s for s in sets if len(s) <= FEW], np.flatnonzero(few))
 
     def _sketches(self, bits: int) -> tuple[np.ndarray, np.ndarray]:
-        """All items' sketches at one resolution, sorted, with the item that each hash is of."""
+        """Sketches of the items with many shingles at one resolution."""
         if bits not in self.by_class:
-            own = [sketch(s, bits) for s in self.sets]
-            values = np.concatenate(own)
-            items = np.repeat(np.arange(len(own)), [len(s) for s in own])
-            order = np.argsort(values, kind="stable")
-            self.by_class[bits] = values[order], items[order]
+            self.by_class[bits] = _sorted_hashes([sketch(self.sets[k], bits) for k in self.many], self.many)
         return self.by_class[bits]
 
     def search(self, document: np.ndarray) -> list[dict]:
         if not len(document) or not self.sets:
             return []
         bits = size_class(len(document))
-        values, items = self._sketches(bits)
-        own = sketch(document, bits)
-        start, end = np.searchsorted(values, own, "left"), np.searchsorted(values, own, "right")
-        hit = np.flatnonzero(end > start)
-        if not len(hit):
+        hits = _items_with(sketch(document, bits), self._sketches(bits)) + _items_with(document, self.exact)
+        if not hits:
             return []
         found = []
-        for k in np.unique(np.concatenate([items[start[i] : end[i]] for i in hit])).tolist():
+        for k in np.unique(np.concatenate(hits)).tolist():
             at = np.searchsorted(document, self.sets[k])
             at[at == len(document)] = 0
             shared = int((document[at] == self.sets[k]).sum())
@@ -80,6 +95,8 @@ def find_items(
 
     The items are sent to the executors in blocks of about `block_chars` characters,
     one pass over the documents for all blocks; a usual benchmark is one block.
+    An item with fewer than `shingle` words has one shingle, all its words in a row,
+    and matches every text with these; a very common word as an item matches most texts.
     Null texts and texts without words match nothing, on either side; a null
     item_id is reported as null; repeated items are reported each. The column
     gets underscores added if `docs` has its name.
@@ -94,20 +111,32 @@ def find_items(
     for block in range(blocks):
         rows = usable.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
         rows.sort(key=lambda r: (r.item_id is None, r.item_id or 0, r.text))
-        sets = shingle_sets(split_words(pa.array([r.text for r in rows], pa.string())), shingle)
-        own = [(r.item_id, s) for r, s in zip(rows, sets) if len(s)]
-        sent = context.broadcast(([i for i, _ in own], [s for _, s in own]))
-        part = _search(sent, percent, shingle)(F.col("text"))
+        words = split_words(pa.array([r.text for r in rows], pa.string()))
+        lengths = np.minimum(np.diff(words.bounds), shingle)
+        # Items by the length of their shingles, which is that of the item if it is short.
+        own = {}
+        for length in np.unique(lengths[lengths > 0]).tolist():
+            sets = shingle_sets(words, length)
+            own[length] = [rows[i].item_id for i in np.flatnonzero(lengths == length)], [sets[i] for i in np.flatnonzero(lengths == length)]
+        sent = context.broadcast(own)
+        part = _search(sent, percent)(F.col("text"))
         found = part if found is None else F.concat(found, part)
     return docs.withColumn(matches, found)
 
 
-def _search(sent, percent: int, shingle: int):
+def _search(sent, percent: int):
     @F.arrow_udf(MATCH)
     def search(texts: pa.Array) -> pa.Array:
-        index = ItemIndex(*sent.value, percent)
+        indexes = {length: ItemIndex(*items, percent) for length, items in sent.value.items()}
         kind = pa.list_(pa.struct([("item_id", pa.int64()), ("shared", pa.int32()), ("item_shingles", pa.int32())]))
-        own = lambda part: pa.array([index.search(s) for s in shingle_sets(split_words(part), shingle)], kind)
+
+        def own(part: pa.Array) -> pa.Array:
+            words, found = split_words(part), [[] for _ in range(len(part))]
+            for length, index in indexes.items():
+                for matches, document in zip(found, shingle_sets(words, length)):
+                    matches += index.search(document)
+            return pa.array(found, kind)
+
         return in_slices(own)(texts)
 
     return search

@@ -30,6 +30,14 @@ def test_items_are_found_in_long_documents(spark, documents, corpus):
     assert drop_contaminated(docs, table.limit(0)).count() == docs.count()
 
 
+def test_short_items_are_always_found(spark):
+    """Items of one to seven words, each inside a longer text."""
+    items = [(i, " ".join(f"item{i}x{k}" for k in range(1 + i % 7))) for i in range(140)]
+    docs = [(i, f"{prose(i, 60 + i)} {text} {prose(i + 1, 60)}") for i, text in items] + [(500, "item6x0 item6x2 item6x1"), (501, "item1x0")]
+    found = find_items(spark.createDataFrame(docs, "doc_id bigint, text string"), spark.createDataFrame(items, "item_id bigint, text string"))
+    assert {r.doc_id: [m.item_id for m in r.matches] for r in found.collect()} == {i: [i] for i, _ in items} | {500: [], 501: []}
+
+
 def fill(sizes, weights, budget, epochs):
     """Clamp and share out again until nothing is above its limit."""
     clamped = {}
