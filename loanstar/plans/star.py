@@ -127,8 +127,13 @@ class Star:
 
     @cached_property
     def latest_staged_performance(self) -> DataFrame:
-        """Staged servicing rows, one per (loan, month) by the same winner rule."""
-        return servicing.latest_versions(staging.stage_performance(self.raw_servicing, keep_tags=True))
+        """Staged servicing rows, one per (loan, month): the rows that the merged payments keep.
+
+        Ties are broken by the payment fact's columns first, as in the merge.
+        """
+        rows = staging.stage_performance(self.raw_servicing, keep_tags=True)
+        others = [c for c in rows.columns if c not in marts.PAYMENT_MEASURES]
+        return servicing.latest_versions(rows.select(*marts.PAYMENT_MEASURES, *others))
 
     def marts(self) -> dict:
         """The five marts by name."""

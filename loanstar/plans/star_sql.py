@@ -164,7 +164,16 @@ merged_payments AS (
 )
 """
 
-# Order of staged servicing columns after the key and the load tags.
+# Order of staged servicing columns after the key and the load tags: those of the
+# payment fact first, so that ties go to the row that the merged payments keep.
+_FACT_MEASURES = (
+    "current_actual_upb", "current_loan_delinquency_status", "loan_age", "remaining_months_to_maturity",
+    "current_interest_rate", "modification_flag", "zero_balance_code", "zero_balance_effective_date",
+)
 STAGED_TIE_ORDER = ", ".join(
-    f"{c} DESC NULLS LAST" for c in SERVICING_FIELDS if c not in ("loan_sequence_number", "monthly_reporting_period")
+    f"{c} DESC NULLS LAST"
+    for c in (
+        *_FACT_MEASURES,
+        *[f for f in SERVICING_FIELDS if f not in (*_FACT_MEASURES, "loan_sequence_number", "monthly_reporting_period")],
+    )
 )

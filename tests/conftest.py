@@ -49,10 +49,14 @@ def odd_dir():
 
 
 def duck_over(folder: str) -> duckdb.DuckDBPyConnection:
+    """The landed tables of `folder` as views; a table may be one file or a folder of files."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for table in TABLES:
-        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{folder}/{table}.parquet')")
+        path = f"{folder}/{table}.parquet"
+        if os.path.exists(path):
+            files = f"{path}/*.parquet" if os.path.isdir(path) else path
+            con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{files}')")
     return con
 
 

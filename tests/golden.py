@@ -107,3 +107,17 @@ def write_with_faults(spark, folder):
     spark.createDataFrame(orig, _schema(ORIGINATION_FIELDS)).write.parquet(f"{folder}/orig_records.parquet")
     spark.createDataFrame(svcg, _schema(SERVICING_FIELDS)).write.parquet(f"{folder}/svcg_records.parquet")
     return folder
+
+
+def write_servicing(spark, folder, rows):
+    """Landed servicing rows made up by a test, next to the portfolio's originations.
+
+    Each row is a dict of raw fields; `file_name` and `loaded_at` have defaults.
+    """
+    landed = []
+    for row in rows:
+        values = dict.fromkeys(SERVICING_FIELDS) | {"current_actual_upb": "1000"} | row
+        landed.append((*[values[f] for f in SERVICING_FIELDS], row.get("file_name", "svcg_a.txt"), 2021, row.get("loaded_at", LOADED)))
+    spark.createDataFrame(origination_rows(), _schema(ORIGINATION_FIELDS)).write.parquet(f"{folder}/orig_records.parquet")
+    spark.createDataFrame(landed, _schema(SERVICING_FIELDS)).write.parquet(f"{folder}/svcg_records.parquet")
+    return folder

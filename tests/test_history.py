@@ -8,11 +8,11 @@ import pytest
 from loanstar.operators import movements, portfolio, servicing
 from loanstar.operators.marts import payment_flags
 from loanstar.plans.history import borrower_history
-from loanstar.plans.servicing import merge_servicing_corrections
+from loanstar.plans.servicing import LOSS_AMOUNTS_BY_VINTAGE_SQL, loss_amounts_by_vintage, merge_servicing_corrections
 from loanstar.plans.star import Star
 from loanstar.sources.layouts import ORIGINATION_FIELDS, SERVICING_FIELDS
-from tests.conftest import assert_same_rows, rows_of_spark
-from tests.golden import _schema, write_golden
+from tests.conftest import assert_same_rows, duck_over, rows_of_duck, rows_of_spark
+from tests.golden import _schema, write_golden, write_servicing
 
 MEASURES = (
     "loan_sequence_number string, monthly_reporting_period date, current_actual_upb bigint, "
@@ -140,3 +140,16 @@ def test_merge_rewrites_only_the_months_of_new_loads(spark):
     assert {part for part, _ in files() ^ before} == {"monthly_reporting_period=2021-01-01"}
     assert_same_rows(rows_of_spark(again), rows_of_spark(Star.from_folder(spark, path).merged_payments))
     assert {r[0]: r[1] for r in again.where("monthly_reporting_period = '2021-01-01'").select("loan_sequence_number", "delinquency_months").collect()}["L77"] == 9
+
+
+def test_losses_follow_the_merge_when_versions_tie(spark):
+    # Made up: two versions alike in load time and file; the merge keeps the higher rate, which has no loss exit.
+    month = {"monthly_reporting_period": "202101", "current_loan_delinquency_status": "4"}
+    loss = {"zero_balance_code": "03", "actual_loss_calculation": "-500", "expenses": "-20", "zero_balance_removal_upb": "900"}
+    folder = write_servicing(spark, tempfile.mkdtemp(prefix="ties-"), [
+        {"loan_sequence_number": "L01", "current_interest_rate": "5", **month},
+        {"loan_sequence_number": "L01", "current_interest_rate": "4", **month, **loss},
+        {"loan_sequence_number": "L02", "current_interest_rate": "4", **month, **loss},
+    ])
+    assert [tuple(r)[:2] for r in loss_amounts_by_vintage(spark, folder).collect()] == [(2018, 1)]
+    assert [r[:2] for r in rows_of_duck(duck_over(folder), LOSS_AMOUNTS_BY_VINTAGE_SQL)] == [(2018, 1)]

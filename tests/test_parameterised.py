@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from loanstar.operators.servicing import merge_servicing
@@ -109,6 +110,10 @@ def test_forecast_conserves_loans(spark, odd_dir):
 
 def test_model_is_deterministic_and_ranks_defaults(spark):
     folder = scale_dir("sf0.1")
+    # A session that has observed a query must still be able to score.
+    seen = Observation()
+    spark.range(5).observe(seen, F.count(F.lit(1)).alias("rows")).collect()
+    assert seen.get["rows"] == 5
     first = lifecycle.default_probability_model(spark, folder)
     labels = reports.loan_outcomes(spark, folder).select(
         "loan_sequence_number", F.col("ever_defaulted").cast("double").alias("label"))
