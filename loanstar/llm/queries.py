@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanstar.llm import chat_format, co_training, decontamination, mixing, near_duplicates, pitman_yor, quality_rules, sharding, token_files, url_filter
+from loanstar.llm import chat_format, co_training, decontamination, mixing, near_duplicates, pair_merging, pitman_yor, quality_rules, sharding, token_files, url_filter
 from loanstar.llm.tokenizer import read_description
 from loanstar.session import new_work_dir
 
@@ -105,6 +105,26 @@ def mixture(spark: SparkSession, folder: str) -> DataFrame:
     return taken.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
 
 
+def token_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode all documents and decode them again: tokens per document, and checksums of ids and decoded text.
+
+    ids_sha256 is over the ids as little-endian unsigned 32-bit integers.
+    """
+    description = _tokenizer("word_bpe_49k.json", tokenizer_dir)
+    encoded = pair_merging.encode_texts(table(spark, folder, "documents").select("doc_id", "text"), description)
+    sent = spark.sparkContext.broadcast(description)
+
+    @F.arrow_udf("n_tokens bigint, ids_sha256 string, decoded_sha256 string")
+    def digests(ids: pa.Array) -> pa.Array:
+        sha = lambda data: hashlib.sha256(data).hexdigest()
+        lengths = ids.value_lengths().cast(pa.int64())
+        of_ids = [sha(own.values.to_numpy().astype("<u4").tobytes()) for own in ids]
+        of_text = [sha(text.as_buffer()) for text in pair_merging.decoded_texts(ids, sent.value)]
+        return pa.StructArray.from_arrays([lengths, pa.array(of_ids, pa.string()), pa.array(of_text, pa.string())], ["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return encoded.select("doc_id", digests("token_ids").alias("d")).select("doc_id", "d.*")
+
+
 def formatted_conversations(conversations: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Format conversations for training, and check values of what the tokens and the loss mask hold.
 
