@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanstar.llm import chat_format, co_training, decontamination, mixing, near_duplicates, pair_merging, pitman_yor, quality_rules, sharding, token_files, url_filter
+from loanstar.llm import chat_format, co_training, decontamination, mixing, near_duplicates, pair_merging, periodic_runs, pitman_yor, quality_rules, sharding, source_audit, token_files, url_filter
+from loanstar.llm.source_audit import SOURCE_AUDIT_SQL
 from loanstar.llm.tokenizer import read_description
 from loanstar.session import new_work_dir
 
@@ -125,6 +126,34 @@ def token_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None
     return encoded.select("doc_id", digests("token_ids").alias("d")).select("doc_id", "d.*")
 
 
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How differently the sources of each language use words, and each source's own words."""
+    return source_audit.audit_sources(table(spark, folder, "documents"))
+
+
+def periodic_text(docs: DataFrame) -> DataFrame:
+    """The runs of repeated text in each document: how many, the longest, and checksums of all runs and of what is left.
+
+    Of runs equally long the first counts, then the one with the shortest period.
+    runs_sha256 is over a line `start,length,period` for each run.
+    """
+    runs = F.col("repeats.runs")
+    longest = F.array_min(F.transform(runs, lambda r: F.struct((-r.length).alias("less"), r.start.alias("start"), r.period.alias("period"))))
+    lines = F.transform(runs, lambda r: F.concat(F.concat_ws(",", r.start.cast("string"), r.length.cast("string"), r.period.cast("string")), F.lit("\n")))
+    found = periodic_runs.find_runs(docs.select("doc_id", "text")).select("doc_id", "repeats", longest.alias("top"), lines.alias("lines"))
+    length = -F.col("top.less")
+    return found.select(
+        "doc_id",
+        F.size("repeats.runs").cast("long").alias("n_runs"),
+        F.col("top.start").alias("start"),
+        length.alias("length"),
+        F.col("top.period").alias("period"),
+        F.call_function("div", 1000 * length, F.col("top.period")).alias("exponent_milli"),
+        F.sha2(F.array_join("lines", ""), 256).alias("runs_sha256"),
+        F.sha2("repeats.collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
 def formatted_conversations(conversations: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Format conversations for training, and check values of what the tokens and the loss mask hold.
 
