@@ -39,7 +39,7 @@ class PairMerger:
     but changes nothing.
     """
 
-    def __init__(self, description: str, remembered: int = 1_000_000):
+    def __init__(self, description: str, remembered: int = 1_500_000):
         self.tokenizer = load_tokenizer(description)
         model, special = json.loads(description)["model"], json.loads(description)["added_tokens"]
         if model["type"] != "BPE" or model["continuing_subword_prefix"] or model["ignore_merges"] or model["dropout"]:
@@ -54,26 +54,27 @@ class PairMerger:
         self.merges = [(self.ids[a], self.ids[b], self.ids[a + b]) for a, b in pairs]
         self.ranks = {a << _SHIFT | b: rank for rank, (a, b, _) in enumerate(self.merges)}
         self.gap = self.tokenizer.get_vocab_size()
-        self.remembered, self.known = remembered, {}
-
-    def _start_symbols(self, pieces: list[str]) -> list[int]:
-        """Ids of the pieces' characters, the last one with the mark of a word's end, and a gap after each piece."""
-        ids, symbols = self.ids, []
-        for piece in pieces:
-            symbols += [ids[c] for c in piece[:-1]]
-            symbols += (ids[piece[-1] + self.suffix], self.gap)
-        return symbols
-
-    def _cut(self, word: str) -> list[int]:
-        """Symbols to start from: merges stay within pieces, and control strings are tokens already."""
-        symbols, start = [], 0
+        self.remembered = remembered
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known: dict[str, bytes] = {}
+        self.pieces = {text: np.array([i], "<u4").tobytes() for text, i in self.special.items()}
+
+    def _cut(self, word: str, normal: str | None = None) -> list[str]:
+        """Pieces that merges stay within; a control string is one of its own. `normal` is the normalized word, if known."""
+        if normal is not None and not self.control.search(word):
+            # Plain letters are one piece, whatever else the pre-tokenizer does.
+            plain = normal.isascii() and normal.isalpha()
+            return [normal] if plain else [p for p, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+        pieces, start = [], 0
         for found in [*self.control.finditer(word), None]:
             text = self.tokenizer.normalizer.normalize_str(word[start : found.start() if found else None])
-            symbols += self._start_symbols([p for p, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)])
+            pieces += [p for p, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
             if found:
-                symbols += (self.special[found.group()], self.gap)
+                pieces.append(found.group())
                 start = found.end()
-        return symbols
+        return pieces
 
     def merge(self, symbols: list[int]) -> np.ndarray:
         """Apply all merges to a row of symbols; places that were merged away hold -1."""
@@ -110,28 +111,38 @@ class PairMerger:
                     break
         return np.array(row[1:-1], np.int64)
 
-    def _learn(self, words: list[str]) -> None:
-        """Encode words not met before and keep their ids."""
-        row, ends = [], []
-        normal = self.tokenizer.normalizer.normalize_str(" ".join(words)).split(" ")
-        for i, word in enumerate(words):
-            simple = len(normal) == len(words) and normal[i].isascii() and normal[i].isalpha()
-            row += self._start_symbols([normal[i]]) if simple else self._cut(word)
+    def _learn_pieces(self, pieces: list[str]) -> None:
+        """Merge the characters of new pieces, the last one with the mark of a word's end."""
+        ids, row, ends = self.ids, [], []
+        for piece in pieces:
+            row += [ids[c] for c in piece[:-1]]
+            row += (ids[piece[-1] + self.suffix], self.gap)
             ends.append(len(row))
         merged = self.merge(row)
         kept = (merged >= 0) & (merged != self.gap)
-        ids, stops = merged[kept].astype("<u4").tobytes(), 4 * np.concatenate([[0], np.cumsum(kept)])[ends]
+        data, stops = merged[kept].astype("<u4").tobytes(), 4 * np.concatenate([[0], np.cumsum(kept)])[ends]
         start = 0
-        for word, stop in zip(words, stops.tolist()):
-            self.known[word] = ids[start:stop]
+        for piece, stop in zip(pieces, stops.tolist()):
+            self.pieces[piece] = data[start:stop]
             start = stop
 
+    def _learn(self, words: list[str]) -> None:
+        """Encode words not met before and keep their ids."""
+        normal = self.tokenizer.normalizer.normalize_str(" ".join(words)).split(" ")
+        if len(normal) != len(words):
+            normal = [None] * len(words)
+        cut = list(map(self._cut, words, normal))
+        new = {piece for pieces in cut for piece in pieces if piece not in self.pieces}
+        self._learn_pieces(sorted(new))
+        for word, pieces in zip(words, cut):
+            self.known[word] = self.pieces[pieces[0]] if len(pieces) == 1 else b"".join([self.pieces[p] for p in pieces])
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts, one after the other, and the bounds of each text's."""
         words = split_words(texts, lower=False)
         vocabulary = words.vocabulary.to_pylist()
         if len(self.known) + len(vocabulary) > self.remembered:
-            self.known.clear()
+            self._forget()
         new = [w for w in vocabulary if w not in self.known]
         if new:
             self._learn(new)
