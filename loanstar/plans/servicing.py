@@ -13,6 +13,7 @@ from loanstar.operators import forecast, servicing
 from loanstar.plans.star import Star
 from loanstar.plans.star_sql import MERGED_PAYMENTS_CTE, STAGED_TIE_ORDER, STAR_SCHEMA_SQL, month_sql
 from loanstar.session import shared_dir
+from loanstar.sources.monthly import read_months
 from loanstar.sources.tables import append_run, next_run, read_if_stored
 from loanstar.streaming import servicing as streams
 
@@ -29,7 +30,7 @@ def merge_servicing_corrections(spark: SparkSession, folder, target: str = None)
     star = Star.from_folder(spark, folder)
     target = target or f"{shared_dir(spark)}/merged-payments-{folder_key(folder)}"
     rows, loads = star.tagged_payments, star.raw_servicing.select("file_name", "loaded_at").distinct()
-    merged = read_if_stored(spark, f"{target}-loads") if read_if_stored(spark, target) is not None else None
+    merged = read_if_stored(spark, f"{target}-loads") if read_months(spark, target) is not None else None
     if merged is None:
         streams.merge_batch(spark, rows, target)
         append_run(loads, f"{target}-loads", 0)
@@ -50,8 +51,11 @@ def _of_loads(rows: DataFrame, loads: DataFrame, how: str) -> DataFrame:
 
 
 def folder_key(folder) -> str:
-    """A short stable name for a landing folder."""
-    return hashlib.sha256(str(folder).encode("utf-8")).hexdigest()[:16]
+    """A short stable name for a landing folder, or for the folders that a prepared Star reads."""
+    folders = folder.folders if isinstance(folder, Star) else (folder,)
+    if not folders:
+        raise ValueError("these tables come from no folder, so name a target to keep the result in")
+    return hashlib.sha256("\n".join(map(str, folders)).encode("utf-8")).hexdigest()[:16]
 
 
 def payments_as_of(spark: SparkSession, folder: str, as_of: dt.datetime) -> DataFrame:

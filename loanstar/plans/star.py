@@ -12,7 +12,7 @@ from functools import cached_property, reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from loanstar.operators import marts, servicing, staging
-from loanstar.sources import tables
+from loanstar.sources import monthly, tables
 
 
 class Star:
@@ -64,7 +64,7 @@ class Star:
         for name in ("dim_date", "dim_borrower", "dim_loan_terms", "fct_loan_originations", "fct_loan_payments"):
             star.__dict__[name] = spark.table(f"{database}.{name}")
         if merged is not None:
-            star.__dict__["merged_payments"] = spark.read.parquet(merged).select(*servicing.MERGED_COLUMNS)
+            star.__dict__["merged_payments"] = monthly.read_months(spark, merged).select(*servicing.MERGED_COLUMNS)
         return star
 
     def _from_each_folder(self, read) -> DataFrame:

@@ -10,6 +10,7 @@ from loanstar.operators.marts import payment_flags
 from loanstar.plans.history import borrower_history
 from loanstar.plans.servicing import LOSS_AMOUNTS_BY_VINTAGE_SQL, loss_amounts_by_vintage, merge_servicing_corrections
 from loanstar.plans.star import Star
+from loanstar.sources.monthly import read_months
 from loanstar.sources.layouts import ORIGINATION_FIELDS, SERVICING_FIELDS
 from tests.conftest import assert_same_rows, duck_over, rows_of_duck, rows_of_spark
 from tests.golden import _schema, write_golden, write_servicing
@@ -124,7 +125,7 @@ def test_merge_rewrites_only_the_months_of_new_loads(spark):
     path, target = tempfile.mkdtemp(prefix="landed-"), tempfile.mkdtemp(prefix="merged-") + "/payments"
     write_golden(spark, path)
     merge_servicing_corrections(spark, path, target)
-    files = lambda: {(f.split("/")[-2], f) for f in spark.read.parquet(target).inputFiles()}
+    files = lambda: {(f.split("/")[-2], f) for f in read_months(spark, target).inputFiles()}
     before = files()
     merge_servicing_corrections(spark, path, target)
     assert files() == before
