@@ -35,6 +35,30 @@ def point_table(spark: SparkSession, database: str, name: str, path: str, schema
         spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
 
 
+def _stored_at(spark: SparkSession, qualified: str) -> tuple | None:
+    """Folder and schema that a catalog table has now; None if there is no such table."""
+    if not spark.catalog.tableExists(qualified):
+        return None
+    (found,) = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified}").where("col_name = 'Location'").select("data_type").collect()
+    return found[0], spark.table(qualified).schema
+
+
+def point_tables(spark: SparkSession, database: str, paths: dict) -> None:
+    """Make several tables read new folders; if one can't, all read their old folders again."""
+    before = {}
+    try:
+        for name, path in paths.items():
+            before[name] = _stored_at(spark, f"{database}.{name}")
+            point_table(spark, database, name, path, spark.read.parquet(path).schema)
+    except Exception:
+        for name, old in before.items():
+            if old is None:
+                spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")
+            else:
+                point_table(spark, database, name, *old)
+        raise
+
+
 def write_version(df: DataFrame, database: str, name: str, root: str, partition_by=()) -> str:
     """Write `df` to a new version folder of `database.name` below `root`; return the folder."""
     path = version_path(root, database, name)
@@ -50,15 +74,15 @@ def publish_tables(spark: SparkSession, frames: dict, database: str, root: str)
 
     The writes run as concurrent Spark jobs, so small dimensions do not wait
     behind the large fact. No table is repointed unless every write
-    succeeded, so a failed rebuild leaves all previous tables readable and
-    consistent with each other. Returns the folder written per table.
+    succeeded, and a failure while repointing takes back what was done, so a failed
+    rebuild leaves all previous tables readable and consistent with each other.
+    Returns the folder written per table.
     """
     names = list(frames)
     with ThreadPoolExecutor(max_workers=len(names)) as pool:
         futures = {name: pool.submit(write_version, frames[name], database, name, root) for name in names}
         paths = {name: futures[name].result() for name in names}
-    for name in names:
-        point_table(spark, database, name, paths[name], spark.read.parquet(paths[name]).schema)
+    point_tables(spark, database, paths)
     return paths
 
 
