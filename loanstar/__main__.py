@@ -18,11 +18,11 @@ import datetime as dt
 import inspect
 import sys
 
-from loanstar.plans import build, explorer, history, landing, lifecycle, quality, refresh, reports, servicing
+from loanstar.plans import build, endings, explorer, history, landing, lifecycle, quality, refresh, reports, servicing, updates, withdrawals
 from loanstar.plans.star import Star
 from loanstar.session import build_session
 
-MODULES = (reports, explorer, build, quality, servicing, lifecycle, history, landing, refresh)
+MODULES = (reports, explorer, build, quality, servicing, lifecycle, endings, history, landing, refresh, updates, withdrawals)
 
 
 def jobs() -> dict:
@@ -55,10 +55,11 @@ def _value(text: str):
 
 
 def parameters(job, items) -> dict:
-    """Values of name=value items; a parameter that the job declares as text stays as it is written."""
+    """Values of name=value items; a parameter that the job declares as text, or as a list of texts, stays as it is written."""
     declared = inspect.signature(job).parameters
+    read = {"str": str, "list": lambda text: text.split(",")}
     pairs = [item.split("=", 1) for item in items]
-    return {name: text if name in declared and declared[name].annotation == "str" else _value(text) for name, text in pairs}
+    return {name: read.get(declared[name].annotation if name in declared else None, _value)(text) for name, text in pairs}
 
 
 def main(argv=None) -> int:

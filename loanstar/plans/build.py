@@ -7,12 +7,15 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanstar.operators import quality
+from loanstar.operators import marts as operators
+from loanstar.operators import portfolio, quality, staging
 from loanstar.operators.joins import lookup_join
+from loanstar.operators.servicing import latest_versions
 from loanstar.plans.star import Star
-from loanstar.plans.star_sql import STAR_SCHEMA_SQL
+from loanstar.plans.star_sql import MERGED_PAYMENTS_CTE, ORIGINATION_TIE_ORDER, STAR_SCHEMA_SQL
 from loanstar.plans.storage import publish_table, publish_tables
 from loanstar.session import shared_dir
+from loanstar.sources import tables
 
 MART_NAMES = ("dim_date", "dim_borrower", "dim_loan_terms", "fct_loan_originations", "fct_loan_payments")
 
@@ -71,15 +74,9 @@ def build_marts(
     as `database.data_quality_results`. Returns (table_name, row_count) of
     the stored marts.
     """
-    root = root or shared_dir(spark)
     star = Star.from_folder(spark, folder, vintages)
     star.publish_staging_views()
-    marts = star.marts()
-    by_loan = ("loan_sequence_number", "monthly_reporting_period")
-    marts["fct_loan_payments"] = marts["fct_loan_payments"].repartitionByRange(*by_loan).sortWithinPartitions(*by_loan)
-    publish_tables(spark, {name: marts[name] for name in MART_NAMES}, database, root)
-    stored = {name: spark.table(f"{database}.{name}") for name in MART_NAMES}
-    publish_table(spark, quality.data_quality_tests(stored), database, "data_quality_results", root)
+    stored = _store_marts(spark, star.marts(), database, root)
     counts = [
         stored[name].agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
         for name in MART_NAMES
@@ -87,6 +84,79 @@ def build_marts(
     return reduce(DataFrame.unionByName, counts)
 
 
+def _store_marts(spark: SparkSession, marts: dict, database: str, root: str = None, others: dict = None) -> dict:
+    """Store the five marts, and any `others`, as one set; run the quality tests on them; return the stored marts."""
+    root = root or shared_dir(spark)
+    by_loan = ("loan_sequence_number", "monthly_reporting_period")
+    payments = marts["fct_loan_payments"].repartitionByRange(*by_loan).sortWithinPartitions(*by_loan)
+    publish_tables(spark, {name: marts[name] for name in MART_NAMES} | {"fct_loan_payments": payments} | (others or {}), database, root)
+    stored = {name: spark.table(f"{database}.{name}") for name in MART_NAMES}
+    publish_table(spark, quality.data_quality_tests(stored), database, "data_quality_results", root)
+    return stored
+
+
+def dim_date(spark: SparkSession, folder: str, root: str = None, database: str = "marts", rebuild: bool = True) -> DataFrame:
+    """The calendar as a build run stores it; `rebuild=False` reads the one stored last."""
+    if rebuild:
+        build_marts(spark, folder, root, database)
+    return spark.table(f"{database}.dim_date").orderBy("date_day")
+
+
+def build_corrected_marts(spark: SparkSession, folder: str, root: str = None, database: str = "corrected_marts") -> DataFrame:
+    """Build marts in which each loan and each loan-month counts once, and list the loans.
+
+    Of a loan's origination records the one loaded last counts, then the one in the
+    greatest file, then the greatest by its staged columns. Loans whose record has no
+    original balance go to `loans_set_aside` instead. Payments are the merged ones. So
+    all declared tests hold, and loading files in another order, or twice, gives the same
+    marts.
+    """
+    star = Star.from_folder(spark, folder)
+    records = latest_versions(staging.stage_originations(star.raw_originations, keep_tags=True), keys=("loan_sequence_number",))
+    complete = records.where("original_upb IS NOT NULL")
+    marts = star.marts() | {
+        "dim_borrower": operators.dim_borrower(complete),
+        "dim_loan_terms": operators.dim_loan_terms(complete),
+        "fct_loan_originations": operators.fct_loan_originations(complete),
+        "fct_loan_payments": star.merged_payments.drop("loaded_at"),
+    }
+    stored = _store_marts(spark, marts, database, root, {"loans_set_aside": records.where("original_upb IS NULL")})
+    loans = stored["fct_loan_originations"].join(stored["dim_borrower"].select("loan_sequence_number", "credit_score_band", "dti_band"), "loan_sequence_number", "left")
+    return loans.join(portfolio.loan_outcomes(stored["fct_loan_payments"]), "loan_sequence_number", "left").select(
+        "loan_sequence_number",
+        F.col("source_vintage_year").alias("vintage_year"),
+        "original_upb",
+        "credit_score_band",
+        "dti_band",
+        F.coalesce("months_observed", F.lit(0)).cast("bigint").alias("months_reported"),
+        F.coalesce("ever_defaulted", F.lit(False)).alias("ever_defaulted"),
+    )
+
+
+def build_from_vintage_tables(
+    spark: SparkSession, folder: str, originations: list, servicing: list, root: str = None, database: str = "vintage_marts"
+) -> DataFrame:
+    """Build the marts from one raw table per vintage and kind, and list each vintage's loans.
+
+    `originations` and `servicing` name the tables as `vintage:table`, such as
+    `2019:orig_2019`; each is a Parquet dataset `<table>.parquet` in `folder` with the 32
+    fields of its layout. A table's vintage is the one it is named with, whatever its
+    rows say. A vintage may lack either table, and their order doesn't matter.
+    """
+    star = Star(*[tables.vintage_tables(spark, folder, kind, named) for kind, named in (("orig", originations), ("svcg", servicing))])
+    star.publish_staging_views()
+    stored = _store_marts(spark, star.marts(), database, root)
+    loans = stored["fct_loan_originations"].groupBy(F.col("source_vintage_year").alias("vintage_year"), "loan_sequence_number")
+    outcomes = portfolio.loan_outcomes(stored["fct_loan_payments"])
+    return loans.agg(F.count(F.lit(1)).alias("origination_rows")).join(outcomes, "loan_sequence_number", "left").select(
+        "vintage_year",
+        "loan_sequence_number",
+        "origination_rows",
+        F.coalesce("months_observed", F.lit(0)).cast("bigint").alias("payment_rows"),
+        F.coalesce("ever_defaulted", F.lit(False)).alias("ever_defaulted"),
+    )
+
+
 def export_payments_by_vintage(
     spark: SparkSession, folder: str, root: str = None, database: str = "exports", partitions: int = None
 ) -> DataFrame:
@@ -140,6 +210,35 @@ UNION ALL SELECT 'fct_loan_originations', count(*) FROM fct_loan_originations
 UNION ALL SELECT 'fct_loan_payments', count(*) FROM fct_loan_payments
 """
 
+BUILD_CORRECTED_MARTS_SQL = STAR_SCHEMA_SQL + MERGED_PAYMENTS_CTE + f""",
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY loan_sequence_number ORDER BY loaded_at DESC, file_name DESC, {ORIGINATION_TIE_ORDER}) AS version_rank
+    FROM tagged_originations
+),
+payments AS (
+    SELECT loan_sequence_number, count(*) AS months, bool_or(is_default_event) AS defaulted FROM merged_payments GROUP BY 1
+)
+SELECT r.loan_sequence_number, source_vintage_year AS vintage_year, original_upb, b.credit_score_band, b.dti_band,
+       coalesce(months, 0) AS months_reported, coalesce(defaulted, false) AS ever_defaulted
+FROM ranked r
+JOIN dim_borrower b
+  ON b.loan_sequence_number = r.loan_sequence_number AND b.credit_score IS NOT DISTINCT FROM r.credit_score
+ AND b.original_dti IS NOT DISTINCT FROM r.original_dti AND b.number_of_borrowers IS NOT DISTINCT FROM r.number_of_borrowers
+ AND b.first_time_homebuyer_flag IS NOT DISTINCT FROM r.first_time_homebuyer_flag
+LEFT JOIN payments p ON p.loan_sequence_number = r.loan_sequence_number
+WHERE version_rank = 1 AND original_upb IS NOT NULL
+"""
+
+BUILD_FROM_VINTAGE_TABLES_SQL = STAR_SCHEMA_SQL + """,
+payments AS (
+    SELECT loan_sequence_number, count(*) AS rows, bool_or(is_default_event) AS defaulted FROM fct_loan_payments GROUP BY 1
+)
+SELECT source_vintage_year AS vintage_year, o.loan_sequence_number, count(*) AS origination_rows,
+       coalesce(any_value(rows), 0) AS payment_rows, coalesce(any_value(defaulted), false) AS ever_defaulted
+FROM fct_loan_originations o LEFT JOIN payments p ON p.loan_sequence_number = o.loan_sequence_number
+GROUP BY 1, 2
+"""
+
 EXPORT_PAYMENTS_BY_VINTAGE_SQL = STAR_SCHEMA_SQL + """,
 vintages AS (
     SELECT loan_sequence_number, min(source_vintage_year) AS vintage_year

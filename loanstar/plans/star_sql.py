@@ -54,7 +54,12 @@ STG_ORIGINATIONS_SELECT = (
         for f in ORIGINATION_FIELDS
         if f != "loan_sequence_number"
     )
-    + " FROM orig_records"
+    + ", file_name, loaded_at FROM orig_records"
+)
+
+# Order of staged origination columns after the loan and the load tags.
+ORIGINATION_TIE_ORDER = ", ".join(
+    f"{c} DESC NULLS LAST" for c in ("source_vintage_year", *[f for f in ORIGINATION_FIELDS if f != "loan_sequence_number"])
 )
 
 STG_PERFORMANCE_SELECT = (
@@ -77,7 +82,8 @@ PAYMENT_FLAGS_SQL = f"""
 """
 
 STAR_SCHEMA_SQL = f"""
-WITH stg_originations AS ({STG_ORIGINATIONS_SELECT}),
+WITH tagged_originations AS ({STG_ORIGINATIONS_SELECT}),
+stg_originations AS (SELECT * EXCLUDE (file_name, loaded_at) FROM tagged_originations),
 stg_performance AS ({STG_PERFORMANCE_SELECT}),
 dim_borrower AS (
     SELECT DISTINCT loan_sequence_number, credit_score,

@@ -12,6 +12,9 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from loanstar.sources.layouts import KINDS, text_schema
 
 ORIGINATION_RECORDS = "orig_records"
 SERVICING_RECORDS = "svcg_records"
@@ -106,6 +109,14 @@ def union_vintages(frames: dict) -> DataFrame:
     return result
 
 
+def vintage_tables(spark: SparkSession, folder: str, kind: str, named: list) -> DataFrame:
+    """Raw tables of one kind (orig or svcg), named `vintage:table`, taken together; no tables give no rows."""
+    if not named:
+        return spark.createDataFrame([], text_schema(KINDS[kind]).add("file_vintage", T.IntegerType()))
+    pairs = [name.split(":", 1) for name in named]
+    return union_vintages({int(year): spark.read.parquet(table_path(folder, table)).select(*KINDS[kind]) for year, table in pairs})
+
+
 def inbound_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Raw lines of delivered files that are not landed yet."""
     return read_table(spark, folder, INBOUND_LINES)
