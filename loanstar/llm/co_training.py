@@ -198,7 +198,7 @@ def score_quality(
     don't count, and of several for a document the lowest does. At most `max_labelled`
     labels are learned, picked by hash, of which a quarter only calibrate; all whole
     texts are scored. Each round a view teaches the other a share of all documents
-    without a label, which grows by `taught`. Scores are probabilities; documents below `threshold` aren't kept. Null
+    but those whose labels are learned, which grows by `taught`. Scores are probabilities; documents below `threshold` aren't kept. Null
     texts, sources and languages count as empty or unknown, and each row gets a
     score. If the labels are all of one kind, so are the scores; without labels all
     are 1.
@@ -217,11 +217,11 @@ def score_quality(
     def views_of(texts: pa.Array, sources: pa.Array, langs: pa.Array) -> pa.Array:
         return in_slices(views)(texts, sources, langs)
 
-    # Joined once, so that features are shuffled once, and texts never.
-    featured = docs.select("doc_id", views_of("text", "source", "lang").alias("v")).select("doc_id", "v.*").join(known, "doc_id", "left")
+    featured = docs.select("doc_id", views_of("text", "source", "lang").alias("v")).select("doc_id", "v.*")
     featured = stored(docs.sparkSession, featured, "quality-features")
-    # At most max_labelled ids, and as many rows for the driver.
-    sampled = featured.join(F.broadcast(picked.select("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    # At most max_labelled ids, and as many rows for the driver. So neither texts nor features are shuffled.
+    picked = F.broadcast(stored(docs.sparkSession, picked, "quality-labels"))
+    sampled = featured.join(picked, "doc_id").dropDuplicates(["doc_id"])
     held = F.pmod(F.xxhash64(F.lit(8), "doc_id"), F.lit(4)) == 0
     sample = sampled.select("doc_id", "label", held.alias("held"), "words", "page").toArrow().sort_by("doc_id").combine_chunks()
     label = sample.column("label").to_numpy().astype(float)
@@ -232,7 +232,7 @@ def score_quality(
 
     views = [View.of(sample.column(name).combine_chunks()) for name in ("words", "page")]
     taking_part = np.flatnonzero(~aside)
-    unlabelled = featured.where("label IS NULL")
+    unlabelled = featured.join(picked, "doc_id", "left_anti")
     models = co_train([v.take(taking_part) for v in views], label[taking_part], unlabelled, rounds, taught)
     rows = np.flatnonzero(aside)
     scales = [platt(view.take(rows).odds(model), label[rows]) for view, model in zip(views, models)]
