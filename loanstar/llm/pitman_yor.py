@@ -12,7 +12,9 @@ Seating is sampled by Gibbs sweeps. A sweep seats all customers of a dish in a
 restaurant anew, given all else, and accepts the new seating by the ratio of
 its weights (Metropolis within Gibbs). Large parties are seated in groups that
 grow with the party, so a sweep over a count c takes about log c steps.
-Probabilities of the shared restaurants come from seatings averaged over sweeps.
+Probabilities of the shared restaurants come from seatings averaged over sweeps. Given
+those, the words' own restaurants are sampled again, and the chances that they give a
+word are averaged over the samples.
 
 How the work is spread: documents are packed into blocks with a vocabulary
 each. Blocks send their counts of word pairs to context buckets by the hash of the
@@ -31,6 +33,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,6 +46,8 @@ _FIRST = CLASSES - 1
 _BLOCKS = (
     "block bigint, doc_ids array<bigint>, held array<boolean>, ends array<bigint>, hashes binary, classes binary, codes binary"
 )
+_PLACES = {"own": np.uint32, "parts": np.uint32, "draw": np.uint16}
+_PLACED = "block bigint, doc_ids array<bigint>, held array<boolean>, ends array<bigint>, codes binary, own binary, parts binary, draw binary"
 _PAIRS = "bucket bigint, block bigint, contexts binary, classes binary, followers binary, words binary, counts binary"
 _CONTEXTS = (
     "bucket bigint, blocks array<bigint>, n_contexts array<int>, n_pairs array<int>, context_at binary, pair_at binary, "
@@ -59,6 +64,15 @@ _ANSWERS = "block bigint, bucket bigint, customers binary, logs binary"
 _SCORES = "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
 
 
+def _bytes(values: np.ndarray) -> bytes:
+    """Numbers as compressed bytes. Most are small, and all of them are stored and shuffled."""
+    return zstandard.compress(values.tobytes(), 3)
+
+
+def _numbers(data: bytes, kind) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(data), kind)
+
+
 def _bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
     return (hashes >> np.uint64(32)).astype(np.int64) * buckets >> 32
 
@@ -82,6 +96,12 @@ class Spread(NamedTuple):
         return np.where(self.words[at] == contexts, self.parts[at], 1)
 
 
+    def places(self, hashes: np.ndarray) -> dict[str, np.ndarray]:
+        """What decides a pair's bucket: the first word's own bucket and parts, and the second word's draw among them."""
+        own = _bucket_of(hashes, self.buckets).astype(np.uint32)
+        return {"own": own, "parts": self.parts_of(hashes).astype(np.uint32), "draw": hashes.astype(np.uint16)}
+
+
 class Totals(NamedTuple):
     """What a bucket has to know about all others."""
 
@@ -116,27 +136,26 @@ def pack_block(doc_ids: pa.Array, held: pa.Array, texts: pa.Array, block: int) -
     columns = {name: pa.ListArray.from_arrays(pa.array([0, len(ends)], pa.int32()), x) for name, x in listed.items()}
     blobs = {"hashes": hashes[order], "classes": classes[order].astype(np.uint8), "codes": codes}
     return pa.RecordBatch.from_pydict(
-        {"block": [block]} | columns | {name: pa.array([x.tobytes()], pa.binary()) for name, x in blobs.items()}
+        {"block": [block]} | columns | {name: pa.array([_bytes(x)], pa.binary()) for name, x in blobs.items()}
     )
 
 
 class Block:
     """A packed block: its tokens, and its distinct pairs of a word and the one before, in the order of their buckets."""
 
-    def __init__(self, row: dict, spread: Spread):
-        self.hashes, self.codes = np.frombuffer(row["hashes"], np.uint64), np.frombuffer(row["codes"], np.int32)
+    def __init__(self, row: dict, places: dict[str, np.ndarray], buckets: int):
+        self.codes, self.words = _numbers(row["codes"], np.int32), len(places["own"])
         self.ends = np.asarray(row["ends"], np.int64)
         self.held = np.asarray(row["held"], bool)
         # The last token is an end token, which is also what stands before the first.
-        self.pair = np.roll(self.codes, 1).astype(np.int64) * len(self.hashes) + self.codes
+        self.pair = np.roll(self.codes, 1).astype(np.int64) * self.words + self.codes
         keys = self.pair * 2 + np.repeat(self.held, np.diff(self.ends, prepend=0))
         keys.sort()
         first = np.flatnonzero(np.diff(keys >> 1, prepend=-1))
         self.pairs = keys[first] >> 1
         self.counts = np.add.reduceat(1 - (keys & 1), first) if len(first) else np.zeros(0, np.int64)
-        parts, own = spread.parts_of(self.hashes), _bucket_of(self.hashes, spread.buckets)
-        context, word = np.divmod(self.pairs, max(len(self.hashes), 1))
-        bucket = (own[context] + (self.hashes[word] & np.uint64(0xFFFFFFFF)).astype(np.int64) % parts[context]) % spread.buckets
+        context, word = np.divmod(self.pairs, max(self.words, 1))
+        bucket = (places["own"][context].astype(np.int64) + places["draw"][word] % places["parts"][context]) % buckets
         self.order = np.argsort(bucket, kind="stable")
         self.buckets, first = np.unique(bucket[self.order], return_index=True)
         self.edges = np.append(first, len(bucket))
@@ -145,7 +164,7 @@ class Block:
         """Each bucket with a pair of the block, its pairs, their first words, and how many pairs each of these has."""
         for bucket, start, end in zip(self.buckets.tolist(), self.edges[:-1], self.edges[1:]):
             at = self.order[start:end]
-            yield bucket, at, *np.unique(self.pairs[at] // len(self.hashes), return_counts=True)
+            yield bucket, at, *np.unique(self.pairs[at] // self.words, return_counts=True)
 
 
 def _frequent(buckets: int):
@@ -154,9 +173,9 @@ def _frequent(buckets: int):
     def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for hashes, codes in zip(batch.column("hashes"), batch.column("codes")):
-                counts = np.bincount(np.frombuffer(codes.as_py(), np.int32))
+                counts = np.bincount(_numbers(codes.as_py(), np.int32))
                 many = np.flatnonzero(counts * 2 * buckets >= counts.sum())
-                own = np.frombuffer(hashes.as_py(), np.uint64)[many].view(np.int64)
+                own = _numbers(hashes.as_py(), np.uint64)[many].view(np.int64)
                 yield pa.RecordBatch.from_arrays([pa.array(own), pa.array(counts[many])], names=["word", "n"])
 
     return frequent
@@ -176,26 +195,40 @@ def _send_pairs(sent):
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                block = Block(row, sent.value)
-                classes = np.frombuffer(row["classes"], np.uint8)
+                hashes = _numbers(row["hashes"], np.uint64)
+                block = Block(row, sent.value.places(hashes), sent.value.buckets)
+                classes = _numbers(row["classes"], np.uint8)
                 for bucket, at, contexts, followers in block.slices():
                     blobs = [
-                        block.hashes[contexts], classes[contexts], followers.astype(np.uint32),
-                        block.hashes[block.pairs[at] % len(block.hashes)], block.counts[at].astype(np.uint32),
+                        hashes[contexts], classes[contexts], followers.astype(np.uint32),
+                        hashes[block.pairs[at] % block.words], block.counts[at].astype(np.uint32),
                     ]
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([bucket]), pa.array([row["block"]]), *[pa.array([x.tobytes()], pa.binary()) for x in blobs]],
+                        [pa.array([bucket]), pa.array([row["block"]]), *[pa.array([_bytes(x)], pa.binary()) for x in blobs]],
                         names=["bucket", "block", "contexts", "classes", "followers", "words", "counts"],
                     )
 
     return send
 
 
+def _leave_hashes(sent):
+    """Blocks with the places of their words instead of the hashes, which are long."""
+
+    def leave(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = [sent.value.places(_numbers(x.as_py(), np.uint64)) for x in batch.column("hashes")]
+            columns = {name: batch.column(name) for name in ("block", "doc_ids", "held", "ends", "codes")}
+            columns |= {name: pa.array([_bytes(x[name]) for x in places], pa.binary()) for name in _PLACES}
+            yield pa.RecordBatch.from_pydict(columns)
+
+    return leave
+
+
 def _seat_contexts(sent, sweeps: int, seed: int):
     """Add up the pairs that blocks sent to a bucket, seat them, and note where each block's went."""
 
     def seat_contexts(rows: pa.Table) -> pa.Table:
-        read = lambda name, kind: [np.frombuffer(x.as_py(), kind) for x in rows.column(name)]
+        read = lambda name, kind: [_numbers(x.as_py(), kind) for x in rows.column(name)]
         contexts, words = read("contexts", np.uint64), read("words", np.uint64)
         n_contexts, n_pairs = list(map(len, contexts)), list(map(len, words))
         known, context_at = np.unique(np.concatenate(contexts), return_inverse=True)
@@ -232,7 +265,7 @@ def _seat_contexts(sent, sweeps: int, seed: int):
             "split": (shared, pa.struct([("word", pa.int64()), ("customers", pa.float64()), ("tables", pa.float64())])),
         }
         table = {"bucket": pa.array([bucket])} | {k: pa.array([v], pa.list_(kind)) for k, (v, kind) in lists.items()}
-        table |= {k: pa.array([v.tobytes()], pa.binary()) for k, v in blobs.items()}
+        table |= {k: pa.array([_bytes(v)], pa.binary()) for k, v in blobs.items()}
         return pa.table(table)
 
     return seat_contexts
@@ -242,9 +275,9 @@ class Contexts:
     """The seated pairs of a context bucket, and its distinct pairs of a word and the ending before."""
 
     def __init__(self, row: dict):
-        self.hashes, self.classes = np.frombuffer(row["hashes"], np.uint64), np.frombuffer(row["classes"], np.uint8)
-        self.context, self.word = np.frombuffer(row["context"], np.int32), np.frombuffer(row["word"], np.int32)
-        self.count, self.tables = np.frombuffer(row["count"], np.uint32), np.frombuffer(row["tables"], np.uint32)
+        self.classes = _numbers(row["classes"], np.uint8)
+        self.context, self.word = _numbers(row["context"], np.int32), _numbers(row["word"], np.int32)
+        self.count, self.tables = _numbers(row["count"], np.uint32), _numbers(row["tables"], np.uint32)
         self.shared, self.shared_at = np.unique(self.word.astype(np.int64) * CLASSES + self.classes[self.context], return_inverse=True)
 
 
@@ -252,17 +285,17 @@ def _send_tables(buckets: int):
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                own, out = Contexts(row), []
+                own, hashes, out = Contexts(row), _numbers(row["hashes"], np.uint64), []
                 tables = np.bincount(own.shared_at, own.tables, len(own.shared)).astype(np.uint32)
-                per_word = np.bincount(own.shared // CLASSES, minlength=len(own.hashes)).astype(np.uint16)
-                found, first = np.unique(_bucket_of(own.hashes, buckets), return_index=True)
-                edges = np.append(first, len(own.hashes))
+                per_word = np.bincount(own.shared // CLASSES, minlength=len(hashes)).astype(np.uint16)
+                found, first = np.unique(_bucket_of(hashes, buckets), return_index=True)
+                edges = np.append(first, len(hashes))
                 pair_edges = np.searchsorted(own.shared, edges * CLASSES)
                 for i, bucket in enumerate(found.tolist()):
                     words, pairs = slice(edges[i], edges[i + 1]), slice(pair_edges[i], pair_edges[i + 1])
                     out.append((
-                        bucket, row["bucket"], own.hashes[words].tobytes(), per_word[words].tobytes(),
-                        (own.shared[pairs] % CLASSES).astype(np.uint8).tobytes(), tables[pairs].tobytes(),
+                        bucket, row["bucket"], _bytes(hashes[words]), _bytes(per_word[words]),
+                        _bytes((own.shared[pairs] % CLASSES).astype(np.uint8)), _bytes(tables[pairs]),
                     ))
                 kinds = [pa.int64(), pa.int64()] + [pa.binary()] * 4
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)], names=["bucket", "block", "hashes", "pairs", "contexts", "counts"])
@@ -272,7 +305,7 @@ def _send_tables(buckets: int):
 
 def _gather(rows: pa.Table) -> pa.Table:
     """Add up what context buckets sent to a dish bucket, and note where each one's words and pairs went."""
-    read = lambda name, kind: [np.frombuffer(x.as_py(), kind) for x in rows.column(name)]
+    read = lambda name, kind: [_numbers(x.as_py(), kind) for x in rows.column(name)]
     hashes, pairs, contexts, counts = (read(*x) for x in (("hashes", np.uint64), ("pairs", np.uint16), ("contexts", np.uint8), ("counts", np.uint32)))
     _, word_at = np.unique(np.concatenate(hashes), return_inverse=True)
     keys = np.repeat(word_at, np.concatenate(pairs)) * CLASSES + np.concatenate(contexts)
@@ -285,7 +318,7 @@ def _gather(rows: pa.Table) -> pa.Table:
     lists = {"blocks": rows.column("block").to_pylist(), "n_words": list(map(len, hashes)), "n_pairs": list(map(len, contexts))}
     kinds = {"blocks": pa.int64(), "n_words": pa.int32(), "n_pairs": pa.int32()}
     return pa.table(
-        {"bucket": rows.column("bucket")[:1]} | {k: pa.array([v], pa.list_(kinds[k])) for k, v in lists.items()} | {k: pa.array([v.tobytes()], pa.binary()) for k, v in blobs.items()}
+        {"bucket": rows.column("bucket")[:1]} | {k: pa.array([v], pa.list_(kinds[k])) for k, v in lists.items()} | {k: pa.array([_bytes(v)], pa.binary()) for k, v in blobs.items()}
     )
 
 
@@ -315,8 +348,8 @@ class Restaurants:
     """The seating of a bucket's words in all restaurants and their parent."""
 
     def __init__(self, row: dict):
-        self.dish, self.context = np.frombuffer(row["dish"], np.int32), np.frombuffer(row["context"], np.uint8)
-        self.count = np.frombuffer(row["count"], np.int64)
+        self.dish, self.context = _numbers(row["dish"], np.int32), _numbers(row["context"], np.uint8)
+        self.count = _numbers(row["count"], np.int64)
         self.words = int(self.dish.max()) + 1
         self.tables = (self.count > 0).astype(np.float64)
         self.sent = np.bincount(self.dish, self.tables, self.words)
@@ -370,13 +403,13 @@ def _sample(totals: Totals | None, burn_in: int, samples: int, answer: bool, see
                 out = [(None, row["bucket"], None, None, own.sums(*seen))]
                 if answer:
                     tables, sent, parent = seen
-                    word_at, pair_at = np.frombuffer(row["word_at"], np.int32), np.frombuffer(row["pair_at"], np.int32)
+                    word_at, pair_at = _numbers(row["word_at"], np.int32), _numbers(row["pair_at"], np.int32)
                     left = (sent - totals.parent_discount * parent).astype(np.float32)
                     paired = (own.count - totals.discount * tables).astype(np.float32)
                     words, pairs = np.cumsum([0, *row["n_words"]]), np.cumsum([0, *row["n_pairs"]])
                     for i, block in enumerate(row["blocks"]):
                         w, p = word_at[words[i] : words[i + 1]], pair_at[pairs[i] : pairs[i + 1]]
-                        out.append((block, row["bucket"], left[w].tobytes(), paired[p].tobytes(), None))
+                        out.append((block, row["bucket"], _bytes(left[w]), _bytes(paired[p]), None))
                 kinds = [pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.float64())]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, k) for c, k in zip(zip(*out), kinds)], names=["block", "bucket", "parents", "pairs", "totals"]
@@ -394,7 +427,7 @@ def _sum_totals(seated: DataFrame) -> np.ndarray:
     return out
 
 
-def _answer(totals: Totals, discounts: tuple[float, float, float], sent):
+def _answer(totals: Totals, discounts: tuple[float, float, float], sent, burn_in: int, samples: int, seed: int):
     """Log probabilities of a context bucket's pairs, and how often its first words occur, for each block that asked."""
     own_discount, discount, parent_discount = discounts
     strength = 1 + parent_discount * totals.parent_tables
@@ -402,37 +435,48 @@ def _answer(totals: Totals, discounts: tuple[float, float, float], sent):
 
     def answer(contexts: pa.Table, answers: pa.Table) -> pa.Table:
         answers = answers.sort_by("bucket")
-        parents, pairs = (np.frombuffer(b"".join(answers.column(name).to_pylist()), np.float32) for name in ("parents", "pairs"))
+        parents, pairs = (np.concatenate([_numbers(x, np.float32) for x in answers.column(name).to_pylist()]) for name in ("parents", "pairs"))
         row = contexts.to_pylist()[0]
         own = Contexts(row)
         chance = (parents + strength / (totals.words + 1)) / (1 + totals.parent_customers)
         word, ending = np.divmod(own.shared, CLASSES)
         base = (pairs + fresh[ending] * chance[word]) / (1 + totals.customers[ending])
         customers, tables = (np.bincount(own.context, x, len(own.classes)) for x in (own.count, own.tables))
+        elsewhere = np.zeros(len(tables))
         for at, part in zip(row["split_at"], row["split"]):
-            customers[at], tables[at] = sent.value[part["word"]]
-        logs = own.count - own_discount * own.tables + (1 + own_discount * tables)[own.context] * base[own.shared_at]
-        logs = np.log10(logs / (1 + customers)[own.context]).astype(np.float32)
-        context_at, pair_at = np.frombuffer(row["context_at"], np.int32), np.frombuffer(row["pair_at"], np.int32)
+            customers[at], all_tables = sent.value[part["word"]]
+            elsewhere[at] = all_tables - tables[at]
+        # Now that the restaurants above are seated, these are sampled again given what they expect of each word.
+        rng, expected = np.random.default_rng([seed, row["bucket"]]), base[own.shared_at]
+        seated, weight, chances = own.tables.astype(np.float64), np.full(len(own.count), -np.inf), np.zeros(len(own.count))
+        for turn in range(burn_in + samples):
+            fresh_table = ((1 + own_discount * (tables + elsewhere))[own.context]) * expected
+            seated, weight = Restaurants._accept(own.count.astype(np.int64), fresh_table, own_discount, seated, weight, rng)
+            tables = np.bincount(own.context, seated, len(tables))
+            if turn >= burn_in:
+                fresh_table = ((1 + own_discount * (tables + elsewhere))[own.context]) * expected
+                chances += (own.count - own_discount * seated + fresh_table) / samples
+        logs = np.log10(chances / (1 + customers)[own.context]).astype(np.float32)
+        context_at, pair_at = _numbers(row["context_at"], np.int32), _numbers(row["pair_at"], np.int32)
         ends = [np.cumsum(row[name])[:-1] for name in ("n_contexts", "n_pairs")]
         return pa.table({
             "block": pa.array(row["blocks"], pa.int64()),
             "bucket": pa.array([row["bucket"]] * len(row["blocks"]), pa.int64()),
-            "customers": pa.array([customers[at].astype(np.int64).tobytes() for at in np.split(context_at, ends[0])], pa.binary()),
-            "logs": pa.array([logs[at].tobytes() for at in np.split(pair_at, ends[1])], pa.binary()),
+            "customers": pa.array([_bytes(customers[at].astype(np.int64)) for at in np.split(context_at, ends[0])], pa.binary()),
+            "logs": pa.array([_bytes(logs[at]) for at in np.split(pair_at, ends[1])], pa.binary()),
         })
 
     return answer
 
 
-def _score(tokens: int, words: float, sent):
+def _score(tokens: int, words: float, buckets: int):
     def score(blocks: pa.Table, answers: pa.Table) -> pa.Table:
         answers = answers.sort_by("bucket")
-        customers, logs = (np.frombuffer(b"".join(answers.column(name).to_pylist()), kind) for name, kind in (("customers", np.int64), ("logs", np.float32)))
+        customers, logs = (np.concatenate([_numbers(x, kind) for x in answers.column(name).to_pylist()]) for name, kind in (("customers", np.int64), ("logs", np.float32)))
         row = blocks.to_pylist()[0]
-        block = Block(row, sent.value)
+        block = Block(row, {name: _numbers(row[name], kind) for name, kind in _PLACES.items()}, buckets)
         # A word is followed by another, or by the end, as often as it occurs.
-        counts, per_pair = np.zeros(len(block.hashes), np.int64), np.empty(len(block.pairs))
+        counts, per_pair = np.zeros(block.words, np.int64), np.empty(len(block.pairs))
         counts[np.concatenate([contexts for _, _, contexts, _ in block.slices()])] = customers
         per_pair[block.order] = logs
         base = np.log10((counts + 0.1) / (tokens + 0.1 * (words + 1)))
@@ -481,10 +525,9 @@ def score_texts(
             yield _packed(waiting, number)
 
     blocks = stored(spark, rows.mapInArrow(pack, _BLOCKS), "lm-blocks")
-    size = blocks.agg(F.sum(F.length("codes"))).first()[0]
-    if not size:
+    tokens = blocks.agg(F.sum(F.element_at("ends", -1))).first()[0]
+    if not tokens:
         return spark.createDataFrame([], _SCORES)
-    tokens = size // 4
     buckets = max(1, -(-tokens // bucket_tokens))
     spread = spark.sparkContext.broadcast(_spread(blocks, tokens, buckets))
     pairs = blocks.mapInArrow(_send_pairs(spread), _PAIRS)
@@ -502,8 +545,9 @@ def score_texts(
 
     discounts = _discount(once, twice), totals.discount, totals.parent_discount
     answers = seated.where("block IS NOT NULL").drop("totals")
-    answers = contexts.groupBy("bucket").cogroup(answers.groupBy("block")).applyInArrow(_answer(final, discounts, split), _ANSWERS)
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(_score(int(train_tokens), final.words, spread), _SCORES)
+    answers = contexts.drop("hashes").groupBy("bucket").cogroup(answers.groupBy("block")).applyInArrow(_answer(final, discounts, split, burn_in, samples, seed + 2), _ANSWERS)
+    placed = blocks.mapInArrow(_leave_hashes(spread), _PLACED)
+    return placed.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(_score(int(train_tokens), final.words, buckets), _SCORES)
 
 
 def _packed(batches: list[pa.RecordBatch], number: int) -> pa.RecordBatch:
