@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from loanstar.session import new_work_dir
@@ -33,3 +36,32 @@ def stored(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
     path = new_work_dir(spark, purpose)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def stored_meanwhile(spark: SparkSession, df: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """`df` as `stored_alone` keeps it, but removed at the end of the block; nothing computed later may read it."""
+    path = new_work_dir(spark, purpose)
+    with _shuffles_removed(spark):
+        df.write.parquet(path)
+    yield spark.read.schema(df.schema).parquet(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+@contextmanager
+def _shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Queries run in this block remove what they shuffled as they end."""
+    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def stored_alone(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
+    """Like `stored`, and what was shuffled on the way is removed at once, which a long job's disks may need."""
+    with _shuffles_removed(spark):
+        return stored(spark, df, purpose)

@@ -38,7 +38,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanstar.llm.frames import send_short_batches, stored
+from loanstar.llm.frames import send_short_batches, stored_alone, stored_meanwhile
 from loanstar.llm.words import hash_strings, split_words
 
 CLASSES = 256
@@ -524,23 +524,24 @@ def score_texts(
         if sum(map(len, waiting)):
             yield _packed(waiting, number)
 
-    blocks = stored(spark, rows.mapInArrow(pack, _BLOCKS), "lm-blocks")
+    blocks = stored_alone(spark, rows.mapInArrow(pack, _BLOCKS), "lm-blocks")
     tokens = blocks.agg(F.sum(F.element_at("ends", -1))).first()[0]
     if not tokens:
         return spark.createDataFrame([], _SCORES)
     buckets = max(1, -(-tokens // bucket_tokens))
     spread = spark.sparkContext.broadcast(_spread(blocks, tokens, buckets))
     pairs = blocks.mapInArrow(_send_pairs(spread), _PAIRS)
-    contexts = stored(spark, pairs.groupBy("bucket").applyInArrow(_seat_contexts(spread, burn_in, seed), _CONTEXTS), "lm-contexts")
+    contexts = stored_alone(spark, pairs.groupBy("bucket").applyInArrow(_seat_contexts(spread, burn_in, seed), _CONTEXTS), "lm-contexts")
     train_tokens, once, twice = contexts.agg(*[F.sum(F.col("sums")[i]) for i in range(3)]).first()
     split = contexts.select(F.explode("split").alias("s")).groupBy("s.word").agg(F.sum("s.customers"), F.sum("s.tables")).collect()
     split = spark.sparkContext.broadcast({word: (customers, tables) for word, customers, tables in split})
 
     counts = contexts.mapInArrow(_send_tables(buckets), _COUNTS)
-    dishes = stored(spark, counts.groupBy("bucket").applyInArrow(_gather, _DISHES), "lm-counts")
-    totals = Totals.read(_sum_totals(dishes.mapInArrow(_sample(None, 0, 0, False, seed), _SEATED)))
-    totals = Totals.read(_sum_totals(dishes.mapInArrow(_sample(totals, burn_in, 1, False, seed), _SEATED)))
-    seated = stored(spark, dishes.mapInArrow(_sample(totals, burn_in, samples, True, seed + 1), _SEATED), "lm-seated")
+    dishes = counts.groupBy("bucket").applyInArrow(_gather, _DISHES)
+    with stored_meanwhile(spark, dishes, "lm-counts") as dishes:
+        totals = Totals.read(_sum_totals(dishes.mapInArrow(_sample(None, 0, 0, False, seed), _SEATED)))
+        totals = Totals.read(_sum_totals(dishes.mapInArrow(_sample(totals, burn_in, 1, False, seed), _SEATED)))
+        seated = stored_alone(spark, dishes.mapInArrow(_sample(totals, burn_in, samples, True, seed + 1), _SEATED), "lm-seated")
     final = Totals.read(_sum_totals(seated))
 
     discounts = _discount(once, twice), totals.discount, totals.parent_discount
