@@ -50,15 +50,21 @@ def stored_meanwhile(spark: SparkSession, df: DataFrame, purpose: str) -> Iterat
 
 
 @contextmanager
-def _shuffles_removed(spark: SparkSession) -> Iterator[None]:
-    """Queries run in this block remove what they shuffled as they end."""
-    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = spark.conf.get(key)
-    spark.conf.set(key, "true")
+def settings(spark: SparkSession, **values) -> Iterator[None]:
+    """Session settings for the queries that this block runs, with dots written as double underscores."""
+    before = {key: spark.conf.get(key.replace("__", ".")) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key.replace("__", "."), value)
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        for key, value in before.items():
+            spark.conf.set(key.replace("__", "."), value)
+
+
+def _shuffles_removed(spark: SparkSession):
+    """Queries run in this block remove what they shuffled as they end."""
+    return settings(spark, spark__sql__classic__shuffleDependency__fileCleanup__enabled="true")
 
 
 def stored_alone(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:

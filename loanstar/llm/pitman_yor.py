@@ -38,7 +38,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanstar.llm.frames import send_short_batches, stored_alone, stored_meanwhile
+from loanstar.llm.frames import send_short_batches, settings, stored_alone, stored_meanwhile
 from loanstar.llm.words import hash_strings, split_words
 
 CLASSES = 256
@@ -496,7 +496,7 @@ def _score(tokens: int, words: float, buckets: int):
 
 
 def score_texts(
-    docs: DataFrame, held_out, block_bytes: int = 20 << 20, burn_in: int = 3, samples: int = 4, seed: int = 0, bucket_tokens: int = 2 << 20
+    docs: DataFrame, held_out, block_bytes: int = 12 << 20, burn_in: int = 3, samples: int = 4, seed: int = 0, bucket_tokens: int = 2 << 20
 ) -> DataFrame:
     """Log10 probabilities of all texts under a model learned from those not held out.
 
@@ -531,22 +531,25 @@ def score_texts(
     buckets = max(1, -(-tokens // bucket_tokens))
     spread = spark.sparkContext.broadcast(_spread(blocks, tokens, buckets))
     pairs = blocks.mapInArrow(_send_pairs(spread), _PAIRS)
-    contexts = stored_alone(spark, pairs.groupBy("bucket").applyInArrow(_seat_contexts(spread, burn_in, seed), _CONTEXTS), "lm-contexts")
-    train_tokens, once, twice = contexts.agg(*[F.sum(F.col("sums")[i]) for i in range(3)]).first()
-    split = contexts.select(F.explode("split").alias("s")).groupBy("s.word").agg(F.sum("s.customers"), F.sum("s.tables")).collect()
-    split = spark.sparkContext.broadcast({word: (customers, tables) for word, customers, tables in split})
-
-    counts = contexts.mapInArrow(_send_tables(buckets), _COUNTS)
-    dishes = counts.groupBy("bucket").applyInArrow(_gather, _DISHES)
-    with stored_meanwhile(spark, dishes, "lm-counts") as dishes:
-        totals = Totals.read(_sum_totals(dishes.mapInArrow(_sample(None, 0, 0, False, seed), _SEATED)))
-        totals = Totals.read(_sum_totals(dishes.mapInArrow(_sample(totals, burn_in, 1, False, seed), _SEATED)))
-        seated = stored_alone(spark, dishes.mapInArrow(_sample(totals, burn_in, samples, True, seed + 1), _SEATED), "lm-seated")
-    final = Totals.read(_sum_totals(seated))
-
-    discounts = _discount(once, twice), totals.discount, totals.parent_discount
-    answers = seated.where("block IS NOT NULL").drop("totals")
-    answers = contexts.drop("hashes").groupBy("bucket").cogroup(answers.groupBy("block")).applyInArrow(_answer(final, discounts, split, burn_in, samples, seed + 2), _ANSWERS)
+    contexts = pairs.groupBy("bucket").applyInArrow(_seat_contexts(spread, burn_in, seed), _CONTEXTS)
+    # Each row from here on is megabytes long.
+    few_rows = settings(spark, spark__sql__execution__arrow__maxRecordsPerBatch="2")
+    with few_rows, stored_meanwhile(spark, contexts, "lm-contexts") as contexts:
+        train_tokens, once, twice = contexts.agg(*[F.sum(F.col("sums")[i]) for i in range(3)]).first()
+        split = contexts.select(F.explode("split").alias("s")).groupBy("s.word").agg(F.sum("s.customers"), F.sum("s.tables")).collect()
+        split = spark.sparkContext.broadcast({word: (customers, tables) for word, customers, tables in split})
+
+        dishes = contexts.mapInArrow(_send_tables(buckets), _COUNTS).groupBy("bucket").applyInArrow(_gather, _DISHES)
+        with stored_meanwhile(spark, dishes, "lm-counts") as dishes:
+            totals = Totals.read(_sum_totals(dishes.mapInArrow(_sample(None, 0, 0, False, seed), _SEATED)))
+            totals = Totals.read(_sum_totals(dishes.mapInArrow(_sample(totals, burn_in, 1, False, seed), _SEATED)))
+            seated = stored_alone(spark, dishes.mapInArrow(_sample(totals, burn_in, samples, True, seed + 1), _SEATED), "lm-seated")
+        final = Totals.read(_sum_totals(seated))
+
+        discounts = _discount(once, twice), totals.discount, totals.parent_discount
+        above = seated.where("block IS NOT NULL").drop("totals").groupBy("block")
+        answer = _answer(final, discounts, split, burn_in, samples, seed + 2)
+        answers = stored_alone(spark, contexts.drop("hashes").groupBy("bucket").cogroup(above).applyInArrow(answer, _ANSWERS), "lm-answers")
     placed = blocks.mapInArrow(_leave_hashes(spread), _PLACED)
     return placed.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(_score(int(train_tokens), final.words, buckets), _SCORES)
 
