@@ -65,12 +65,17 @@ _SCORES = "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, tra
 
 
 def _bytes(values: np.ndarray) -> bytes:
-    """Numbers as compressed bytes. Most are small, and all of them are stored and shuffled."""
-    return zstandard.compress(values.tobytes(), 3)
+    """Numbers as compressed bytes, as all of them are stored and shuffled.
+
+    All first bytes come before all second ones, and so on: the upper ones are much alike.
+    """
+    values = np.ascontiguousarray(values)
+    return zstandard.compress(values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes(), 3)
 
 
 def _numbers(data: bytes, kind) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(data), kind)
+    plain, size = np.frombuffer(zstandard.decompress(data), np.uint8), np.dtype(kind).itemsize
+    return np.ascontiguousarray(plain.reshape(size, len(plain) // size).T).view(kind).ravel()
 
 
 def _bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
