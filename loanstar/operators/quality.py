@@ -151,6 +151,27 @@ def loans_without_payments(originations: DataFrame, payments: DataFrame) -> Data
     return pairs.join(payments.select(LOAN).distinct(), LOAN, "left_anti")
 
 
+def _one_letter_less(column: str):
+    """Hashes of an id and of all ids that lack one of its letters."""
+    text = F.col(column)
+    shorter = F.transform(F.sequence(F.lit(1), F.greatest(F.length(text), F.lit(1))), lambda i: F.concat(F.substring(text, F.lit(1), i - 1), F.substring(text, i + 1, F.length(text))))
+    return F.array_distinct(F.transform(F.array_append(shorter, text), lambda x: F.xxhash64(x)))
+
+
+def orphan_matches(payments: DataFrame, originations: DataFrame) -> DataFrame:
+    """Origination ids that a servicing loan without an origination record may have been meant for.
+
+    These are all ids one edit away: a letter added, left out or changed. Two such ids
+    always agree once one letter is left out of either or both, so only ids that share such
+    a shortened form are compared, and never all with all.
+    """
+    known = originations.select(F.col(LOAN).alias("likely_loan")).distinct()
+    orphans = payments.select(LOAN).distinct().join(known, F.col(LOAN) == F.col("likely_loan"), "left_anti")
+    forms = [df.withColumn("form", F.explode(_one_letter_less(column))) for df, column in ((orphans, LOAN), (known, "likely_loan"))]
+    close = F.levenshtein(LOAN, "likely_loan", 1) == 1
+    return forms[0].join(forms[1], "form").where(close).select(LOAN, "likely_loan").distinct()
+
+
 def reconcile_row_counts(raw_originations: DataFrame, raw_servicing: DataFrame, manifest: DataFrame) -> DataFrame:
     """Rows landed per file against the provider's stated counts.
 

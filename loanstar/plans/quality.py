@@ -58,6 +58,12 @@ def orphan_payments(spark: SparkSession, folder: str) -> DataFrame:
     return quality.orphan_payments(star.fct_loan_payments, star.fct_loan_originations)
 
 
+def orphan_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Origination ids one edit away from a servicing loan without an origination record."""
+    star = Star.from_folder(spark, folder)
+    return quality.orphan_matches(star.fct_loan_payments, star.fct_loan_originations)
+
+
 def loans_without_payments(spark: SparkSession, folder: str) -> DataFrame:
     """Originated loans never seen in servicing."""
     star = Star.from_folder(spark, folder)
@@ -117,6 +123,12 @@ QUARANTINE_MALFORMED_VALUES_SQL = (
     + _typed_fields_sql("svcg", SERVICING_NUMBERS, SERVICING_MONTHS, "monthly_reporting_period")
 )
 
+ORPHAN_MATCHES_SQL = STAR_SCHEMA_SQL + """,
+known AS (SELECT DISTINCT loan_sequence_number AS loan FROM fct_loan_originations),
+orphans AS (SELECT DISTINCT loan_sequence_number AS loan FROM fct_loan_payments WHERE loan_sequence_number NOT IN (SELECT loan FROM known))
+SELECT o.loan AS loan_sequence_number, k.loan AS likely_loan FROM orphans o JOIN known k ON levenshtein(o.loan, k.loan) = 1
+"""
+
 _DATE_SPINE = """,
 dim_date AS (
     SELECT CAST(range AS DATE) AS date_day
