@@ -24,10 +24,10 @@ MONTH = "monthly_reporting_period"
 _VERSION = "version"
 
 
-def replace_months(rows: DataFrame, table: str, months: list, order: tuple = ()) -> DataFrame:
-    """Let `rows` take the place of all rows of `months` (dates or None), and return them as stored.
+def replace_months(rows: DataFrame, table: str, months: list | None = None, order: tuple = ()) -> DataFrame:
+    """Let `rows` take the place of all rows of `months`, by default those that they have; return them as stored.
 
-    A month without rows becomes empty. `rows` may come from the table itself. Files
+    Months are dates, or None; a listed month without rows becomes empty. `rows` may come from the table itself. Files
     are sorted by the columns of `order`.
     """
     spark, version = rows.sparkSession, uuid.uuid4().hex
@@ -36,8 +36,10 @@ def replace_months(rows: DataFrame, table: str, months: list, order: tuple = ())
     rows.hint("rebalance", MONTH).sortWithinPartitions(MONTH, *order).write.partitionBy(MONTH).parquet(path)
     written = spark.read.schema(rows.schema).parquet(path)
     filled = {r[0] for r in written.select(MONTH).distinct().collect()}
-    listed = spark.createDataFrame([(m, version if m in filled else None) for m in months], f"{MONTH} date, {_VERSION} string")
-    append_run(listed.coalesce(1), f"{table}/versions", next_run(read_if_stored(spark, f"{table}/versions")))
+    versions = [(m, version if m in filled else None) for m in (filled if months is None else months)]
+    if versions:
+        listed = spark.createDataFrame(versions, f"{MONTH} date, {_VERSION} string")
+        append_run(listed.coalesce(1), f"{table}/versions", next_run(read_if_stored(spark, f"{table}/versions")))
     return written
 
 

@@ -35,6 +35,14 @@ def test_months_are_replaced_together(spark, tmp_path):
     assert stored(spark, table) == [(None, 3), (JUNE, 14), (JULY, 5)]
 
 
+def test_a_table_can_start_without_rows(spark, tmp_path):
+    table = str(tmp_path / "table")
+    monthly.replace_months(rows(spark, (MAY, 1)).where("false"), table)
+    assert monthly.read_months(spark, table) is None
+    monthly.replace_months(rows(spark, (MAY, 1)), table)
+    assert stored(spark, table) == [(MAY, 1)]
+
+
 @pytest.mark.parametrize("failing", ["write", "list"])
 def test_a_run_that_stops_halfway_changes_nothing(spark, tmp_path, monkeypatch, failing):
     table = str(tmp_path / "table")
