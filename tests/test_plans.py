@@ -46,3 +46,7 @@ def test_no_python_evaluation_in_jobs(spark, small_dir):
     for job in jobs:
         plan = plan_of(job(spark, small_dir))
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, job.__name__
+
+
+def test_loans_are_not_broadcast_for_default_drivers(spark, small_dir):
+    assert "BroadcastHashJoin" not in plan_of(reports.default_drivers(spark, small_dir))
