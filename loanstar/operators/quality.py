@@ -163,13 +163,14 @@ def orphan_matches(payments: DataFrame, originations: DataFrame) -> DataFrame:
 
     These are all ids one edit away: a letter added, left out or changed. Two such ids
     always agree once one letter is left out of either or both, so only ids that share such
-    a shortened form are compared, and never all with all.
+    a shortened form are compared, and never all with all. The ids and their forms are joined by
+    sorting: they are far more than the size of the compressed files suggests, too many to broadcast.
     """
     known = originations.select(F.col(LOAN).alias("likely_loan")).distinct()
-    orphans = payments.select(LOAN).distinct().join(known, F.col(LOAN) == F.col("likely_loan"), "left_anti")
+    orphans = payments.select(LOAN).distinct().join(known.hint("merge"), F.col(LOAN) == F.col("likely_loan"), "left_anti")
     forms = [df.withColumn("form", F.explode(_one_letter_less(column))) for df, column in ((orphans, LOAN), (known, "likely_loan"))]
     close = F.levenshtein(LOAN, "likely_loan", 1) == 1
-    return forms[0].join(forms[1], "form").where(close).select(LOAN, "likely_loan").distinct()
+    return forms[0].join(forms[1].hint("merge"), "form").where(close).select(LOAN, "likely_loan").distinct()
 
 
 def reconcile_row_counts(raw_originations: DataFrame, raw_servicing: DataFrame, manifest: DataFrame) -> DataFrame:

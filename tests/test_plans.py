@@ -50,3 +50,7 @@ def test_no_python_evaluation_in_jobs(spark, small_dir):
 
 def test_loans_are_not_broadcast_for_default_drivers(spark, small_dir):
     assert "BroadcastHashJoin" not in plan_of(reports.default_drivers(spark, small_dir))
+
+
+def test_ids_are_not_broadcast_to_match_orphans(spark, small_dir):
+    assert "BroadcastHashJoin" not in plan_of(quality.orphan_matches(spark, small_dir))
