@@ -1,5 +1,7 @@
 """Physical plans: pushdown, pruning, no Python evaluation, no needless shuffles."""
 
+import pytest
+
 from loanstar.plans import explorer, lifecycle, quality, reports, servicing
 from loanstar.plans.star import Star
 
@@ -54,3 +56,13 @@ def test_loans_are_not_broadcast_for_default_drivers(spark, small_dir):
 
 def test_ids_are_not_broadcast_to_match_orphans(spark, small_dir):
     assert "BroadcastHashJoin" not in plan_of(quality.orphan_matches(spark, small_dir))
+
+
+def scan_stage_of(df):
+    """The plan below its last shuffle, where a task works on a whole file split."""
+    return plan_of(df).rpartition("Exchange")[2]
+
+
+@pytest.mark.parametrize("job", [servicing.delinquency_distribution_by_month], ids=lambda job: job.__name__)
+def test_file_splits_are_not_grouped_whole(spark, small_dir, job):
+    assert "Aggregate" not in scan_stage_of(job(spark, small_dir))
