@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanstar.functions.rules import rate_pct
+from loanstar.operators.dealing import dealt_by
 
 LOAN = "loan_sequence_number"
 MONTH = "monthly_reporting_period"
@@ -40,11 +41,11 @@ def first_default(payments: DataFrame) -> DataFrame:
 def loan_level_summary(payments: DataFrame) -> DataFrame:
     """One row per serviced loan: span, months seen, worst delinquency, flags and exit.
 
-    Rows are first reduced to (loan, month), which collapses re-sent history
-    map-side; the per-loan step then counts each month once.
+    Rows are first reduced to (loan, month), each task taking its share of them;
+    the per-loan step then counts each month once.
     """
     exit_row = F.when(F.col("zero_balance_code").isNotNull(), F.col("zero_balance_code"))
-    per_month = payments.groupBy(LOAN, MONTH).agg(
+    per_month = dealt_by(payments, LOAN, MONTH).groupBy(LOAN, MONTH).agg(
         F.max("delinquency_months").alias("worst"),
         F.bool_or("is_severely_delinquent").alias("severe"),
         F.bool_or("is_loss_event").alias("loss"),

@@ -63,6 +63,6 @@ def scan_stage_of(df):
     return plan_of(df).rpartition("Exchange")[2]
 
 
-@pytest.mark.parametrize("job", [servicing.delinquency_distribution_by_month], ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", [servicing.delinquency_distribution_by_month, lifecycle.loan_level_summary], ids=lambda job: job.__name__)
 def test_file_splits_are_not_grouped_whole(spark, small_dir, job):
     assert "Aggregate" not in scan_stage_of(job(spark, small_dir))
