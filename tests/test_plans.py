@@ -63,6 +63,13 @@ def scan_stage_of(df):
     return plan_of(df).rpartition("Exchange")[2]
 
 
-@pytest.mark.parametrize("job", [servicing.delinquency_distribution_by_month, lifecycle.loan_level_summary], ids=lambda job: job.__name__)
+GROUPED_IN_SHARES = [
+    servicing.delinquency_distribution_by_month,
+    lifecycle.loan_level_summary,
+    reports.defaults_over_time,
+]
+
+
+@pytest.mark.parametrize("job", GROUPED_IN_SHARES, ids=lambda job: job.__name__)
 def test_file_splits_are_not_grouped_whole(spark, small_dir, job):
     assert "Aggregate" not in scan_stage_of(job(spark, small_dir))
