@@ -1,8 +1,10 @@
 """Physical plans: pushdown, pruning, no Python evaluation, no needless shuffles."""
 
+import datetime as dt
+
 import pytest
 
-from loanstar.plans import explorer, lifecycle, quality, reports, servicing
+from loanstar.plans import endings, explorer, history, lifecycle, quality, reports, servicing
 from loanstar.plans.star import Star
 
 
@@ -63,10 +65,15 @@ def scan_stage_of(df):
     return plan_of(df).rpartition("Exchange")[2]
 
 
+def payments_known_in_june(spark, folder):
+    return servicing.payments_as_of(spark, folder, dt.datetime(2022, 6, 30))
+
+
 GROUPED_IN_SHARES = [
     servicing.delinquency_distribution_by_month,
     lifecycle.loan_level_summary,
     reports.defaults_over_time,
+    payments_known_in_june,
 ]
 
 
