@@ -73,6 +73,7 @@ GROUPED_IN_SHARES = [
     servicing.delinquency_distribution_by_month,
     lifecycle.loan_level_summary,
     reports.defaults_over_time,
+    servicing.delinquency_state_forecast,
     endings.default_spells,
     history.balance_rollforward_by_month,
     payments_known_in_june,
