@@ -73,6 +73,7 @@ GROUPED_IN_SHARES = [
     servicing.delinquency_distribution_by_month,
     lifecycle.loan_level_summary,
     reports.defaults_over_time,
+    history.servicing_inconsistencies,
     servicing.roll_rate_matrix,
     servicing.monthly_payoff_rate,
     servicing.delinquency_state_forecast,
