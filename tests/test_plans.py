@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 
+from loanstar.operators.servicing import merge_versions
 from loanstar.plans import endings, explorer, history, lifecycle, quality, reports, servicing
 from loanstar.plans.star import Star
 
@@ -86,3 +87,7 @@ GROUPED_IN_SHARES = [
 @pytest.mark.parametrize("job", GROUPED_IN_SHARES, ids=lambda job: job.__name__)
 def test_file_splits_are_not_grouped_whole(spark, small_dir, job):
     assert "Aggregate" not in scan_stage_of(job(spark, small_dir))
+
+
+def test_stored_merge_does_not_group_file_splits_whole(spark, small_dir):
+    assert "Aggregate" not in scan_stage_of(merge_versions(Star.from_folder(spark, small_dir).tagged_payments))
