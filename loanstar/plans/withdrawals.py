@@ -36,9 +36,8 @@ def withdraw_servicing_files(spark: SparkSession, folder: str, files: list, root
     if monthly.read_months(spark, path) is None:
         merge_batch(spark, _payments(raw), path)
 
-    names = spark.createDataFrame([(name,) for name in files], "file_name string")
-    kept = raw.join(names, "file_name", "left_anti").select(raw.columns)
-    keys = _payments(raw.join(names, "file_name", "left_semi")).where(F.col(MONTH).isNotNull()).select(LOAN, MONTH).distinct().persist()
+    kept = _by_file(raw, files, "left_anti")
+    keys = _payments(_by_file(raw, files, "left_semi")).where(F.col(MONTH).isNotNull()).select(LOAN, MONTH).distinct().persist()
     months = [r[0] for r in keys.select(MONTH).distinct().collect()]
     before = monthly.read_months(spark, path, months)
     after = servicing.merge_versions(_payments(kept).join(keys, [LOAN, MONTH], "left_semi"))
@@ -53,6 +52,13 @@ def withdraw_servicing_files(spark: SparkSession, folder: str, files: list, root
     return spark.read.parquet(report)
 
 
+def _by_file(raw: DataFrame, files: list, how: str) -> DataFrame:
+    """Rows that are (left_semi) or aren't (left_anti) from one of the files."""
+    # The names come from the caller's memory, so they fit into a task's; without the hint Spark would shuffle all records.
+    names = raw.sparkSession.createDataFrame([(name,) for name in files], "file_name string")
+    return raw.join(F.broadcast(names), "file_name", how).select(raw.columns)
+
+
 def _payments(raw: DataFrame) -> DataFrame:
     return marts.fct_loan_payments(staging.stage_performance(raw, keep_tags=True), extra=("file_name", "loaded_at"))
 

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from loanstar.operators.servicing import merge_versions
-from loanstar.plans import endings, explorer, history, lifecycle, quality, reports, servicing
+from loanstar.plans import endings, explorer, history, lifecycle, quality, reports, servicing, withdrawals
 from loanstar.plans.star import Star
 
 
@@ -91,3 +91,9 @@ def test_file_splits_are_not_grouped_whole(spark, small_dir, job):
 
 def test_stored_merge_does_not_group_file_splits_whole(spark, small_dir):
     assert "Aggregate" not in scan_stage_of(merge_versions(Star.from_folder(spark, small_dir).tagged_payments))
+
+
+@pytest.mark.parametrize("how", ["left_anti", "left_semi"])
+def test_records_are_not_shuffled_to_find_recalled_files(spark, small_dir, how):
+    plan = plan_of(withdrawals._by_file(Star.from_folder(spark, small_dir).raw_servicing, ["a.txt"], how))
+    assert "Exchange hashpartitioning" not in plan
