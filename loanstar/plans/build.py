@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanstar.functions.parsing import year_month
 from loanstar.operators import marts as operators
 from loanstar.operators import portfolio, quality, staging
 from loanstar.operators.joins import lookup_join
@@ -18,6 +19,7 @@ from loanstar.session import shared_dir
 from loanstar.sources import tables
 
 MART_NAMES = ("dim_date", "dim_borrower", "dim_loan_terms", "fct_loan_originations", "fct_loan_payments")
+BY_LOAN = ("loan_sequence_number", "monthly_reporting_period")
 
 
 def stage_originations(spark: SparkSession, folder: str, vintages=None) -> DataFrame:
@@ -76,7 +78,7 @@ def build_marts(
     """
     star = Star.from_folder(spark, folder, vintages)
     star.publish_staging_views()
-    stored = _store_marts(spark, star.marts(), database, root)
+    stored = _store_marts(spark, _marts_by_loan(star), database, root)
     counts = [
         stored[name].agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
         for name in MART_NAMES
@@ -84,11 +86,22 @@ def build_marts(
     return reduce(DataFrame.unionByName, counts)
 
 
+def _marts_by_loan(star: Star) -> dict:
+    """The five marts, the payments dealt out by ranges of loans and months.
+
+    Finding the ranges reads all records once more, so they are dealt out as raw text and typed afterwards.
+    """
+    raw = star.raw_servicing.repartitionByRange("loan_sequence_number", year_month("monthly_reporting_period"))
+    return star.marts() | {"fct_loan_payments": operators.fct_loan_payments(staging.stage_performance(raw))}
+
+
 def _store_marts(spark: SparkSession, marts: dict, database: str, root: str = None, others: dict = None) -> dict:
-    """Store the five marts, and any `others`, as one set; run the quality tests on them; return the stored marts."""
+    """Store the five marts, and any `others`, as one set; run the quality tests on them; return the stored marts.
+
+    The payments come dealt out by ranges of `BY_LOAN`.
+    """
     root = root or shared_dir(spark)
-    by_loan = ("loan_sequence_number", "monthly_reporting_period")
-    payments = marts["fct_loan_payments"].repartitionByRange(*by_loan).sortWithinPartitions(*by_loan)
+    payments = marts["fct_loan_payments"].sortWithinPartitions(*BY_LOAN)
     publish_tables(spark, {name: marts[name] for name in MART_NAMES} | {"fct_loan_payments": payments} | (others or {}), database, root)
     stored = {name: spark.table(f"{database}.{name}") for name in MART_NAMES}
     publish_table(spark, quality.data_quality_tests(stored), database, "data_quality_results", root)
@@ -118,7 +131,7 @@ def build_corrected_marts(spark: SparkSession, folder: str, root: str = None, da
         "dim_borrower": operators.dim_borrower(complete),
         "dim_loan_terms": operators.dim_loan_terms(complete),
         "fct_loan_originations": operators.fct_loan_originations(complete),
-        "fct_loan_payments": star.merged_payments.drop("loaded_at"),
+        "fct_loan_payments": star.merged_payments.drop("loaded_at").repartitionByRange(*BY_LOAN),
     }
     stored = _store_marts(spark, marts, database, root, {"loans_set_aside": records.where("original_upb IS NULL")})
     loans = stored["fct_loan_originations"].join(stored["dim_borrower"].select("loan_sequence_number", "credit_score_band", "dti_band"), "loan_sequence_number", "left")
@@ -145,7 +158,7 @@ def build_from_vintage_tables(
     """
     star = Star(*[tables.vintage_tables(spark, folder, kind, named) for kind, named in (("orig", originations), ("svcg", servicing))])
     star.publish_staging_views()
-    stored = _store_marts(spark, star.marts(), database, root)
+    stored = _store_marts(spark, _marts_by_loan(star), database, root)
     loans = stored["fct_loan_originations"].groupBy(F.col("source_vintage_year").alias("vintage_year"), "loan_sequence_number")
     outcomes = portfolio.loan_outcomes(stored["fct_loan_payments"])
     return loans.agg(F.count(F.lit(1)).alias("origination_rows")).join(outcomes, "loan_sequence_number", "left").select(

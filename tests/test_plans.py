@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from loanstar.operators.servicing import merge_versions
-from loanstar.plans import endings, explorer, history, lifecycle, quality, reports, servicing, withdrawals
+from loanstar.plans import build, endings, explorer, history, lifecycle, quality, reports, servicing, withdrawals
 from loanstar.plans.star import Star
 
 
@@ -97,3 +97,7 @@ def test_stored_merge_does_not_group_file_splits_whole(spark, small_dir):
 def test_records_are_not_shuffled_to_find_recalled_files(spark, small_dir, how):
     plan = plan_of(withdrawals._by_file(Star.from_folder(spark, small_dir).raw_servicing, ["a.txt"], how))
     assert "Exchange hashpartitioning" not in plan
+
+
+def test_payments_are_typed_after_they_are_dealt_out(spark, small_dir):
+    assert "try_cast" not in scan_stage_of(build._marts_by_loan(Star.from_folder(spark, small_dir))["fct_loan_payments"])
