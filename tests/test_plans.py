@@ -101,3 +101,7 @@ def test_records_are_not_shuffled_to_find_recalled_files(spark, small_dir, how):
 
 def test_payments_are_typed_after_they_are_dealt_out(spark, small_dir):
     assert "try_cast" not in scan_stage_of(build._marts_by_loan(Star.from_folder(spark, small_dir))["fct_loan_payments"])
+
+
+def test_only_loan_months_with_loss_exits_are_merged_for_severity(spark, small_dir):
+    assert "LeftSemi" in plan_of(history.loss_severity_by_vintage(spark, small_dir))
