@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from loanstar.operators import servicing
 from loanstar.operators.dealing import shares
 from loanstar.plans.star import Star
+from loanstar.sources import monthly
 from loanstar.sources.layouts import ORIGINATION_FIELDS, SERVICING_FIELDS
+from loanstar.streaming.servicing import merge_batch
 from tests.test_plans import plan_of
 
 JOBS = {
@@ -36,3 +38,16 @@ def test_large_tables_are_dealt_into_more_shares(spark, job):
 def test_small_and_unmeasured_tables_keep_the_usual_shares(spark):
     usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert shares(spark.range(5)) == shares(spark.createDataFrame([(1, "a")], "a int, b string")) == usual
+
+
+def test_merged_payments_are_shuffled_once_to_be_stored(spark, small_dir, tmp_path, monkeypatch):
+    plans, real = [], monthly.replace_months
+
+    def noted(rows, table, months=None, order=(), **options):
+        stored = rows if options.get("laid_out") else rows.hint("rebalance", "monthly_reporting_period")
+        plans.append(plan_of(stored.sortWithinPartitions("monthly_reporting_period", *order)))
+        return real(rows, table, months, order, **options)
+
+    monkeypatch.setattr(monthly, "replace_months", noted)
+    merge_batch(spark, Star.from_folder(spark, small_dir).tagged_payments, str(tmp_path / "merged"))
+    assert plans[0].count("Exchange") == 1
