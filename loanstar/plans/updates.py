@@ -9,6 +9,7 @@ then makes all of them visible at once.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,8 +48,13 @@ def update_marts(spark: SparkSession, folder, target: str = None, database: str
     if finished is None or not loads.isEmpty():
         new = Star(*[_of_loads(rows, loads.where(F.col("kind") == kind), "left_semi") for kind, rows in raw.items()])
         run = next_run(finished)
-        for name, rows in _new_rows(new, lambda name: None if finished is None else stored_rows(spark, target, name)).items():
-            append_run(rows, table_path(target, name), run)
+        found = _new_rows(new, lambda name: None if finished is None else stored_rows(spark, target, name))
+        # The small tables are written beside the payments rather than after them.
+        with ThreadPoolExecutor(max_workers=len(found)) as pool:
+            tables = {name: pool.submit(append_run, rows, table_path(target, name), run) for name, rows in found.items()}
+            added = {name: table.result() for name, table in tables.items()}
+        # Counts of new months add to those of earlier runs. They come from the typed rows, so that no text is typed twice.
+        append_run(portfolio.loan_outcomes(added["fct_loan_payments"]), table_path(target, OUTCOMES), run)
         append_run(loads.coalesce(1), table_path(target, LOADS), run)
         _store_views(spark, target, database)
     loads.unpersist()
@@ -76,8 +82,6 @@ def _new_rows(new: Star, stored) -> dict:
             loans = rows.select(F.col(LOAN).alias("new_loan")).distinct()
             rows = rows.subtract(known.join(loans, known[LOAN].eqNullSafe(loans["new_loan"]), "left_semi").select(rows.columns))
         found[name] = rows
-    # Counts of new months add to those of earlier runs.
-    found[OUTCOMES] = portfolio.loan_outcomes(new.fct_loan_payments)
     return found
 
 

@@ -62,3 +62,16 @@ def test_a_failed_repointing_leaves_one_set_of_tables(spark, tmp_path, monkeypat
         storage.publish_tables(spark, {"e": new.pop("e"), **new}, "set_test", str(tmp_path))
     assert [spark.table(f"set_test.{name}").count() for name in "abcd"] == [2] * 4
     assert not spark.catalog.tableExists("set_test.e")
+
+
+def test_updates_type_new_payments_once(spark, small_dir, tmp_path, monkeypatch):
+    plans, real = {}, updates.append_run
+
+    def noted(rows, table, run):
+        plans[table.rpartition("/")[2]] = rows._jdf.queryExecution().executedPlan().toString()
+        return real(rows, table, run)
+
+    monkeypatch.setattr(updates, "append_run", noted)
+    updates.update_marts(spark, small_dir, str(tmp_path / "marts"), "typed_once_test")
+    assert "RLIKE" in plans["fct_loan_payments.parquet"]
+    assert "RLIKE" not in plans["loan_outcomes.parquet"]
