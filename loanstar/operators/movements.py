@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanstar.functions.rules import rate_pct
+from loanstar.operators.dealing import dealt_by
 from loanstar.operators.servicing import LOAN, MONTH, with_bucket
 
 AMOUNT = "decimal(38,0)"
@@ -29,7 +30,7 @@ def balance_rollforward_by_month(merged: DataFrame) -> DataFrame:
     """
     by_loan = Window.partitionBy(LOAN).orderBy(MONTH)
     upb, zero = F.coalesce("current_actual_upb", F.lit(0).cast(AMOUNT)), F.lit(0).cast(AMOUNT)
-    rows = merged.select(
+    rows = dealt_by(merged, LOAN).select(
         MONTH,
         F.add_months(MONTH, 1).alias("following"),
         upb.alias("upb"),
@@ -85,7 +86,7 @@ def one_year_default_rate(merged: DataFrame) -> DataFrame:
     observed = ~F.col("is_default_event") & F.col("zero_balance_code").isNull()
     defaults = F.coalesce(F.bool_or("is_default_event").over(next_year), F.lit(False))
     counts = (
-        with_bucket(merged)
+        with_bucket(dealt_by(merged, LOAN))
         .select(MONTH, "bucket", observed.alias("observed"), defaults.alias("defaults"))
         .groupBy(MONTH, "bucket")
         .agg(
