@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from loanstar.functions.parsing import year_month
 from loanstar.operators import marts as operators
 from loanstar.operators import portfolio, quality, staging
+from loanstar.operators.dealing import shares
 from loanstar.operators.joins import lookup_join
 from loanstar.operators.servicing import latest_versions
 from loanstar.plans.star import Star
@@ -91,10 +92,15 @@ def _marts_by_loan(star: Star) -> dict:
 
     Finding the ranges reads all records once more, so they are dealt out as raw text and typed afterwards.
     """
-    raw = star.raw_servicing.repartitionByRange("loan_sequence_number", year_month("monthly_reporting_period"))
+    raw = star.raw_servicing.repartitionByRange(shares(star.fct_loan_payments), "loan_sequence_number", year_month("monthly_reporting_period"))
     return star.marts() | {"fct_loan_payments": operators.fct_loan_payments(staging.stage_performance(raw))}
 
 
+def _merged_by_loan(star: Star) -> DataFrame:
+    """The merged payments, dealt out by ranges of loans and months."""
+    return star.merged_payments.drop("loaded_at").repartitionByRange(shares(star.merged_payments), *BY_LOAN)
+
+
 def _store_marts(spark: SparkSession, marts: dict, database: str, root: str = None, others: dict = None) -> dict:
     """Store the five marts, and any `others`, as one set; run the quality tests on them; return the stored marts.
 
@@ -131,7 +137,7 @@ def build_corrected_marts(spark: SparkSession, folder: str, root: str = None, da
         "dim_borrower": operators.dim_borrower(complete),
         "dim_loan_terms": operators.dim_loan_terms(complete),
         "fct_loan_originations": operators.fct_loan_originations(complete),
-        "fct_loan_payments": star.merged_payments.drop("loaded_at").repartitionByRange(*BY_LOAN),
+        "fct_loan_payments": _merged_by_loan(star),
     }
     stored = _store_marts(spark, marts, database, root, {"loans_set_aside": records.where("original_upb IS NULL")})
     loans = stored["fct_loan_originations"].join(stored["dim_borrower"].select("loan_sequence_number", "credit_score_band", "dti_band"), "loan_sequence_number", "left")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from loanstar.operators import movements, servicing
 from loanstar.operators.dealing import shares
+from loanstar.plans import build
 from loanstar.plans.star import Star
 from loanstar.sources import monthly
 from loanstar.sources.layouts import ORIGINATION_FIELDS, SERVICING_FIELDS
@@ -17,6 +18,7 @@ from tests.test_plans import plan_of
 JOBS = {
     "payments_as_of": lambda star: servicing.payments_as_of(star.tagged_payments, dt.datetime(2022, 6, 30)),
     "balance_rollforward_by_month": lambda star: movements.balance_rollforward_by_month(star.merged_payments),
+    "build_corrected_marts": build._merged_by_loan,
 }
 
 
