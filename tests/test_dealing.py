@@ -6,7 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from loanstar.operators import movements, servicing
+from loanstar.operators import endings, movements, servicing
 from loanstar.operators.dealing import shares
 from loanstar.plans import build
 from loanstar.plans.star import Star
@@ -19,6 +19,7 @@ JOBS = {
     "payments_as_of": lambda star: servicing.payments_as_of(star.tagged_payments, dt.datetime(2022, 6, 30)),
     "balance_rollforward_by_month": lambda star: movements.balance_rollforward_by_month(star.merged_payments),
     "build_corrected_marts": build._merged_by_loan,
+    "default_spells": lambda star: endings.default_spells(star.merged_payments),
 }
 
 
