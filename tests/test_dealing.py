@@ -20,6 +20,7 @@ JOBS = {
     "balance_rollforward_by_month": lambda star: movements.balance_rollforward_by_month(star.merged_payments),
     "build_corrected_marts": build._merged_by_loan,
     "default_spells": lambda star: endings.default_spells(star.merged_payments),
+    "roll_rate_matrix": lambda star: servicing.roll_rate_matrix(star.merged_payments),
 }
 
 
