@@ -21,6 +21,7 @@ JOBS = {
     "build_corrected_marts": build._merged_by_loan,
     "default_spells": lambda star: endings.default_spells(star.merged_payments),
     "roll_rate_matrix": lambda star: servicing.roll_rate_matrix(star.merged_payments),
+    "servicing_inconsistencies": lambda star: movements.servicing_inconsistencies(star.merged_payments),
 }
 
 
