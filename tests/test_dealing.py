@@ -22,6 +22,7 @@ JOBS = {
     "default_spells": lambda star: endings.default_spells(star.merged_payments),
     "roll_rate_matrix": lambda star: servicing.roll_rate_matrix(star.merged_payments),
     "servicing_inconsistencies": lambda star: movements.servicing_inconsistencies(star.merged_payments),
+    "delinquency_state_forecast": lambda star: servicing.transitions(star.merged_payments),
 }
 
 
