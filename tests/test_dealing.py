@@ -20,6 +20,7 @@ JOBS = {
     "balance_rollforward_by_month": lambda star: movements.balance_rollforward_by_month(star.merged_payments),
     "build_corrected_marts": build._merged_by_loan,
     "default_spells": lambda star: endings.default_spells(star.merged_payments),
+    "monthly_payoff_rate": lambda star: servicing.monthly_payoff_rate(star.merged_payments),
     "roll_rate_matrix": lambda star: servicing.roll_rate_matrix(star.merged_payments),
     "servicing_inconsistencies": lambda star: movements.servicing_inconsistencies(star.merged_payments),
     "delinquency_state_forecast": lambda star: servicing.transitions(star.merged_payments),
